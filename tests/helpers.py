@@ -39,14 +39,14 @@ def _norm(v):
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
         return float(f"{v:.9g}")
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 
