@@ -54,17 +54,25 @@ def libsvm_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 class Examples:
     rows: DataFrame        # line_id, label, features
     num_features: int
+    parsed: DataFrame      # the persisted parsed lines behind ``rows``
 
     def names(self) -> list[str]:
         return [f"x{i + 1}" for i in range(self.num_features)]
 
+    def release(self) -> None:
+        self.parsed.unpersist()
+
 
 def examples_of(spark: SparkSession, data_dir: str, prefix: str) -> Examples:
-    """Valid examples of files whose name starts with ``prefix``, as dense vectors."""
-    ex = parsed_examples(spark, data_dir)[0].where(F.col("file_name").startswith(prefix))
+    """Valid examples of files whose name starts with ``prefix``, as dense vectors.
+
+    The parsed lines are persisted: one pass finds the vector length, and the
+    model fit reads the same parsed rows.  Call :meth:`Examples.release` after use.
+    """
+    ex = parsed_examples(spark, data_dir)[0].where(F.col("file_name").startswith(prefix)).persist()
     n = ex.agg(F.max("size")).first()[0] or 0
     rows = ex.select("line_id", "label", dense_features(int(n)).alias("features"))
-    return Examples(rows, int(n))
+    return Examples(rows, int(n), ex)
 
 
 def coefficient_rows(spark: SparkSession, names: list[str], coefficients, intercept: float) -> DataFrame:
@@ -78,17 +86,24 @@ class LinearFit:
     model: LinearRegressionModel
 
 
-def fit_linear(spark: SparkSession, data_dir: str) -> LinearFit:
-    """Elastic-net least squares (lambda 0.3, alpha 0.8) on standardised features, run to convergence."""
+def fit_linear(spark: SparkSession, data_dir: str, solver: str = "normal") -> LinearFit:
+    """Elastic-net least squares (lambda 0.3, alpha 0.8) on standardised features, run to convergence.
+
+    The ``normal`` solver reads the data once to build the Gram matrix and
+    minimises the elastic-net objective on it at the driver, so its cost does
+    not grow with the number of optimiser iterations; ``l-bfgs`` makes one pass
+    per iteration and records the objective history.
+    """
     ex = examples_of(spark, data_dir, LINEAR_FILES)
     rows = ex.rows.persist()
     try:
         model = LinearRegression(
             featuresCol="features", labelCol="label", regParam=REG_PARAM, elasticNetParam=ELASTIC_NET,
-            maxIter=500, tol=1e-12, standardization=True,
+            maxIter=500, tol=1e-12, standardization=True, solver=solver,
         ).fit(rows)
     finally:
         rows.unpersist()
+        ex.release()
     return LinearFit(ex, model)
 
 
@@ -114,7 +129,7 @@ def linreg_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linreg_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objective value per optimiser iteration (the first entry is the starting point)."""
-    s = fit_linear(spark, data_dir).model.summary
+    s = fit_linear(spark, data_dir, solver="l-bfgs").model.summary
     rows = [(i, float(v), int(s.totalIterations)) for i, v in enumerate(s.objectiveHistory)]
     return spark.createDataFrame(rows, "iteration int, objective double, total_iterations int")
 
@@ -124,29 +139,41 @@ class GlmFit:
     examples: Examples
     model: GeneralizedLinearRegressionModel
 
+    def release(self) -> None:
+        self.examples.rows.unpersist()
+
 
 def fit_glm(spark: SparkSession, data_dir: str) -> GlmFit:
-    """Gaussian, identity-link linear model with an L2 penalty of 0.3 (solved by weighted least squares)."""
+    """Gaussian, identity-link linear model with an L2 penalty of 0.3 (solved by weighted least squares).
+
+    The examples stay persisted with the model: its summary statistics are
+    computed lazily, one pass each.  Call :meth:`GlmFit.release` when done.
+    """
     ex = examples_of(spark, data_dir, LINEAR_FILES)
+    rows = ex.rows.persist()
     model = GeneralizedLinearRegression(
         featuresCol="features", labelCol="label", family="gaussian", link="identity",
         maxIter=10, regParam=REG_PARAM,
-    ).fit(ex.rows)
-    return GlmFit(ex, model)
+    ).fit(rows)
+    ex.release()
+    return GlmFit(Examples(rows, ex.num_features, rows), model)
 
 
 def glm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = fit_glm(spark, data_dir)
+    fit.release()
     return coefficient_rows(spark, fit.examples.names(), fit.model.coefficients, fit.model.intercept)
 
 
 def glm_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dispersion, deviances, residual degrees of freedom and AIC of the Gaussian model."""
-    s = fit_glm(spark, data_dir).model.summary
+    fit = fit_glm(spark, data_dir)
+    s = fit.model.summary
     row = (
         float(s.dispersion), float(s.nullDeviance), int(s.residualDegreeOfFreedomNull),
         float(s.deviance), int(s.residualDegreeOfFreedom), float(s.aic),
     )
+    fit.release()
     return spark.createDataFrame(
         [row], "dispersion double, null_deviance double, dof_null bigint, deviance double, dof bigint, aic double"
     )
@@ -161,12 +188,14 @@ def glm_inference(spark: SparkSession, data_dir: str) -> DataFrame:
         (n, float(se), float(t), float(p))
         for n, se, t, p in zip(names, s.coefficientStandardErrors, s.tValues, s.pValues)
     ]
+    fit.release()
     return spark.createDataFrame(rows, "term string, std_error double, t_value double, p_value double")
 
 
 def glm_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per training line, the deviance residual (label minus prediction for this family and link)."""
     fit = fit_glm(spark, data_dir)
+    fit.release()
     scored = fit.model.transform(fit.examples.rows)
     return scored.select("line_id", (F.col("label") - F.col("prediction")).alias("residual"))
 
@@ -197,6 +226,7 @@ def fit_tree(spark: SparkSession, data_dir: str) -> TreeFit:
         train.unpersist()
     scored = model.transform(ex.rows.where(~is_train)).select("line_id", "label", "prediction")
     err = scored.agg(rmse()).first()[0]
+    ex.release()
     return TreeFit(model, scored, float(err) if err is not None else float("nan"))
 
 

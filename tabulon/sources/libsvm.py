@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent.
-NUMBER = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
-PAIR = rf"^\d+:{NUMBER}$"
+NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+# A whole example: a label, then index:value tokens separated by runs of spaces.
+EXAMPLE = rf"^{NUMBER}(?: +\d+:{NUMBER})*$"
 
 
 def _trimmed(line: Column) -> Column:
@@ -27,36 +28,38 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``size`` is the largest index over the valid lines of the same file.
     Empty lines and ``#`` comments are skipped.  Quarantine:
     ``line_id, file_name, line_no, line, reason``.
+
+    Each line is checked by one regular expression for its whole shape; indices
+    and values are then pulled out with ``regexp_extract_all``, so the work per
+    line is a few regex passes inside generated code.
     """
     t = _trimmed(F.col("line"))
-    staged = lines.select(
-        "line_id", "file_name", "line_no", "line", t.alias("_t")
-    ).where((F.col("_t") != "") & ~F.col("_t").startswith("#"))
-    tok = F.split(F.col("_t"), " +")
+    staged = lines.select("line_id", "file_name", "line_no", "line", t.alias("_t")).where(
+        (F.col("_t") != "") & ~F.col("_t").startswith("#")
+    )
+    shaped = F.col("_t").rlike(EXAMPLE)
+    idx = F.regexp_extract_all(F.col("_t"), F.lit(r" (\d+):"), 1).try_cast("array<int>")
     staged = staged.select(
-        "line_id", "file_name", "line_no", "line",
-        tok[0].alias("_label"),
-        F.slice(tok, 2, F.size(tok) - 1).alias("_pairs"),
+        "line_id", "file_name", "line_no", "line", "_t",
+        shaped.alias("_shaped"),
+        F.when(shaped, idx).alias("_idx"),
     )
-    idx = F.transform("_pairs", lambda p: F.substring_index(p, ":", 1).try_cast("int"))
-    vals = F.transform("_pairs", lambda p: F.substring_index(p, ":", -1).cast("double"))
-    staged = staged.withColumn("_idx", idx)
+    n = F.size("_idx")
     reason = (
-        F.when(~F.col("_label").rlike(f"^{NUMBER}$"), F.lit("label is not a number"))
-        .when(~F.forall("_pairs", lambda p: p.rlike(PAIR)), F.lit("token is not index:value"))
-        .when(~F.forall("_idx", lambda i: i.isNotNull() & (i >= 1)), F.lit("index is not a positive integer"))
-        .when(
-            (F.array_sort("_idx") != F.col("_idx")) | (F.size(F.array_distinct("_idx")) != F.size("_idx")),
-            F.lit("indices are not increasing"),
-        )
+        F.when(~F.col("_t").rlike(rf"^{NUMBER}(?: |$)"), F.lit("label is not a number"))
+        .when(~F.col("_shaped"), F.lit("token is not index:value"))
+        .when(F.col("_idx").isNull() | (F.array_min("_idx") < 1) | (F.size(F.array_compact("_idx")) != n),
+              F.lit("index is not a positive integer"))
+        .when((F.sort_array("_idx") != F.col("_idx")) | (F.size(F.array_distinct("_idx")) != n),
+              F.lit("indices are not increasing"))
     )
     marked = staged.withColumn("reason", reason)
     valid = marked.where(F.col("reason").isNull()).select(
         "line_id", "file_name",
-        F.col("_label").cast("double").alias("label"),
+        F.regexp_extract(F.col("_t"), rf"^({NUMBER})", 1).cast("double").alias("label"),
         F.transform("_idx", lambda i: i - 1).alias("indices"),
-        vals.alias("values"),
-        F.try_element_at("_idx", F.lit(-1)).alias("_last"),
+        F.regexp_extract_all(F.col("_t"), F.lit(rf":({NUMBER})"), 1).cast("array<double>").alias("values"),
+        F.array_max("_idx").alias("_last"),
     )
     sizes = valid.groupBy("file_name").agg(F.coalesce(F.max("_last"), F.lit(0)).alias("size"))
     examples = valid.join(sizes, "file_name").select(

@@ -44,9 +44,8 @@ def append_new_visits(spark: SparkSession, batch: DataFrame, target_dir: str) ->
                 target_dir
             ).where(F.col("visit_id").between(bounds["lo"], bounds["hi"]))
             fresh = first.join(seen, "visit_id", "left_anti")
-        fresh.select(*SITE_VISITS.fieldNames()).withColumn("visit_date", F.to_date("ts")).write.mode(
-            "append"
-        ).partitionBy("visit_date").parquet(target_dir)
+        out = fresh.select(*SITE_VISITS.fieldNames()).withColumn("visit_date", F.to_date("ts"))
+        out.hint("rebalance", "visit_date").write.mode("append").partitionBy("visit_date").parquet(target_dir)
     finally:
         first.unpersist()
 
