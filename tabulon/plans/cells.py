@@ -109,6 +109,11 @@ def cell_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce_scans(scans(spark, data_dir)).projected
 
 
+def cell_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the scaled measurements' variance explained by each of the top four components."""
+    return reduce_scans(scans(spark, data_dir)).explained_rows(spark)
+
+
 def _stddev_list() -> str:
     return ", ".join(f"stddev_samp({c}) AS {c}" for c in CELL_FEATURES)
 

@@ -110,6 +110,11 @@ def contacts_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_contacts(spark, raw_contacts(spark, data_dir), run_path(spark, "contacts_load"))
 
 
+def contacts_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct contacts that fail validation, with the reason."""
+    return clean_contacts(raw_contacts(spark, data_dir))[1]
+
+
 # --- profiles -------------------------------------------------------------------------------
 
 
@@ -272,6 +277,20 @@ def contacts_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
         split.release()
 
 
+def contacts_tuning_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best tuning candidate refitted on all training contacts, scored on the test contacts."""
+    split = split_contacts(valid_contacts(spark, data_dir))
+    try:
+        tuned = tune_linear(spark, split, TUNING_FEATURES)
+    finally:
+        split.release()
+    best = tuned.result.scores[tuned.result.best_index][0]
+    row = (float(best["regParam"]), bool(best["fitIntercept"]), float(best["elasticNetParam"]), tuned.test_rmse)
+    return spark.createDataFrame(
+        [row], "reg_param double, fit_intercept boolean, elastic_net_param double, test_rmse double"
+    )
+
+
 @dataclass
 class KMeansProfile:
     fit: KMeansFit
@@ -293,6 +312,17 @@ def contacts_kmeans_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return kmeans_profile(spark, data_dir).profile
 
 
+def contacts_kmeans_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centres of the seven contact clusters, with the within-cluster sum of squares and iterations."""
+    fit = kmeans_profile(spark, data_dir).fit
+    rows = [
+        (i, float(c[0]), float(c[1]), fit.cost, fit.iterations) for i, c in enumerate(fit.centres)
+    ]
+    return spark.createDataFrame(
+        rows, "cluster int, age double, balance double, within_ss double, iterations int"
+    )
+
+
 def coefficient_rows(spark: SparkSession, names: list[str], coefficients, intercept: float | None) -> DataFrame:
     rows = [(n, float(v)) for n, v in zip(names, coefficients)]
     if intercept is not None:
@@ -356,6 +386,17 @@ def contacts_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.predictions
 
 
+def contacts_tree_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error rate of the contact tree, with the number of test contacts."""
+    split = split_contacts(valid_contacts(spark, data_dir))
+    try:
+        result = fit_contact_tree(spark, split, PROFILE_FEATURES)
+        n = split.test.count()
+    finally:
+        split.release()
+    return spark.createDataFrame([(n, result.error_rate)], "test_rows bigint, error_rate double")
+
+
 def contacts_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split rules of the contact tree, one line per node."""
     split = split_contacts(valid_contacts(spark, data_dir))
@@ -406,6 +447,17 @@ def contacts_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.confusion
 
 
+def contacts_logistic_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy and error rate of the logistic outcome model."""
+    split = split_contacts(valid_contacts(spark, data_dir))
+    try:
+        result = fit_contact_logistic(spark, split)
+        report = result.accuracy.collect()
+    finally:
+        split.release()
+    return spark.createDataFrame(report, "n bigint, accuracy double, error_rate double")
+
+
 def contacts_multiclass_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial logistic model of the number of campaign calls; held-out predictions."""
     d = distinct_contacts(spark, data_dir).where(F.col("balance").isNotNull())
@@ -503,3 +555,20 @@ SELECT client_id, count(*) AS contacts,
        sum(CASE WHEN campaign = 7 THEN 14 ELSE campaign END)::BIGINT AS weighted_sum
 FROM ({DISTINCT_CONTACTS_SQL}) GROUP BY 1
 """
+
+CONTACTS_QUARANTINE_SQL = f"""
+WITH d AS ({DISTINCT_CONTACTS_SQL})
+SELECT * FROM (
+  SELECT *, CASE
+    WHEN contact_id IS NULL OR client_id IS NULL OR age IS NULL OR job IS NULL OR marital IS NULL
+      OR education IS NULL OR credit_default IS NULL OR balance IS NULL OR housing IS NULL OR loan IS NULL
+      OR contact IS NULL OR day IS NULL OR month IS NULL OR duration IS NULL OR campaign IS NULL
+      OR pdays IS NULL OR previous IS NULL OR poutcome IS NULL OR y IS NULL THEN 'missing value'
+    WHEN y NOT IN ('yes', 'no') THEN 'outcome not yes/no'
+    WHEN NOT day BETWEEN 1 AND 31 THEN 'day outside 1-31'
+    WHEN month NOT IN ('jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec') THEN 'unknown month'
+    WHEN duration < 0 THEN 'negative duration'
+    WHEN campaign < 1 THEN 'campaign below 1'
+    WHEN pdays <> -1 AND pdays < 1 THEN 'pdays neither -1 nor positive' END AS reason
+  FROM d) WHERE reason IS NOT NULL
+"""

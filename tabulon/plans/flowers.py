@@ -73,6 +73,11 @@ def flowers_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_flowers(spark, raw_flowers(spark, data_dir), run_path(spark, "flowers_load"))
 
 
+def flowers_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flower rows set aside by the load, with the reason."""
+    return split_flowers(raw_flowers(spark, data_dir))[1]
+
+
 def complete_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_flowers(raw_flowers(spark, data_dir))[0]
 
@@ -162,3 +167,8 @@ SELECT p.species, p.predicted_index, l2.species AS predicted_species, count(*) A
 FROM p JOIN labels l2 ON l2.idx = p.predicted_index
 GROUP BY 1, 2, 3
 """
+
+FLOWERS_QUARANTINE_SQL = """
+SELECT *, 'missing measurement' AS reason FROM flowers
+WHERE sepal_length IS NULL OR sepal_width IS NULL OR petal_length IS NULL OR petal_width IS NULL
+"""

@@ -89,6 +89,11 @@ def quotes_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_quotes(spark, data_dir)
 
 
+def quotes_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current price rows that fail validation, with the reason."""
+    return split_valid(current_quotes(spark, data_dir))[1]
+
+
 def price_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Math and calendar columns of every current row."""
     q = current_quotes(spark, data_dir)
@@ -262,6 +267,21 @@ WHERE high >= low AND low > 0 AND (open IS NULL OR open BETWEEN low AND high)
   AND close BETWEEN low AND high AND (volume IS NULL OR volume >= 0)
 """
 
+QUOTES_QUARANTINE_SQL = f"""
+WITH cur AS ({CURRENT_QUOTES_SQL})
+SELECT *, CASE
+    WHEN high IS NULL OR low IS NULL OR close IS NULL THEN 'missing price'
+    WHEN high < low THEN 'high below low'
+    WHEN low <= 0 THEN 'low not positive'
+    WHEN open IS NOT NULL AND (open < low OR open > high) THEN 'open outside low-high'
+    WHEN close < low OR close > high THEN 'close outside low-high'
+    WHEN volume IS NOT NULL AND volume < 0 THEN 'negative volume' END AS reason
+FROM cur
+WHERE NOT (high >= low AND low > 0 AND (open IS NULL OR open BETWEEN low AND high)
+  AND close BETWEEN low AND high AND (volume IS NULL OR volume >= 0))
+   OR high IS NULL OR low IS NULL OR close IS NULL
+"""
+
 PRICE_FUNCTIONS_SQL = f"""
 WITH cur AS ({CURRENT_QUOTES_SQL})
 SELECT ticker, trade_date,

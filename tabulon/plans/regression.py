@@ -50,6 +50,11 @@ def libsvm_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
 
 
+def libsvm_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed sparse lines with file, line number and reason."""
+    return parsed_examples(spark, data_dir)[1]
+
+
 @dataclass
 class Examples:
     rows: DataFrame        # line_id, label, features
@@ -230,6 +235,16 @@ def fit_tree(spark: SparkSession, data_dir: str) -> TreeFit:
     return TreeFit(model, scored, float(err) if err is not None else float("nan"))
 
 
+def tree_regression_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out RMSE of the regression tree next to the deviation of the test labels."""
+    fit = fit_tree(spark, data_dir)
+    stats = fit.predictions.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("label").alias("label_stddev")).first()
+    return spark.createDataFrame(
+        [(int(stats["n"]), fit.test_rmse, float(stats["label_stddev"] or 0.0))],
+        "test_rows bigint, rmse double, label_stddev double",
+    )
+
+
 def tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of the regression tree."""
     return fit_tree(spark, data_dir).predictions

@@ -67,6 +67,12 @@ def clean_reps(spark: SparkSession, reps: DataFrame) -> Cleanup:
     return Cleanup(reps.fillna(fills), mean)
 
 
+def reps_mean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean sale used to fill missing sales, and how many sales were missing."""
+    r = raw_reps(spark, data_dir)
+    return r.agg(F.avg("sales").alias("mean_sales"), F.count_if(F.col("sales").isNull()).alias("filled"))
+
+
 def reps_null_cleanup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned staff table, written to ``out_dir`` (replacing an earlier run) and read back."""
     out_dir = out_dir or run_path(spark, "reps_null_cleanup")
@@ -160,3 +166,7 @@ SELECT rep_id, coalesce(name, 'null') || ' sold ' || coalesce(sales::VARCHAR, 'n
        || coalesce(item, 'null') AS line
 FROM sales_reps
 """
+
+REPS_MEAN_SALES_SQL = """
+SELECT avg(sales) AS mean_sales, count(*) FILTER (WHERE sales IS NULL) AS filled FROM sales_reps
+"""

@@ -228,6 +228,28 @@ def click_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_click_model(spark, data_dir).predictions
 
 
+def click_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of the logistic click model on the held-out visits."""
+    return fit_click_model(spark, data_dir).confusion
+
+
+def click_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy and error rate of the logistic click model."""
+    return fit_click_model(spark, data_dir).accuracy
+
+
+LATE_AFTER_SECONDS = 6 * 3600
+
+
+def visits_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits whose earliest delivery arrived more than six hours after the event, with the delay."""
+    v = distinct_visits(spark, data_dir)
+    delay = F.unix_micros(F.col("logged_at").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))
+    return v.where(F.col("logged_at") > F.col("ts") + F.expr(f"INTERVAL {LATE_AFTER_SECONDS} SECONDS")).select(
+        "visit_id", "visitor_id", "ts", "logged_at", (delay / F.lit(1_000_000.0)).alias("delay_seconds")
+    )
+
+
 # Reference SQL (DuckDB) for the exact reports above.
 DISTINCT_VISITS_SQL = """
     SELECT * FROM site_visits
@@ -314,3 +336,9 @@ WITH v AS ({DISTINCT_VISITS_SQL}),
 f AS (SELECT visitor_id, country, min((ts, visit_id)) AS first FROM v GROUP BY 1, 2)
 SELECT visitor_id, list(country ORDER BY first) AS countries FROM f GROUP BY 1
 """
+
+VISITS_LATE_SQL = f"""
+WITH v AS ({DISTINCT_VISITS_SQL})
+SELECT visit_id, visitor_id, ts, logged_at, (epoch_us(logged_at) - epoch_us(ts)) / 1000000.0 AS delay_seconds
+FROM v WHERE epoch_us(logged_at) - epoch_us(ts) > 21600000000
+"""
