@@ -51,6 +51,16 @@ def earliest_by(
     )
 
 
-def one_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per ``key`` where rows sharing a key are promised to be exact copies."""
-    return df.dropDuplicates([key])
+def one_per_key(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``key`` where rows sharing a key are promised to be exact copies.
+
+    Under that promise, ``distinct`` over the key and just the ``columns`` a
+    report needs gives one row per key.  It plans as a hash aggregate whose
+    partial step drops copies inside each task before the shuffle, and the scan
+    reads only those columns.  (``dropDuplicates([key])`` needs a sort-based
+    aggregate for text columns; whole-row ``distinct`` reads every column.)
+    """
+    if key not in df.columns:
+        raise ValueError(f"no column {key}")
+    wanted = [key] + [c for c in (columns or df.columns) if c != key]
+    return df.select(*wanted).distinct()

@@ -56,9 +56,9 @@ def raw_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bank_contacts")
 
 
-def distinct_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per contact (rows sharing a contact id are copies)."""
-    return one_per_key(raw_contacts(spark, data_dir), "contact_id")
+def distinct_contacts(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per contact (rows sharing a contact id are copies), with ``columns`` besides the id."""
+    return one_per_key(raw_contacts(spark, data_dir), "contact_id", columns)
 
 
 def outcome_label(y: str = "y") -> F.Column:
@@ -120,32 +120,32 @@ def contacts_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_recode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric outcome label per contact, in one expression."""
-    return distinct_contacts(spark, data_dir).select("contact_id", "y", outcome_label().alias("label"))
+    return distinct_contacts(spark, data_dir, ["y"]).select("contact_id", "y", outcome_label().alias("label"))
 
 
 def contacts_group_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts with a known balance per job, marital status and education."""
-    d = distinct_contacts(spark, data_dir)
+    d = distinct_contacts(spark, data_dir, ["job", "marital", "education", "balance"])
     return d.groupBy("job", "marital", "education").agg(F.count("balance").alias("with_balance"))
 
 
 def contacts_first_by_age(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` contacts by age, then balance (nulls first), then id."""
-    d = distinct_contacts(spark, data_dir).select("contact_id", "age", "balance", "y")
+    d = distinct_contacts(spark, data_dir, ["age", "balance", "y"])
     order = [F.col("age").asc_nulls_first(), F.col("balance").asc_nulls_first(), F.col("contact_id")]
     return first_rows(d, order, n)
 
 
 def duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of call duration per job."""
-    d = distinct_contacts(spark, data_dir)
+    d = distinct_contacts(spark, data_dir, ["job", "duration"])
     q = d.groupBy("job").agg(F.percentile_approx("duration", [0.5, 0.9], 10000).alias("_q"))
     return q.select("job", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
 def campaign_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contact's number of campaign calls tagged even or odd."""
-    d = distinct_contacts(spark, data_dir)
+    d = distinct_contacts(spark, data_dir, ["campaign"])
     even = F.col("campaign") % 2 == 0
     return d.select(
         "contact_id", "campaign", even.alias("is_even"),
@@ -155,7 +155,7 @@ def campaign_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lucky_campaign_sum(spark: SparkSession, data_dir: str, lucky: int = 7) -> DataFrame:
     """Per client: contacts, and the sum of campaign calls where a value of ``lucky`` counts twice."""
-    d = distinct_contacts(spark, data_dir)
+    d = distinct_contacts(spark, data_dir, ["client_id", "campaign"])
     weighted = F.when(F.col("campaign") == lucky, 2 * F.col("campaign")).otherwise(F.col("campaign"))
     return d.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("contacts"), F.sum(weighted.cast("bigint")).alias("weighted_sum")
@@ -299,7 +299,7 @@ class KMeansProfile:
 
 def kmeans_profile(spark: SparkSession, data_dir: str, k: int = 7) -> KMeansProfile:
     """Cluster contacts by age and balance; count contacts per (age, balance, cluster)."""
-    d = distinct_contacts(spark, data_dir).where(F.col("balance").isNotNull()).persist()
+    d = distinct_contacts(spark, data_dir, PROFILE_FEATURES).where(F.col("balance").isNotNull()).persist()
     fit = fit_kmeans(d, PROFILE_FEATURES, k=k, seed=1)
     profile = d.groupBy("age", "balance", fit.cluster().alias("cluster")).agg(
         F.count(F.lit(1)).alias("rows")
@@ -460,7 +460,7 @@ def contacts_logistic_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contacts_multiclass_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial logistic model of the number of campaign calls; held-out predictions."""
-    d = distinct_contacts(spark, data_dir).where(F.col("balance").isNotNull())
+    d = distinct_contacts(spark, data_dir, ["campaign"] + STUDY_FEATURES).where(F.col("balance").isNotNull())
     split = split_contacts(d)
     try:
         classes = StringIndexer(inputCol="campaign", outputCol="label").fit(split.train)

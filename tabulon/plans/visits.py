@@ -44,8 +44,13 @@ def raw_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_deliveries(visits: DataFrame) -> DataFrame:
-    """One row per visit: its earliest delivery."""
-    return earliest_by(visits, "visit_id", "logged_at", tie_breakers=_PAYLOAD)
+    """One row per visit: its earliest delivery.
+
+    Ordering by arrival time alone lets each report read only the columns it
+    uses (a tie-breaker would have to read them all); two deliveries of a visit
+    that arrive at the same instant are treated as the same delivery.
+    """
+    return earliest_by(visits, "visit_id", "logged_at")
 
 
 def distinct_visits(spark: SparkSession, data_dir: str) -> DataFrame:
