@@ -167,24 +167,32 @@ def lucky_campaign_sum(spark: SparkSession, data_dir: str, lucky: int = 7) -> Da
 
 @dataclass
 class ContactSplit:
-    """Valid contacts split once on the contact key; both sides persisted until released."""
+    """Contacts split once on the contact key; the input is persisted once until released."""
 
     train: DataFrame
     test: DataFrame
+    source: DataFrame | None = None
 
     def release(self) -> None:
-        self.train.unpersist()
-        self.test.unpersist()
+        if self.source is not None:
+            self.source.unpersist()
 
 
 def split_contacts(
     contacts: DataFrame, seed: int = SPLIT_SEED, ratio: float = TRAIN_RATIO, persist: bool = True
 ) -> ContactSplit:
-    is_train = in_training(seed, "contact_id", ratio)
-    train, test = contacts.where(is_train), contacts.where(~is_train)
+    """Training and test sides of a hash split on ``contact_id``.
+
+    The input is persisted once with its side marked, so both sides and every
+    model fitted on them read the same cached rows instead of recomputing the
+    deduplication and validation.
+    """
+    marked = contacts.withColumn("_train", in_training(seed, "contact_id", ratio))
     if persist:
-        train, test = train.persist(), test.persist()
-    return ContactSplit(train, test)
+        marked = marked.persist()
+    train = marked.where(F.col("_train")).drop("_train")
+    test = marked.where(~F.col("_train")).drop("_train")
+    return ContactSplit(train, test, marked if persist else None)
 
 
 def _double_label(df: DataFrame) -> DataFrame:
