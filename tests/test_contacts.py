@@ -158,3 +158,19 @@ def test_campaign_study_bars(spark, sf001):
     assert got[("decision_tree", "error_rate")] <= 0.12
     assert got[("linear_tuned", "rmse")] <= 0.35
     assert got[("kmeans", "training_cost")] > 0
+
+
+def test_tree_rule_depths(spark):
+    from tabulon.models.rules import tree_rule_rows
+
+    # A made-up debug text in the layout Spark prints for a depth-1 tree.
+    text = "\n".join([
+        "DecisionTreeClassificationModel: uid=tree_0, depth=1, numNodes=3, numClasses=2, numFeatures=1",
+        "  If (feature 0 <= 30.5)",
+        "   Predict: 0.0",
+        "  Else (feature 0 > 30.5)",
+        "   Predict: 1.0",
+    ])
+    rows = tree_rule_rows(spark, text).collect()
+    assert [(r.line_no, r.depth) for r in rows] == [(1, 0), (2, 1), (3, 0), (4, 1)]
+    assert rows[0].rule == "If (feature 0 <= 30.5)"
