@@ -220,7 +220,8 @@ def fit_tree(spark: SparkSession, data_dir: str) -> TreeFit:
     """
     ex = examples_of(spark, data_dir, BINARY_FILES)
     is_train = in_training(TREE_SPLIT_SEED, "line_id", TREE_TRAIN_RATIO)
-    train = ex.rows.where(is_train).persist()
+    rows = ex.rows.persist()
+    train = rows.where(is_train)
     try:
         model = Pipeline(stages=[
             VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=4, handleInvalid="keep"),
@@ -228,10 +229,10 @@ def fit_tree(spark: SparkSession, data_dir: str) -> TreeFit:
                                   maxDepth=5, maxBins=32, seed=TREE_SPLIT_SEED),
         ]).fit(train)
     finally:
-        train.unpersist()
-    scored = model.transform(ex.rows.where(~is_train)).select("line_id", "label", "prediction")
+        ex.release()
+    scored = model.transform(rows.where(~is_train)).select("line_id", "label", "prediction")
     err = scored.agg(rmse()).first()[0]
-    ex.release()
+    rows.unpersist()
     return TreeFit(model, scored, float(err) if err is not None else float("nan"))
 
 

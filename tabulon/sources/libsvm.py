@@ -21,6 +21,19 @@ def _trimmed(line: Column) -> Column:
     return F.regexp_replace(line, r"^\s+|\s+$", "")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer tasks than the cluster's cores over all of them.
+
+    Parsing is CPU work per line; a small table stored as one file would
+    otherwise be parsed by a single task.  Inputs that already come in at least
+    as many partitions are left alone, so large inputs are never reshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse ``(line_id, file_name, line_no, line)`` rows into examples and quarantined lines.
 
@@ -33,6 +46,7 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     and values are then pulled out with ``regexp_extract_all``, so the work per
     line is a few regex passes inside generated code.
     """
+    lines = spread_small_input(lines)
     t = _trimmed(F.col("line"))
     staged = lines.select("line_id", "file_name", "line_no", "line", t.alias("_t")).where(
         (F.col("_t") != "") & ~F.col("_t").startswith("#")
