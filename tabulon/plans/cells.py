@@ -118,7 +118,7 @@ def _stddev_list() -> str:
     return ", ".join(f"stddev_samp({c}) AS {c}" for c in CELL_FEATURES)
 
 
-# Reference SQL (DuckDB): the long table of scaled measurements.
+# Equivalent SQL (DuckDB): the long table of scaled measurements.
 CELL_SCALE_SQL = f"""
 WITH s AS (SELECT {_stddev_list()} FROM cell_scans)
 SELECT row_no, feature, scaled FROM (

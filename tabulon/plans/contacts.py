@@ -517,7 +517,7 @@ def campaign_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, metric string, value double")
 
 
-# Reference SQL (DuckDB) for the exact reports above.
+# Equivalent SQL (DuckDB) for the exact reports above.
 DISTINCT_CONTACTS_SQL = """
     SELECT * FROM bank_contacts QUALIFY row_number() OVER (PARTITION BY contact_id) = 1
 """

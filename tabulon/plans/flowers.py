@@ -143,7 +143,7 @@ def species_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(fit.test_rows, float(fit.accuracy))], "test_rows bigint, accuracy double")
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 FLOWERS_LOAD_SQL = """
 SELECT sepal_length, sepal_width, petal_length, petal_width, lower(trim(species, E' \\t\\n\\r')) AS species
 FROM flowers

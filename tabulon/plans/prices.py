@@ -254,7 +254,7 @@ def quote_greeting(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.select("ticker", "trade_date", line.alias("line"))
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the reports above.
+# Equivalent SQL (DuckDB, tables as views under their names), used by the tests to check the reports above.
 CURRENT_QUOTES_SQL = """
     SELECT * FROM quotes
     QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY loaded_at DESC) = 1

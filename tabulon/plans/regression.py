@@ -251,7 +251,7 @@ def tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_tree(spark, data_dir).predictions
 
 
-# Reference SQL (DuckDB): the parsed examples.
+# Equivalent SQL (DuckDB): the parsed examples.
 LIBSVM_LOAD_SQL = r"""
 WITH t AS (
   SELECT line_id, file_name, regexp_replace(line, '^\s+|\s+$', '', 'g') AS s FROM libsvm_lines),

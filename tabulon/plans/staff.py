@@ -109,7 +109,7 @@ def reps_sales_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select("rep_id", line.alias("line"))
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 REPS_DROPNA_ANY_SQL = """
 SELECT * FROM sales_reps
 WHERE rep_id IS NOT NULL AND name IS NOT NULL AND sales IS NOT NULL AND NOT isnan(sales)

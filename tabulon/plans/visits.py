@@ -254,7 +254,7 @@ def visits_late(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the exact reports above.
+# Equivalent SQL (DuckDB) for the exact reports above.
 DISTINCT_VISITS_SQL = """
     SELECT * FROM site_visits
     QUALIFY row_number() OVER (PARTITION BY visit_id ORDER BY logged_at, visitor_id, ts,

@@ -1,4 +1,4 @@
-"""Comparison of job output with reference SQL run by DuckDB over the same Parquet files."""
+"""Comparison of job output with equivalent SQL run by DuckDB over the same Parquet files."""
 
 from __future__ import annotations
 

@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, scale, request):
+def test_matches_equivalent_sql(spark, job, sql, scale, request):
     folder = request.getfixturevalue("sf001" if scale == "sf0.01" else "odd")
     assert_same_rows(job(spark, folder), sql, folder)
 

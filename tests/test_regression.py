@@ -8,7 +8,7 @@ from tabulon.sources.libsvm import parse_lines, read_libsvm
 from tests.helpers import assert_same_rows, data_dir
 
 
-def test_parse_matches_reference_sql(spark, sf001, odd):
+def test_parse_matches_equivalent_sql(spark, sf001, odd):
     for folder in (sf001, odd):
         assert_same_rows(R.libsvm_load(spark, folder), R.LIBSVM_LOAD_SQL, folder)
 
