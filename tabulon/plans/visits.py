@@ -248,7 +248,7 @@ LATE_AFTER_SECONDS = 6 * 3600
 def visits_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits whose earliest delivery arrived more than six hours after the event, with the delay."""
     v = distinct_visits(spark, data_dir)
-    delay = F.unix_micros(F.col("logged_at").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))
+    delay = F.expr("timestampdiff(MICROSECOND, ts, logged_at)")
     return v.where(F.col("logged_at") > F.col("ts") + F.expr(f"INTERVAL {LATE_AFTER_SECONDS} SECONDS")).select(
         "visit_id", "visitor_id", "ts", "logged_at", (delay / F.lit(1_000_000.0)).alias("delay_seconds")
     )

@@ -60,3 +60,20 @@ def test_decimal_text_plain_digits(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r.t for r in df.select(decimal_text("x").alias("t")).collect()]
     assert got == ["300.0", "12.5", "10000000.0", "12345678.25", "0.0001", "-0.000025", "0.0", None]
+
+
+def test_inferred_csv_round_trip(spark, sf001):
+    import tempfile
+
+    from tabulon.sources.text import read_delimited
+
+    reps = S.raw_reps(spark, sf001)
+    folder = tempfile.mkdtemp(prefix="reps-csv-")
+    reps.coalesce(1).write.mode("overwrite").option("header", True).csv(folder)
+    back = read_delimited(spark, folder)
+    types = dict(back.dtypes)
+    assert types["sales"] == "double" and types["phone"] in ("bigint", "int") and types["name"] == "string"
+    key = lambda r: r.rep_id
+    want = sorted(reps.collect(), key=key)
+    got = sorted(back.collect(), key=key)
+    assert [(r.rep_id, r.sales, r.phone) for r in got] == [(r.rep_id, r.sales, r.phone) for r in want]
