@@ -1,0 +1,28 @@
+"""Joins against a side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be copied to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_small_side(
+    big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> tuple[DataFrame, DataFrame]:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when its row count is proven small.
+
+    ``small`` is persisted and counted first.  Up to ``max_rows`` rows it is
+    broadcast, so ``big`` is never shuffled on the join keys and a hot key
+    cannot pile up in one task; beyond that the ordinary shuffle join is used.
+    Returns the joined DataFrame and the persisted ``small`` (to unpersist).
+    """
+    small = small.persist()
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), list(on), how), small
+    return big.join(small, list(on), how), small

@@ -11,6 +11,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.operators.joins import join_small_side
+
 # A decimal number with optional sign, fraction and exponent.
 NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 # A whole example: a label, then index:value tokens separated by runs of spaces.
@@ -76,7 +78,8 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.array_max("_idx").alias("_last"),
     )
     sizes = valid.groupBy("file_name").agg(F.coalesce(F.max("_last"), F.lit(0)).alias("size"))
-    examples = valid.join(sizes, "file_name").select(
+    with_size, _ = join_small_side(valid, sizes, ["file_name"])
+    examples = with_size.select(
         "line_id", "file_name", "label", F.col("size").cast("int").alias("size"), "indices", "values"
     )
     quarantine = marked.where(F.col("reason").isNotNull()).select(
