@@ -25,12 +25,16 @@ def quote_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
 def merge_batch(spark: SparkSession, batch: DataFrame, target_dir: str, quarantine_dir: str) -> None:
     """Merge one micro-batch into the target by (ticker, trade_date).
 
-    The newest version of a day wins, whether it is valid or not: a newer
-    invalid version removes the older valid row from the target and is kept in
-    the quarantine.  Only the tickers present in the batch are read and
-    rewritten (dynamic partition overwrite); the merged rows are checkpointed
-    first, because the job overwrites partitions it reads.  Merging is
-    idempotent, so a batch replayed after a failure changes nothing.
+    The target holds the newest version of every ticker and day together with
+    its validity (``reason`` is null for a valid row); :func:`read_target`
+    returns the valid ones.  The newest version wins whether it is valid or
+    not, so a newer invalid version hides the older valid row.  Because every
+    key always keeps a newest version, a ticker's partition never becomes
+    empty, and rewriting only the tickers present in the batch (dynamic
+    partition overwrite) is exact.  The merged rows are checkpointed first,
+    since the job overwrites partitions it reads.  Invalid versions are also
+    appended to the quarantine once each.  Merging is idempotent, so a batch
+    replayed after a failure changes nothing.
     """
     incoming = latest_by(batch, ["ticker", "trade_date"], "loaded_at").withColumn("reason", invalid_reason(batch))
     incoming = incoming.persist()
@@ -39,17 +43,12 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target_dir: str, quaranti
         if not tickers:
             return
         candidates = incoming
-        for path, with_reason in ((target_dir, False), (quarantine_dir, True)):
-            if path_exists(spark, path):
-                schema = _VERSION if with_reason else QUOTES
-                old = spark.read.schema(schema).parquet(path).where(F.col("ticker").isin(tickers))
-                if not with_reason:
-                    old = old.withColumn("reason", F.lit(None).cast("string"))
-                candidates = candidates.unionByName(old.select(*_VERSION.fieldNames()))
+        if path_exists(spark, target_dir):
+            old = spark.read.schema(_VERSION).parquet(target_dir).where(F.col("ticker").isin(tickers))
+            candidates = candidates.unionByName(old.select(*_VERSION.fieldNames()))
         merged = latest_by(candidates, ["ticker", "trade_date"], "loaded_at").checkpoint(eager=True)
         (
-            merged.where(F.col("reason").isNull()).drop("reason")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("ticker").parquet(target_dir)
         )
         fresh_invalid = incoming.where(F.col("reason").isNotNull())
@@ -66,7 +65,7 @@ def upsert_quotes(
     spark: SparkSession, landing_dir: str, target_dir: str, quarantine_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Merge every landed price file into ``target_dir``; invalid versions go to ``quarantine_dir``."""
+    """Merge every landed price file into ``target_dir``; invalid versions also go to ``quarantine_dir``."""
     stream = quote_stream(spark, landing_dir, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
         lambda batch, _batch_id: merge_batch(spark, batch, target_dir, quarantine_dir)
@@ -75,4 +74,11 @@ def upsert_quotes(
 
 
 def read_target(spark: SparkSession, target_dir: str) -> DataFrame:
-    return spark.read.schema(QUOTES).parquet(target_dir).select(*QUOTES.fieldNames())
+    """The latest valid version of every ticker and day."""
+    versions = spark.read.schema(_VERSION).parquet(target_dir)
+    return versions.where(F.col("reason").isNull()).select(*QUOTES.fieldNames())
+
+
+def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """Every invalid version seen, with the reason."""
+    return spark.read.schema(_VERSION).parquet(quarantine_dir)
