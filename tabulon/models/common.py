@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -37,3 +37,13 @@ def majority_share(df: DataFrame, label: str = "label") -> float:
     """Share of the most frequent label value (the accuracy of always guessing it)."""
     counts = df.groupBy(label).count().agg(F.max("count").alias("m"), F.sum("count").alias("n")).first()
     return float(counts["m"]) / float(counts["n"]) if counts and counts["n"] else 0.0
+
+
+def coefficient_rows(
+    spark: SparkSession, names: Sequence[str], coefficients, intercept: float | None
+) -> DataFrame:
+    """A fitted linear model as ``(term, estimate)`` rows, the intercept last when there is one."""
+    rows = [(n, float(v)) for n, v in zip(names, coefficients)]
+    if intercept is not None:
+        rows.append(("intercept", float(intercept)))
+    return spark.createDataFrame(rows, "term string, estimate double")

@@ -1,8 +1,8 @@
 """Bank campaign study: loading, profiling and models of the call outcome.
 
 Contacts that share a ``contact_id`` are exact copies, so a contact is reduced
-to one row by ``dropDuplicates`` on the key.  Models train on a repeatable hash
-split of the contact key; their inputs are persisted while an optimiser makes
+to one row by a hash-aggregated ``distinct`` over the key and just the columns
+a report uses.  Models train on a repeatable hash split of the contact key; their inputs are persisted while an optimiser makes
 repeated passes and released afterwards.  Only model-sized values (coefficients,
 centres, labels, metrics) come back to the driver.
 """
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from tabulon.functions.splits import in_training
 from tabulon.models.clustering import KMeansFit, fit_kmeans
-from tabulon.models.common import assembler, require_two_classes
+from tabulon.models.common import assembler, coefficient_rows, require_two_classes
 from tabulon.models.rules import tree_rule_rows
 from tabulon.models.tuning import HoldoutResult, tune_holdout
 from tabulon.operators.evaluation import accuracy_report, confusion_counts, rmse
@@ -331,13 +331,6 @@ def contacts_kmeans_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def coefficient_rows(spark: SparkSession, names: list[str], coefficients, intercept: float | None) -> DataFrame:
-    rows = [(n, float(v)) for n, v in zip(names, coefficients)]
-    if intercept is not None:
-        rows.append(("intercept", float(intercept)))
-    return spark.createDataFrame(rows, "term string, estimate double")
-
-
 def contacts_linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear SVM of the outcome on age and balance: coefficients and intercept."""
     train = _double_label(valid_contacts(spark, data_dir)).persist()

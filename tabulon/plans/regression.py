@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.splits import in_training
+from tabulon.models.common import coefficient_rows
 from tabulon.operators.evaluation import rmse
 from tabulon.session import run_path
 from tabulon.sources.libsvm import dense_features, parse_lines
@@ -80,11 +81,6 @@ def examples_of(spark: SparkSession, data_dir: str, prefix: str) -> Examples:
     return Examples(rows, int(n), ex)
 
 
-def coefficient_rows(spark: SparkSession, names: list[str], coefficients, intercept: float) -> DataFrame:
-    rows = [(n, float(v)) for n, v in zip(names, coefficients)] + [("intercept", float(intercept))]
-    return spark.createDataFrame(rows, "term string, estimate double")
-
-
 @dataclass
 class LinearFit:
     examples: Examples
