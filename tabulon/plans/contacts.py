@@ -162,6 +162,18 @@ def lucky_campaign_sum(spark: SparkSession, data_dir: str, lucky: int = 7) -> Da
     )
 
 
+def contacts_monthly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of contact: contacts, yes outcomes, their share and the mean call duration."""
+    d = distinct_contacts(spark, data_dir, ["month", "y", "duration"])
+    agg = d.groupBy("month").agg(
+        F.count(F.lit(1)).alias("contacts"),
+        F.count_if(F.col("y") == "yes").alias("yes"),
+        F.avg("duration").alias("mean_duration"),
+    )
+    return agg.select("month", "contacts", "yes", (F.col("yes") / F.col("contacts")).alias("yes_share"),
+                      "mean_duration")
+
+
 # --- models ---------------------------------------------------------------------------------
 
 
@@ -573,3 +585,9 @@ SELECT * FROM (
     WHEN pdays <> -1 AND pdays < 1 THEN 'pdays neither -1 nor positive' END AS reason
   FROM d) WHERE reason IS NOT NULL
 """
+
+CONTACTS_MONTHLY_OUTCOMES_SQL = f"""
+SELECT month, count(*) AS contacts, count(*) FILTER (WHERE y = 'yes') AS yes,
+       (count(*) FILTER (WHERE y = 'yes')) / count(*) AS yes_share, avg(duration) AS mean_duration
+FROM ({DISTINCT_CONTACTS_SQL}) GROUP BY month
+"""

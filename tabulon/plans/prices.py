@@ -11,7 +11,7 @@ ticker holds at most one row per calendar day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.text import decimal_text, text_or_null
@@ -254,6 +254,34 @@ def quote_greeting(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.select("ticker", "trade_date", line.alias("line"))
 
 
+def price_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and day: the close, the previous trading day's close and the return between them.
+
+    The first day of a ticker, and a previous close of zero, give a null return.
+    """
+    q = current_quotes(spark, data_dir)
+    w = Window.partitionBy("ticker").orderBy("trade_date")
+    prev = F.lag("close").over(w)
+    return q.select(
+        "ticker", "trade_date", "close", prev.alias("prev_close"),
+        (F.try_divide(F.col("close"), prev) - F.lit(1.0)).alias("daily_return"),
+    )
+
+
+def price_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and calendar year: first and last close, the year's return, range and mean volume."""
+    q = current_quotes(spark, data_dir)
+    agg = q.groupBy("ticker", F.year("trade_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.min_by("close", "trade_date").alias("first_close"),
+        F.max_by("close", "trade_date").alias("last_close"),
+        F.max("high").alias("max_high"),
+        F.min("low").alias("min_low"),
+        F.avg("volume").alias("mean_volume"),
+    )
+    return agg.withColumn("yearly_return", F.try_divide(F.col("last_close"), F.col("first_close")) - F.lit(1.0))
+
+
 # Equivalent SQL (DuckDB, tables as views under their names), used by the tests to check the reports above.
 CURRENT_QUOTES_SQL = """
     SELECT * FROM quotes
@@ -418,3 +446,22 @@ SELECT ticker, trade_date,
   || ' on ' || coalesce(strftime(trade_date, '%Y-%m-%d'), 'null') AS line
 FROM cur
 """
+
+PRICE_DAILY_RETURNS_SQL = f"""
+WITH cur AS ({CURRENT_QUOTES_SQL}),
+r AS (SELECT ticker, trade_date, close, lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS prev_close
+      FROM cur)
+SELECT ticker, trade_date, close, prev_close,
+       CASE WHEN prev_close = 0 THEN NULL ELSE close / prev_close - 1.0 END AS daily_return
+FROM r
+"""
+
+PRICE_YEARLY_SUMMARY_SQL = f"""
+WITH cur AS ({CURRENT_QUOTES_SQL})
+SELECT ticker, year(trade_date)::INTEGER AS year, count(*) AS days,
+       arg_min(close, trade_date) AS first_close, arg_max(close, trade_date) AS last_close,
+       max(high) AS max_high, min(low) AS min_low, avg(volume) AS mean_volume,
+       CASE WHEN arg_min(close, trade_date) = 0 THEN NULL
+            ELSE arg_max(close, trade_date) / arg_min(close, trade_date) - 1.0 END AS yearly_return
+FROM cur GROUP BY 1, 2
+"""

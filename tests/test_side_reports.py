@@ -9,6 +9,9 @@ CASES = [
     (contacts.contacts_quarantine, contacts.CONTACTS_QUARANTINE_SQL),
     (staff.reps_mean_sales, staff.REPS_MEAN_SALES_SQL),
     (flowers.flowers_quarantine, flowers.FLOWERS_QUARANTINE_SQL),
+    (prices.price_daily_returns, prices.PRICE_DAILY_RETURNS_SQL),
+    (prices.price_yearly_summary, prices.PRICE_YEARLY_SUMMARY_SQL),
+    (contacts.contacts_monthly_outcomes, contacts.CONTACTS_MONTHLY_OUTCOMES_SQL),
 ]
 
 
