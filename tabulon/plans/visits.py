@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabulon.functions.dates import wall_micros
 from tabulon.functions.splits import in_training
 from tabulon.functions.text import is_palindrome, slice_text, words
 from tabulon.models.common import assembler, positive_probability
@@ -248,8 +249,8 @@ LATE_AFTER_SECONDS = 6 * 3600
 def visits_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits whose earliest delivery arrived more than six hours after the event, with the delay."""
     v = distinct_visits(spark, data_dir)
-    delay = F.expr("timestampdiff(MICROSECOND, ts, logged_at)")
-    return v.where(F.col("logged_at") > F.col("ts") + F.expr(f"INTERVAL {LATE_AFTER_SECONDS} SECONDS")).select(
+    delay = wall_micros("logged_at") - wall_micros("ts")
+    return v.where(delay > F.lit(LATE_AFTER_SECONDS * 1_000_000)).select(
         "visit_id", "visitor_id", "ts", "logged_at", (delay / F.lit(1_000_000.0)).alias("delay_seconds")
     )
 

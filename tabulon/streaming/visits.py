@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabulon.functions.dates import hour_start, wall_instant, wall_micros
 from tabulon.operators.versions import earliest_by
 from tabulon.sources.tables import SITE_VISITS
 from tabulon.session import path_exists
@@ -67,14 +68,6 @@ def read_ingested(spark: SparkSession, target_dir: str) -> DataFrame:
     return spark.read.schema(SITE_VISITS).parquet(target_dir).select(*SITE_VISITS.fieldNames())
 
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
-
-def wall_micros(col: str) -> F.Column:
-    """Microseconds of a wall-clock (``timestamp_ntz``) value since 1970-01-01, free of any time zone."""
-    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH_NTZ}, `{col}`)")
-
-
 def is_late(delay_seconds: int = LATE_AFTER_SECONDS) -> F.Column:
     """A delivery is late when it arrived more than ``delay_seconds`` after its event time."""
     return (wall_micros("logged_at") - wall_micros("ts")) > F.lit(delay_seconds * 1_000_000)
@@ -109,15 +102,17 @@ def hourly_click_windows(visits: DataFrame) -> DataFrame:
     under any session time zone.
     """
     on_time = (
-        visits.withColumn("_event", F.timestamp_micros(wall_micros("ts")))
+        visits.withColumn("_event", wall_instant("ts"))
         .withWatermark("_event", LATE_AFTER)
         .where(~is_late())
     )
-    counts = _window_counts(on_time.groupBy(F.window("_event", "1 hour").alias("w")))
-    start = F.expr(f"timestampadd(MICROSECOND, unix_micros(w.start), {_EPOCH_NTZ})")
+    counts = on_time.groupBy(F.window("_event", "1 hour").alias("w")).agg(
+        F.min(hour_start("ts")).alias("window_start"),
+        F.count(F.lit(1)).alias("visits"),
+        F.count_if(F.col("clicked_on_ad") == 1).alias("clicks"),
+    )
     return counts.select(
-        start.alias("window_start"), "visits", "clicks",
-        (F.col("clicks") / F.col("visits")).alias("click_rate"),
+        "window_start", "visits", "clicks", (F.col("clicks") / F.col("visits")).alias("click_rate")
     )
 
 
@@ -163,9 +158,7 @@ def close_open_windows(spark: SparkSession, visits_dir: str, target_dir: str) ->
         spark, target_dir
     ) else None
     visits = spark.read.schema(INGESTED_SCHEMA).parquet(visits_dir).where(~is_late())
-    hour_micros = F.floor(wall_micros("ts") / F.lit(3_600_000_000)) * F.lit(3_600_000_000)
-    hour = F.timestamp_add("MICROSECOND", hour_micros, F.expr(_EPOCH_NTZ))
-    pending = visits.withColumn("window_start", hour)
+    pending = visits.withColumn("window_start", hour_start("ts"))
     if last is not None:
         pending = pending.where(F.col("window_start") > F.lit(last.isoformat(sep=" ")).cast("timestamp_ntz"))
     counts = _window_counts(pending.groupBy("window_start"))

@@ -34,3 +34,34 @@ def test_upsert_replaces_and_removes_across_restarts(spark):
     upsert_quotes(*args)
     assert [r.ticker for r in read_target(spark, f"{base}/target").collect()] == ["BBB"]
     assert len(read_quarantine(spark, f"{base}/quarantine").collect()) == 1
+
+
+def test_hourly_windows_are_wall_clock_hours_in_any_zone(spark):
+    from tabulon.sources.tables import SITE_VISITS
+    from tabulon.streaming.visits import close_open_windows, ingest_visits, read_hourly, stream_hourly_clicks
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        base = tempfile.mkdtemp(prefix="hourly-")
+        ts = lambda d, h, m: dt.datetime(2025, 3, d, h, m)
+        # Made-up visits around a daylight-saving change: two on time in the 02:00 hour
+        # (one delivered twice), one on time at 03:10, one arriving seven hours late.
+        rows = [
+            (1, 10, ts(9, 2, 15), ts(9, 2, 20), 1.0, 30, 1.0, 1.0, "a", "c", "X", 0, 1),
+            (1, 10, ts(9, 2, 15), ts(9, 2, 50), 1.0, 30, 1.0, 1.0, "a", "c", "X", 0, 1),
+            (2, 11, ts(9, 2, 45), ts(9, 3, 5), 1.0, 30, 1.0, 1.0, "a", "c", "X", 0, 0),
+            (3, 12, ts(9, 3, 10), ts(9, 3, 11), 1.0, 30, 1.0, 1.0, "a", "c", "X", 0, 1),
+            (4, 13, ts(9, 1, 0), ts(9, 8, 1), 1.0, 30, 1.0, 1.0, "a", "c", "X", 0, 1),
+        ]
+        spark.createDataFrame(rows, SITE_VISITS).coalesce(1).write.parquet(f"{base}/landing")
+        ingest_visits(spark, f"{base}/landing", f"{base}/visits", f"{base}/ckpt/ingest")
+        stream_hourly_clicks(spark, f"{base}/visits", f"{base}/hourly", f"{base}/late", f"{base}/ckpt/hourly")
+        close_open_windows(spark, f"{base}/visits", f"{base}/hourly")
+        close_open_windows(spark, f"{base}/visits", f"{base}/hourly")
+        got = sorted(tuple(r) for r in read_hourly(spark, f"{base}/hourly").collect())
+        assert got == [(ts(9, 2, 0), 2, 1, 0.5), (ts(9, 3, 0), 1, 1, 1.0)]
+        late = [r.visit_id for r in spark.read.parquet(f"{base}/late").collect()]
+        assert late == [4]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
