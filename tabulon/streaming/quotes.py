@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tabulon.operators.versions import latest_by
 from tabulon.plans.prices import invalid_reason
 from tabulon.sources.tables import QUOTES
-from tabulon.session import path_exists
+from tabulon.session import path_exists, shared_dir
 from tabulon.streaming.common import run_available
 
 _VERSION = T.StructType(QUOTES.fields + [T.StructField("reason", T.StringType(), True)])
@@ -65,7 +65,12 @@ def upsert_quotes(
     spark: SparkSession, landing_dir: str, target_dir: str, quarantine_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Merge every landed price file into ``target_dir``; invalid versions also go to ``quarantine_dir``."""
+    """Merge every landed price file into ``target_dir``; invalid versions also go to ``quarantine_dir``.
+
+    Merged rows are checkpointed below ``spark.checkpoint.dir`` (see
+    :func:`tabulon.session.shared_dir`) before their partitions are rewritten.
+    """
+    shared_dir(spark)
     stream = quote_stream(spark, landing_dir, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
         lambda batch, _batch_id: merge_batch(spark, batch, target_dir, quarantine_dir)
