@@ -24,7 +24,7 @@ from tabulon.functions.splits import in_training
 from tabulon.models.common import coefficient_rows
 from tabulon.operators.evaluation import rmse
 from tabulon.session import run_path
-from tabulon.sources.libsvm import dense_features, parse_lines
+from tabulon.sources.libsvm import feature_vectors, parse_lines
 from tabulon.sources.sinks import write_table
 from tabulon.sources.tables import read_table
 
@@ -70,14 +70,14 @@ class Examples:
 
 
 def examples_of(spark: SparkSession, data_dir: str, prefix: str) -> Examples:
-    """Valid examples of files whose name starts with ``prefix``, as dense vectors.
+    """Valid examples of files whose name starts with ``prefix``, as feature vectors.
 
     The parsed lines are persisted: one pass finds the vector length, and the
     model fit reads the same parsed rows.  Call :meth:`Examples.release` after use.
     """
     ex = parsed_examples(spark, data_dir)[0].where(F.col("file_name").startswith(prefix)).persist()
     n = ex.agg(F.max("size")).first()[0] or 0
-    rows = ex.select("line_id", "label", dense_features(int(n)).alias("features"))
+    rows = ex.select("line_id", "label", feature_vectors(int(n)).alias("features"))
     return Examples(rows, int(n), ex)
 
 

@@ -8,6 +8,7 @@ Malformed lines are kept aside with their file, line number and a reason.
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,6 +99,31 @@ def dense_features(num_features: int, indices: str = "indices", values: str = "v
     return array_to_vector(dense)
 
 
+@F.udf(returnType=VectorUDT())
+def _sparse_vector(size, indices, values):
+    """A sparse vector of ``size`` slots holding ``values`` at ``indices``."""
+    return SparseVector(size, indices, values)
+
+
+# Widest vector built densely inside the JVM; wider ones are built sparse.
+DENSE_MAX_FEATURES = 4096
+
+
+def feature_vectors(
+    num_features: int, indices: str = "indices", values: str = "values", dense_max: int = DENSE_MAX_FEATURES
+) -> Column:
+    """Feature vectors of ``num_features`` slots from 0-based indices and values.
+
+    Up to ``dense_max`` slots the vector is built densely with Spark's own
+    functions.  Wider vectors are built sparse, so a row costs its non-zeros
+    rather than the full width; Spark SQL has no sparse-vector constructor, so
+    that path uses a small per-row helper that only copies the non-zeros.
+    """
+    if num_features <= dense_max:
+        return dense_features(num_features, indices, values)
+    return _sparse_vector(F.lit(num_features), F.col(indices), F.col(values))
+
+
 def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
     """Read LIBSVM files with Spark's reader: ``label`` and a sparse ``features`` vector.
 

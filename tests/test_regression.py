@@ -125,3 +125,15 @@ def test_tree_regression_beats_constant(spark):
     rows = fit.predictions.collect()
     labels = np.array([r.label for r in rows])
     assert fit.test_rmse < labels.std()
+
+
+def test_wide_vectors_are_sparse_and_equal_to_dense(spark):
+    from tabulon.sources.libsvm import feature_vectors
+
+    df = spark.createDataFrame([(1, [0, 5, 9], [1.5, -2.0, 3.0]), (2, [], [])],
+                               "id long, indices array<int>, values array<double>")
+    dense = {r.id: r.v for r in df.select("id", feature_vectors(10, dense_max=100).alias("v")).collect()}
+    sparse = {r.id: r.v for r in df.select("id", feature_vectors(10, dense_max=4).alias("v")).collect()}
+    assert type(sparse[1]).__name__ == "SparseVector" and type(dense[1]).__name__ == "DenseVector"
+    for k in dense:
+        assert list(dense[k].toArray()) == list(sparse[k].toArray())
