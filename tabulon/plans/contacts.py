@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from tabulon.functions.splits import in_training
 from tabulon.models.clustering import KMeansFit, fit_kmeans
-from tabulon.models.common import assembler, coefficient_rows, require_two_classes
+from tabulon.models.common import assembler, cached_for_fitting, coefficient_rows, require_two_classes
 from tabulon.models.rules import tree_rule_rows
 from tabulon.models.tuning import HoldoutResult, tune_holdout
 from tabulon.operators.evaluation import accuracy_report, confusion_counts, rmse
@@ -200,11 +200,12 @@ def split_contacts(
     deduplication and validation.
     """
     marked = contacts.withColumn("_train", in_training(seed, "contact_id", ratio))
+    cached = None
     if persist:
-        marked = marked.persist()
+        marked, cached, _ = cached_for_fitting(marked)
     train = marked.where(F.col("_train")).drop("_train")
     test = marked.where(~F.col("_train")).drop("_train")
-    return ContactSplit(train, test, marked if persist else None)
+    return ContactSplit(train, test, cached)
 
 
 def _double_label(df: DataFrame) -> DataFrame:
@@ -319,12 +320,11 @@ class KMeansProfile:
 
 def kmeans_profile(spark: SparkSession, data_dir: str, k: int = 7) -> KMeansProfile:
     """Cluster contacts by age and balance; count contacts per (age, balance, cluster)."""
-    d = distinct_contacts(spark, data_dir, PROFILE_FEATURES).where(F.col("balance").isNotNull()).persist()
+    d = distinct_contacts(spark, data_dir, PROFILE_FEATURES).where(F.col("balance").isNotNull())
     fit = fit_kmeans(d, PROFILE_FEATURES, k=k, seed=1)
     profile = d.groupBy("age", "balance", fit.cluster().alias("cluster")).agg(
         F.count(F.lit(1)).alias("rows")
     )
-    d.unpersist()
     return KMeansProfile(fit, profile)
 
 
@@ -345,12 +345,12 @@ def contacts_kmeans_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contacts_linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear SVM of the outcome on age and balance: coefficients and intercept."""
-    train = _double_label(valid_contacts(spark, data_dir)).persist()
+    train, cached, _ = cached_for_fitting(_double_label(valid_contacts(spark, data_dir)))
     try:
         require_two_classes(train)
         model = svc_pipeline(PROFILE_FEATURES).fit(train).stages[-1]
     finally:
-        train.unpersist()
+        cached.unpersist()
     return coefficient_rows(spark, PROFILE_FEATURES, model.coefficients, model.intercept)
 
 
@@ -360,13 +360,13 @@ def contacts_svm_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
     Spark's LinearSVC minimises the same objective as a plain full-batch
     subgradient descent, with a quasi-Newton optimiser, on DataFrames.
     """
-    train = _double_label(valid_contacts(spark, data_dir)).persist()
+    train, cached, _ = cached_for_fitting(_double_label(valid_contacts(spark, data_dir)))
     try:
         require_two_classes(train)
         model = svc_pipeline(STUDY_FEATURES, max_iter=100, reg=0.01, intercept=False,
                              standardize=False).fit(train).stages[-1]
     finally:
-        train.unpersist()
+        cached.unpersist()
     return coefficient_rows(spark, STUDY_FEATURES, model.coefficients, None)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.splits import in_training
-from tabulon.models.common import coefficient_rows
+from tabulon.models.common import coefficient_rows, right_sized
 from tabulon.operators.evaluation import rmse
 from tabulon.session import run_path
 from tabulon.sources.libsvm import feature_vectors, parse_lines
@@ -76,9 +76,10 @@ def examples_of(spark: SparkSession, data_dir: str, prefix: str) -> Examples:
     model fit reads the same parsed rows.  Call :meth:`Examples.release` after use.
     """
     ex = parsed_examples(spark, data_dir)[0].where(F.col("file_name").startswith(prefix)).persist()
-    n = ex.agg(F.max("size")).first()[0] or 0
-    rows = ex.select("line_id", "label", feature_vectors(int(n)).alias("features"))
-    return Examples(rows, int(n), ex)
+    stats = ex.agg(F.count(F.lit(1)).alias("rows"), F.max("size").alias("size")).first()
+    n = int(stats["size"] or 0)
+    rows = right_sized(ex, int(stats["rows"])).select("line_id", "label", feature_vectors(n).alias("features"))
+    return Examples(rows, n, ex)
 
 
 @dataclass

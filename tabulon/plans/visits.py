@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from tabulon.functions.dates import wall_micros
 from tabulon.functions.splits import in_training
 from tabulon.functions.text import is_palindrome, slice_text, words
-from tabulon.models.common import assembler, positive_probability
+from tabulon.models.common import assembler, cached_for_fitting, positive_probability
 from tabulon.operators.evaluation import accuracy_report, confusion_counts
 from tabulon.operators.profiling import record_pairs, schema_report as schema_rows
 from tabulon.operators.ranking import first_rows
@@ -204,7 +204,7 @@ def fit_click_model(spark: SparkSession, data_dir: str) -> ClickModel:
     """
     examples = click_examples(spark, data_dir)
     is_train = in_training(CLICK_SPLIT_SEED, "visit_id", CLICK_TRAIN_RATIO)
-    train = examples.where(is_train).persist()
+    train, cached, _ = cached_for_fitting(examples.where(is_train))
     test = examples.where(~is_train)
     pipeline = Pipeline(stages=[
         assembler(CLICK_FEATURES),
@@ -213,7 +213,7 @@ def fit_click_model(spark: SparkSession, data_dir: str) -> ClickModel:
     try:
         model = pipeline.fit(train)
     finally:
-        train.unpersist()
+        cached.unpersist()
     scored = model.transform(test).select(
         "visit_id",
         F.col("label").cast("int").alias("label"),
