@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.splits import in_training
-from tabulon.models.common import coefficient_rows, right_sized
+from tabulon.models.common import cached_for_fitting, coefficient_rows
 from tabulon.operators.evaluation import rmse
 from tabulon.session import run_path
 from tabulon.sources.libsvm import feature_vectors, parse_lines
@@ -78,7 +78,7 @@ def examples_of(spark: SparkSession, data_dir: str, prefix: str) -> Examples:
     ex = parsed_examples(spark, data_dir)[0].where(F.col("file_name").startswith(prefix)).persist()
     stats = ex.agg(F.count(F.lit(1)).alias("rows"), F.max("size").alias("size")).first()
     n = int(stats["size"] or 0)
-    rows = right_sized(ex, int(stats["rows"])).select("line_id", "label", feature_vectors(n).alias("features"))
+    rows = ex.select("line_id", "label", feature_vectors(n).alias("features"))
     return Examples(rows, n, ex)
 
 
@@ -97,14 +97,14 @@ def fit_linear(spark: SparkSession, data_dir: str, solver: str = "normal") -> Li
     per iteration and records the objective history.
     """
     ex = examples_of(spark, data_dir, LINEAR_FILES)
-    rows = ex.rows.persist()
+    rows, cached, _ = cached_for_fitting(ex.rows)
     try:
         model = LinearRegression(
             featuresCol="features", labelCol="label", regParam=REG_PARAM, elasticNetParam=ELASTIC_NET,
             maxIter=500, tol=1e-12, standardization=True, solver=solver,
         ).fit(rows)
     finally:
-        rows.unpersist()
+        cached.unpersist()
         ex.release()
     return LinearFit(ex, model)
 
@@ -142,7 +142,7 @@ class GlmFit:
     model: GeneralizedLinearRegressionModel
 
     def release(self) -> None:
-        self.examples.rows.unpersist()
+        self.examples.release()
 
 
 def fit_glm(spark: SparkSession, data_dir: str) -> GlmFit:
@@ -152,13 +152,13 @@ def fit_glm(spark: SparkSession, data_dir: str) -> GlmFit:
     computed lazily, one pass each.  Call :meth:`GlmFit.release` when done.
     """
     ex = examples_of(spark, data_dir, LINEAR_FILES)
-    rows = ex.rows.persist()
+    rows, cached, _ = cached_for_fitting(ex.rows)
     model = GeneralizedLinearRegression(
         featuresCol="features", labelCol="label", family="gaussian", link="identity",
         maxIter=10, regParam=REG_PARAM,
     ).fit(rows)
     ex.release()
-    return GlmFit(Examples(rows, ex.num_features, rows), model)
+    return GlmFit(Examples(rows, ex.num_features, cached), model)
 
 
 def glm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +217,9 @@ def fit_tree(spark: SparkSession, data_dir: str) -> TreeFit:
     """
     ex = examples_of(spark, data_dir, BINARY_FILES)
     is_train = in_training(TREE_SPLIT_SEED, "line_id", TREE_TRAIN_RATIO)
-    rows = ex.rows.persist()
+    # Growing a tree over hundreds of features is compute-bound per pass, so the
+    # cached examples keep their partitions (no right-sizing as for the linear fits).
+    rows = cached = ex.rows.persist()
     train = rows.where(is_train)
     try:
         model = Pipeline(stages=[
@@ -229,7 +231,7 @@ def fit_tree(spark: SparkSession, data_dir: str) -> TreeFit:
         ex.release()
     scored = model.transform(rows.where(~is_train)).select("line_id", "label", "prediction")
     err = scored.agg(rmse()).first()[0]
-    rows.unpersist()
+    cached.unpersist()
     return TreeFit(model, scored, float(err) if err is not None else float("nan"))
 
 
