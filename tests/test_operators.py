@@ -73,3 +73,28 @@ def test_visit_reports_ignore_session_time_zone(spark, sf001):
         assert n == 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_empty_and_all_null_inputs(spark):
+    from tabulon.operators.evaluation import accuracy_report, confusion_counts
+    from tabulon.operators.profiling import describe_by_group
+    from tabulon.operators.versions import latest_by, one_per_key
+
+    empty = spark.createDataFrame([], "label int, prediction int")
+    conf = sorted(tuple(r) for r in confusion_counts(spark, empty, [0, 1]).collect())
+    assert conf == [(0, 0, 0), (0, 1, 0), (1, 0, 0), (1, 1, 0)]
+    acc = accuracy_report(empty).first()
+    assert acc.n == 0 and acc.accuracy is None
+
+    nulls = spark.createDataFrame([("a", None), ("a", None), ("b", 2.0)], "g string, v double")
+    got = {r.g: (r.n, r.mean, r.stddev, r.min, r.max) for r in describe_by_group(nulls, ["g"], ["v"]).collect()}
+    assert got == {"a": (0, None, None, None, None), "b": (1, 2.0, None, 2.0, 2.0)}
+
+    versions = spark.createDataFrame(
+        [("k", 1, 5.0), ("k", 2, None), ("j", 1, 1.0)], "key string, version int, value double"
+    )
+    newest = {r.key: r.value for r in latest_by(versions, ["key"], "version").collect()}
+    assert newest == {"k": None, "j": 1.0}
+
+    copies = spark.createDataFrame([(1, "x", 3), (1, "x", 3), (2, "y", 4)], "id int, a string, b int")
+    assert sorted(tuple(r) for r in one_per_key(copies, "id", ["a"]).collect()) == [(1, "x"), (2, "y")]

@@ -31,6 +31,7 @@ def test_matches_equivalent_sql(spark, job, sql, scale, request):
 
 def test_flowers_text_sets_aside_wrong_width(spark):
     folder = tempfile.mkdtemp(prefix="flowers-text-")
+    # Made-up flower records: one good, one short, one too long, one with a missing measurement.
     with open(f"{folder}/part.csv", "w") as fh:
         fh.write("5.1,3.5,1.4,0.2, Amberleaf\n4.9,3.0,1.4,setosa\n6.0,2.2,5.0,1.5,corvine,extra\n5.0,,1.4,0.2,corvine\n")
     clean, aside = FL.split_flowers(FL.read_flowers_text(spark, folder))
