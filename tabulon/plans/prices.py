@@ -268,6 +268,14 @@ def price_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_monthly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and calendar month: trading days with a return, and the sample deviation of daily returns."""
+    r = price_daily_returns(spark, data_dir).where(F.col("daily_return").isNotNull())
+    return r.groupBy(
+        "ticker", F.year("trade_date").alias("year"), F.month("trade_date").alias("month")
+    ).agg(F.count(F.lit(1)).alias("days"), F.stddev_samp("daily_return").alias("volatility"))
+
+
 def price_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker and calendar year: first and last close, the year's return, range and mean volume."""
     q = current_quotes(spark, data_dir)
@@ -465,3 +473,10 @@ SELECT ticker, year(trade_date)::INTEGER AS year, count(*) AS days,
             ELSE arg_max(close, trade_date) / arg_min(close, trade_date) - 1.0 END AS yearly_return
 FROM cur GROUP BY 1, 2
 """
+
+PRICE_MONTHLY_VOLATILITY_SQL = f"""
+WITH r AS ({PRICE_DAILY_RETURNS_SQL})
+SELECT ticker, year(trade_date)::INTEGER AS year, month(trade_date)::INTEGER AS month, count(*) AS days,
+       stddev_samp(daily_return) AS volatility
+FROM r WHERE daily_return IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -11,6 +11,7 @@ CASES = [
     (flowers.flowers_quarantine, flowers.FLOWERS_QUARANTINE_SQL),
     (prices.price_daily_returns, prices.PRICE_DAILY_RETURNS_SQL),
     (prices.price_yearly_summary, prices.PRICE_YEARLY_SUMMARY_SQL),
+    (prices.price_monthly_volatility, prices.PRICE_MONTHLY_VOLATILITY_SQL),
     (contacts.contacts_monthly_outcomes, contacts.CONTACTS_MONTHLY_OUTCOMES_SQL),
 ]
 
