@@ -9,6 +9,7 @@ centres, labels, metrics) come back to the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -490,35 +491,35 @@ def contacts_multiclass_logistic(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def campaign_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_study(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
     """Every model of the study on one persisted split, one metric each.
 
     Classifier metrics are on the test rows; k-means reports its training cost.
+    The models are independent, so up to ``parallelism`` of them are fitted at
+    once from separate threads, sharing the cached split (Spark runs their jobs
+    concurrently, as hold-out tuning does for its candidates).
     """
     split = split_contacts(_double_label(valid_contacts(spark, data_dir)))
+
+    def test_accuracy(model: PipelineModel) -> float:
+        scored = model.transform(split.test)
+        return float(scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0])
+
+    jobs = {
+        ("linear_tuned", "rmse"): lambda: tune_linear(spark, split, STUDY_FEATURES).test_rmse,
+        ("kmeans", "training_cost"): lambda: fit_kmeans(split.train, STUDY_FEATURES, k=7, seed=1).cost,
+        ("linear_svc", "accuracy"): lambda: test_accuracy(svc_pipeline(STUDY_FEATURES).fit(split.train)),
+        ("decision_tree", "error_rate"): lambda: fit_contact_tree(spark, split, STUDY_FEATURES).error_rate,
+        ("network", "accuracy"): lambda: test_accuracy(network_pipeline(STUDY_FEATURES).fit(split.train)),
+        ("logistic", "accuracy"): lambda: test_accuracy(logistic_pipeline(STUDY_FEATURES).fit(split.train)),
+    }
     try:
         require_two_classes(split.train)
-        tuned = tune_linear(spark, split, STUDY_FEATURES)
-        km = fit_kmeans(split.train, STUDY_FEATURES, k=7, seed=1)
-
-        def test_accuracy(model: PipelineModel) -> float:
-            scored = model.transform(split.test)
-            return float(scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0])
-
-        svc = test_accuracy(svc_pipeline(STUDY_FEATURES).fit(split.train))
-        tree = fit_contact_tree(spark, split, STUDY_FEATURES).error_rate
-        network = test_accuracy(network_pipeline(STUDY_FEATURES).fit(split.train))
-        logistic = test_accuracy(logistic_pipeline(STUDY_FEATURES).fit(split.train))
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            futures = {key: pool.submit(job) for key, job in jobs.items()}
+            rows = [(model, metric, float(f.result())) for (model, metric), f in futures.items()]
     finally:
         split.release()
-    rows = [
-        ("linear_tuned", "rmse", tuned.test_rmse),
-        ("kmeans", "training_cost", km.cost),
-        ("linear_svc", "accuracy", svc),
-        ("decision_tree", "error_rate", tree),
-        ("network", "accuracy", network),
-        ("logistic", "accuracy", logistic),
-    ]
     return spark.createDataFrame(rows, "model string, metric string, value double")
 
 
