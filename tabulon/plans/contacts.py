@@ -175,6 +175,15 @@ def contacts_monthly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
                       "mean_duration")
 
 
+def contacts_previous_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outcome of the previous campaign: contacts, yes outcomes now and their share."""
+    d = distinct_contacts(spark, data_dir, ["poutcome", "y"])
+    agg = d.groupBy("poutcome").agg(
+        F.count(F.lit(1)).alias("contacts"), F.count_if(F.col("y") == "yes").alias("yes")
+    )
+    return agg.withColumn("yes_share", F.col("yes") / F.col("contacts"))
+
+
 # --- models ---------------------------------------------------------------------------------
 
 
@@ -592,3 +601,9 @@ SELECT month, count(*) AS contacts, count(*) FILTER (WHERE y = 'yes') AS yes,
        (count(*) FILTER (WHERE y = 'yes')) / count(*) AS yes_share, avg(duration) AS mean_duration
 FROM ({DISTINCT_CONTACTS_SQL}) GROUP BY month
 """
+
+CONTACTS_PREVIOUS_OUTCOME_SQL = f"""
+SELECT poutcome, count(*) AS contacts, count(*) FILTER (WHERE y = 'yes') AS yes,
+       (count(*) FILTER (WHERE y = 'yes')) / count(*) AS yes_share
+FROM ({DISTINCT_CONTACTS_SQL}) GROUP BY poutcome
+"""

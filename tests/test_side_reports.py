@@ -13,6 +13,7 @@ CASES = [
     (prices.price_yearly_summary, prices.PRICE_YEARLY_SUMMARY_SQL),
     (prices.price_monthly_volatility, prices.PRICE_MONTHLY_VOLATILITY_SQL),
     (contacts.contacts_monthly_outcomes, contacts.CONTACTS_MONTHLY_OUTCOMES_SQL),
+    (contacts.contacts_previous_outcome, contacts.CONTACTS_PREVIOUS_OUTCOME_SQL),
 ]
 
 
