@@ -98,3 +98,12 @@ def test_empty_and_all_null_inputs(spark):
 
     copies = spark.createDataFrame([(1, "x", 3), (1, "x", 3), (2, "y", 4)], "id int, a string, b int")
     assert sorted(tuple(r) for r in one_per_key(copies, "id", ["a"]).collect()) == [(1, "x"), (2, "y")]
+
+
+def test_command_line_lists_every_report():
+    from tabulon.__main__ import reports
+
+    names = reports()
+    for name in ["price_report", "visits_load", "campaign_study", "libsvm_load", "reps_fill_subsets", "cell_reduce"]:
+        assert name in names
+    assert all(not n.startswith("_") for n in names)
