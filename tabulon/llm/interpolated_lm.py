@@ -32,7 +32,7 @@ END = np.uint64(0x5DEECE66D1234567)
 HELD_OUT, WEIGHTS, ESTIMATES = 0, 1, 2
 SMOOTHING = 0.1
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 RANGE_BYTES = 64 << 20
 FREQUENCY_BUCKETS = 8
 STEPS = 128  # of a ratio's octave
@@ -72,6 +72,15 @@ def unpack(data: bytes) -> np.ndarray:
     return wide.view(">u8").ravel().astype(np.uint64)
 
 
+def planes(counts: np.ndarray) -> bytes:
+    """The counts' low bytes, then their next ones and so on; as most are small, this compresses well."""
+    return counts.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel().astype(np.int64)
+
+
 def frequency_bucket(counts: np.ndarray) -> np.ndarray:
     """0 for unseen words, then one bucket for every two octaves."""
     return np.minimum(np.ceil(np.log2(counts + 1) / 2), FREQUENCY_BUCKETS - 1).astype(np.int64)
@@ -80,53 +89,56 @@ def frequency_bucket(counts: np.ndarray) -> np.ndarray:
 def count_ngrams(blocks: DataFrame, bits: int) -> DataFrame:
     """Counts of each block's words (size 1) and bigrams (size 2) over all blocks, in order of their hashes."""
     sent = pa.schema([("part", pa.int64()), ("size", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("estimates", pa.binary()), ("weights", pa.binary())])
-    counted = pa.schema([("block", pa.int64()), ("size", pa.int32()), ("part", pa.int64()), ("estimates", pa.binary()), ("trained", pa.binary()), ("n", pa.int64()), ("v", pa.int64())])
+    counted = pa.schema([("block", pa.int64()), ("size", pa.int32()), ("part", pa.int64()), ("estimates", pa.binary()), ("trained", pa.binary()), ("distinct", pa.int64())])
 
     def send(key: tuple, docs: pa.Table) -> pa.Table:
         tokens = tokens_of(docs["text"])
         fold = np.repeat(docs["fold"].to_numpy(), np.diff(tokens.offsets))
         rows = []
         for size, keys, at in ((1, tokens.words, tokens.word_at), (2, tokens.bigrams, tokens.bigram_at)):
-            counts = [np.bincount(at[fold == f], minlength=len(keys)).astype("<u4") for f in (ESTIMATES, WEIGHTS)]
+            counts = [np.bincount(at[fold == f], minlength=len(keys)) for f in (ESTIMATES, WEIGHTS)]
             bounds = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
             for part, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
                 if a < b:
-                    rows.append((part, size, key[0].as_py(), pack(keys[a:b], bits), *(c[a:b].tobytes() for c in counts)))
+                    rows.append((part, size, key[0].as_py(), pack(keys[a:b], bits), *(planes(c[a:b]) for c in counts)))
         return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), sent, strict=True)], schema=sent)
 
     def add_up(part: pa.Table) -> pa.Table:
         keys = [unpack(k) for k in part["keys"].to_pylist()]
         at = np.unique(np.concatenate(keys), return_inverse=True)[1]
-        sums = [np.bincount(at, np.frombuffer(b"".join(part[c].to_pylist()), "<u4")).astype(np.int64) for c in ("estimates", "weights")]
+        sums = [np.bincount(at, np.concatenate([*map(from_planes, part[c].to_pylist())])).astype(np.int64) for c in ("estimates", "weights")]
         trained, first = sums[0] + sums[1], part["size"][0].as_py() == 1
         ends = np.cumsum([0, *map(len, keys)])
         places = [at[a:b] for a, b in zip(ends, ends[1:], strict=False)]
         return pa.table(
             [
                 part["block"], part["size"], part["part"],
-                pa.array([sums[0][p].astype("<i8").tobytes() for p in places], pa.binary()),
-                pa.array([trained[p].astype("<i8").tobytes() if first else b"" for p in places], pa.binary()),
-                pa.array([int(trained.sum()) if first else 0] * len(places), pa.int64()),
+                pa.array([planes(sums[0][p]) for p in places], pa.binary()),
+                pa.array([planes(trained[p]) if first else b"" for p in places], pa.binary()),
                 pa.array([int((trained > 0).sum()) if first else 0] * len(places), pa.int64()),
             ],
             schema=counted,
         )
 
     asked = blocks.groupBy("block").applyInArrow(send, "part long, size int, block long, keys binary, estimates binary, weights binary")
-    return asked.groupBy("part", "size").applyInArrow(add_up, "block long, size int, part long, estimates binary, trained binary, n long, v long")
+    return asked.groupBy("part", "size").applyInArrow(add_up, "block long, size int, part long, estimates binary, trained binary, distinct long")
 
 
 def ratios(blocks: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per document its token figures and, packed in 16 bits, each token's frequency bucket and ratio of estimates."""
-    out = pa.schema([("doc_id", pa.int64()), ("fold", pa.int32()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("logs", pa.float64()), ("codes", pa.binary())])
+    """Per document its token figures and, packed in 16 bits, each token's frequency bucket and ratio of estimates.
+
+    One row of each block also has the number of distinct training words in each range that it asked.
+    """
+    out = pa.schema([("doc_id", pa.int64()), ("fold", pa.int32()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("logs", pa.float64()), ("codes", pa.binary()), ("distinct", pa.map_(pa.int64(), pa.int64()))])
 
     def look_up(docs: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(docs):
             return out.empty_table()
         tokens = tokens_of(docs["text"])
-        rows = sorted(answers.select(["size", "part", "estimates", "trained"]).to_pylist(), key=lambda r: (r["size"], r["part"]))
-        words, bigrams = (np.frombuffer(b"".join(r["estimates"] for r in rows if r["size"] == s), "<i8") for s in (1, 2))
-        trained = np.frombuffer(b"".join(r["trained"] for r in rows), "<i8")[tokens.word_at]
+        rows = sorted(answers.to_pylist(), key=lambda r: (r["size"], r["part"]))
+        words, bigrams = (np.concatenate([from_planes(r["estimates"]) for r in rows if r["size"] == s]) for s in (1, 2))
+        trained = np.concatenate([from_planes(r["trained"]) for r in rows if r["size"] == 1])[tokens.word_at]
+        distinct = {r["part"]: r["distinct"] for r in rows if r["size"] == 1}
         seen = words[tokens.word_at]
         before = np.concatenate([[0], seen[:-1]])
         before[tokens.offsets[:-1]] = words[np.searchsorted(tokens.words, END)]
@@ -142,11 +154,12 @@ def ratios(blocks: DataFrame, counts: DataFrame) -> DataFrame:
                 docs["doc_id"], docs["fold"], pa.array(np.diff(tokens.offsets), pa.int64()),
                 pa.array(np.add.reduceat((trained > 0).astype(np.int64), starts)),
                 pa.array(np.add.reduceat(np.log10(trained + SMOOTHING), starts)), pa.array(packed, pa.binary()),
+                pa.array([list(distinct.items()), *[None] * (len(packed) - 1)], out.field("distinct").type),
             ],
             schema=out,
         )
 
-    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(look_up, "doc_id long, fold int, n_tokens long, n_known long, logs double, codes binary")
+    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(look_up, "doc_id long, fold int, n_tokens long, n_known long, logs double, codes binary, distinct map<bigint, bigint>")
 
 
 def code_ratios(scale: float) -> np.ndarray:
@@ -191,14 +204,12 @@ def score_texts(documents: DataFrame, fold: Column, doc_id: str = "doc_id", text
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(size // BLOCK_BYTES + 1)))
     bits = max(1, math.ceil(math.log2(size / RANGE_BYTES + 1)) + 2)
-    path = run_path(spark, "ngrams")
-    counts = count_ngrams(blocks, bits)
-    counts.write.parquet(f"{path}/counts")
-    counts = spark.read.parquet(f"{path}/counts")
-    ratios(blocks, counts).write.parquet(f"{path}/ratios")
-    found = spark.read.parquet(f"{path}/ratios")
-    total = counts.where("size = 1").groupBy("part").agg(F.first("n").alias("n"), F.first("v").alias("v")).agg(F.sum("n"), F.sum("v")).first()
-    n, v = total[0] or 0, total[1] or 0
+    path = run_path(spark, "ratios")
+    ratios(blocks, count_ngrams(blocks, bits)).write.parquet(path)  # one plan, so the blocks are dealt out once
+    found = spark.read.parquet(path)
+    n = found.where(F.col("fold") != HELD_OUT).agg(F.sum("n_tokens")).first()[0] or 0
+    ranges = found.select(F.explode("distinct").alias("part", "words")).groupBy("part").agg(F.max("words").alias("words"))
+    v = ranges.agg(F.sum("words")).first()[0] or 0
     scale = n + SMOOTHING * (v + 1)
     weights = learn_weights(found, scale)
     gains = np.log10(weights * code_ratios(scale) + 1 - weights).ravel()
