@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.llm.words import mix, split_words, utf8_parts
+from tabulon.llm.words import mix, pack, split_words, unpack, utf8_parts
 from tabulon.session import run_path
 
 END = np.uint64(0x5DEECE66D1234567)
@@ -61,17 +61,6 @@ def tokens_of(texts: pa.ChunkedArray) -> Tokens:
     return Tokens(words.offsets + np.arange(len(words.offsets)), distinct, at, pairs, pair_at)
 
 
-def pack(hashes: np.ndarray, bits: int) -> bytes:
-    """The 40 bits after the leading ones, which a range has in common."""
-    return (hashes << np.uint64(bits)).astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
-
-
-def unpack(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // 5, 8), np.uint8)
-    wide[:, 3:] = np.frombuffer(data, np.uint8).reshape(-1, 5)
-    return wide.view(">u8").ravel().astype(np.uint64)
-
-
 def planes(counts: np.ndarray) -> bytes:
     """The counts' low bytes, then their next ones and so on; as most are small, this compresses well."""
     return counts.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()

@@ -3,7 +3,7 @@
 Texts with the same set are one class, and only classes are compared. To find
 candidates, shingles are put in one order, those that many texts repeat last;
 two sets that are alike enough share one of their first shingles. Candidates
-meet in blocks around the least set of each shared shingle, and a block is an
+meet in blocks around the smallest set of each shared shingle, and a block is an
 inverted index: for each set, the short lists of its shingles are merged, the
 long ones are only probed for documents that may still reach the required
 number of occurrences (DivideSkip). The order decides how much work there is,
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.llm.components import connected_components
-from tabulon.llm.words import chunks, shingle_hashes, split_words, utf8_parts
+from tabulon.llm.words import chunks, pack, shingle_hashes, split_words, unpack, utf8_parts
 from tabulon.session import shared_dir
 
 #: Shingles put last, at most: 8 MB that every task gets.
@@ -76,13 +76,13 @@ def most_frequent(sets: DataFrame) -> np.ndarray:
 
 
 def first_shingles(documents: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
-    """The shingles of each set of which two sets that are alike share one: shingle, set_id."""
+    """The shingles of each set of which two sets that are alike share one: shingle, set_id, n_shingles."""
     last = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for sets in text_sets(batch.column(0), size):
-                shingles, ids = [], []
+                shingles, ids, sizes = [], [], []
                 for own in sets:
                     if len(own):
                         late = np.zeros(len(own), bool)
@@ -91,16 +91,25 @@ def first_shingles(documents: DataFrame, frequent: np.ndarray, size: int, percen
                         n = len(own) - -(-percent * len(own) // 100) + 1
                         shingles.append(np.concatenate([own[~late][:n], own[late][: max(0, n - int((~late).sum()))]]))
                         ids.append(np.full(n, set_id(own)))
+                        sizes.append(np.full(n, len(own)))
                 if ids:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), pa.array(np.concatenate(ids))], names=["shingle", "set_id"])
+                    columns = [np.concatenate(shingles).view(np.int64), np.concatenate(ids), np.concatenate(sizes).astype(np.int32)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "set_id", "n_shingles"])
 
-    return documents.select("text").mapInArrow(run, "shingle long, set_id long")
+    return documents.select("text").mapInArrow(run, "shingle long, set_id long, n_shingles int")
 
 
-def candidate_blocks(firsts: DataFrame) -> DataFrame:
-    """set_id with the blocks (hub, i, j) that it is compared in; a block holds two parts of a hub's sets."""
-    hub = F.min("set_id").over(Window.partitionBy("shingle"))
-    pairs = firsts.withColumn("hub", hub).where("hub <> set_id").select("hub", "set_id").distinct()
+def candidate_blocks(firsts: DataFrame, percent: int) -> DataFrame:
+    """set_id with the blocks (hub, i, j) that it is compared in; a block holds two parts of a hub's sets.
+
+    The sets of a shingle are ordered by size. Where one is too large to be like
+    the one before it, no pair reaches across, so another hub begins there.
+    """
+    by_size = Window.partitionBy("shingle").orderBy("n_shingles", "set_id")
+    before = F.lag("n_shingles").over(by_size)
+    begins = before.isNull() | (100 * before < percent * F.col("n_shingles"))
+    hub = F.last(F.when(F.col("begins"), F.col("set_id")), ignorenulls=True).over(by_size)
+    pairs = firsts.withColumn("begins", begins).withColumn("hub", hub).where("hub <> set_id").select("hub", "set_id").distinct()
     members = pairs.unionAll(pairs.select("hub", F.col("hub").alias("set_id")).distinct())
     parts = pairs.groupBy("hub").agg(F.ceil((F.count("*") + 1) / SETS_AT_ONCE).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
@@ -165,13 +174,13 @@ def block_links(documents: DataFrame, blocks: DataFrame, size: int, percent: int
         for batch in batches:
             ids, places, at = batch.column(0).to_pylist(), batch.column(2).to_pylist(), 0
             for sets in text_sets(batch.column(1), size):
-                rows = [(p["hub"], p["i"], p["j"], ids[at + k], own.tobytes()) for k, own in enumerate(sets) for p in places[at + k]]
+                rows = [(p["hub"], p["i"], p["j"], ids[at + k], pack(own)) for k, own in enumerate(sets) for p in places[at + k]]
                 at += len(sets)
                 yield pa.RecordBatch.from_arrays([pa.array(c, f[1]) for c, f in zip(zip(*rows, strict=True), fields, strict=True)], schema=pa.schema(fields))
 
     def search(block: pa.Table) -> pa.Table:
         ids = block["doc_id"].to_pylist()
-        found = links_within([np.frombuffer(b, np.uint64) for b in block["shingles"].to_pylist()], percent)
+        found = links_within([unpack(b) for b in block["shingles"].to_pylist()], percent)
         return pa.table({"a": pa.array([ids[a] for a, _ in found], pa.int64()), "b": pa.array([ids[b] for _, b in found], pa.int64())})
 
     sent = documents.join(blocks, "doc_id").select("doc_id", "text", "blocks").mapInArrow(send, "hub long, i int, j int, doc_id long, shingles binary")
@@ -191,7 +200,7 @@ def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str =
     docs = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sets = shingle_sets(docs, size).checkpoint()
     classes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
-    blocks = candidate_blocks(first_shingles(docs, most_frequent(sets), size, percent))
+    blocks = candidate_blocks(first_shingles(docs, most_frequent(sets), size, percent), percent)
     placed = blocks.join(classes, "set_id").groupBy(F.col("first").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))
     components = connected_components(block_links(docs, placed, size, percent))
     return (

@@ -135,3 +135,14 @@ _PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 def mark_words(data: np.ndarray) -> np.ndarray:
     """The bytes with ASCII punctuation and control characters turned into spaces."""
     return np.where(_PUNCTUATION[data], np.uint8(0x20), data)
+
+
+def pack(hashes: np.ndarray, bits: int = 0) -> bytes:
+    """40 bits of each hash, after `bits` leading ones that all have in common."""
+    return (hashes << np.uint64(bits)).astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // 5, 8), np.uint8)
+    wide[:, 3:] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return wide.view(">u8").ravel().astype(np.uint64)
