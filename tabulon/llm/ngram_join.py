@@ -2,7 +2,7 @@
 
 Texts with the same set are one class, and only classes are compared. To find
 candidates, shingles are put in one order, those that many texts repeat last;
-two sets that are alike enough share one of their first shingles. Candidates
+two sets that are alike enough share many of their first shingles. Candidates
 meet in blocks around the smallest set of each shared shingle, and a block is an
 inverted index: for each set, the short lists of its shingles are merged, the
 long ones are only probed for documents that may still reach the required
@@ -27,6 +27,9 @@ from tabulon.session import shared_dir
 
 #: Shingles put last, at most: 8 MB that every task gets.
 FREQUENT_SHINGLES = 1_000_000
+#: More of a set's first shingles, in per cent of the set, than two sets need to share one.
+#: Sets that are alike share as many as were added, which rules out those with a passage in common.
+ADDED_PERCENT = 10
 #: Sets in one part of a block; larger blocks are compared part by part.
 SETS_AT_ONCE = 1_000
 
@@ -88,7 +91,7 @@ def first_shingles(documents: DataFrame, frequent: np.ndarray, size: int, percen
                         late = np.zeros(len(own), bool)
                         if len(last.value):
                             late = last.value[np.minimum(np.searchsorted(last.value, own), len(last.value) - 1)] == own
-                        n = len(own) - -(-percent * len(own) // 100) + 1
+                        n = len(own) - -(-percent * len(own) // 100) + max(1, ADDED_PERCENT * len(own) // 100)
                         shingles.append(np.concatenate([own[~late][:n], own[late][: max(0, n - int((~late).sum()))]]))
                         ids.append(np.full(n, set_id(own)))
                         sizes.append(np.full(n, len(own)))
@@ -99,24 +102,32 @@ def first_shingles(documents: DataFrame, frequent: np.ndarray, size: int, percen
     return documents.select("text").mapInArrow(run, "shingle long, set_id long, n_shingles int")
 
 
-def candidate_blocks(firsts: DataFrame, percent: int) -> DataFrame:
-    """set_id with the blocks (hub, i, j) that it is compared in; a block holds two parts of a hub's sets.
+def candidate_blocks(firsts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """doc_id with the blocks (hub, i, j) that it is compared in; a block holds two parts of a hub's sets.
 
-    The sets of a shingle are ordered by size. Where one is too large to be like
-    the one before it, no pair reaches across, so another hub begins there.
+    The sets of a shingle are ordered by size, around the smallest as their hub.
+    Where one is too large to be like the one before it, no pair reaches across, so
+    another hub begins there. Sets that share too few shingles with all others
+    together are left out.
     """
     by_size = Window.partitionBy("shingle").orderBy("n_shingles", "set_id")
     before = F.lag("n_shingles").over(by_size)
     begins = before.isNull() | (100 * before < percent * F.col("n_shingles"))
     hub = F.last(F.when(F.col("begins"), F.col("set_id")), ignorenulls=True).over(by_size)
-    pairs = firsts.withColumn("begins", begins).withColumn("hub", hub).where("hub <> set_id").select("hub", "set_id").distinct()
-    members = pairs.unionAll(pairs.select("hub", F.col("hub").alias("set_id")).distinct())
-    parts = pairs.groupBy("hub").agg(F.ceil((F.count("*") + 1) / SETS_AT_ONCE).cast("int").alias("parts"))
+    around = firsts.withColumn("begins", begins).withColumn("hub", hub).where("hub <> set_id")
+    pairs = around.groupBy("hub", "set_id").agg(F.count("*").alias("shared")).checkpoint()
+
+    shared = pairs.select("set_id", "shared").unionAll(pairs.select("hub", "shared"))  # a hub's count may be too high, never too low
+    partner = F.ceil(F.col("n_shingles") * percent / 100)  # the least size of a set that is like this one
+    wanted = F.greatest(F.lit(1), F.floor(partner * ADDED_PERCENT / 100))
+    kept = shared.groupBy("set_id").agg(F.sum("shared").alias("shared")).join(classes, "set_id").where(F.col("shared") >= wanted).select("set_id", "doc_id")
+    members = pairs.select("hub", "set_id").unionAll(pairs.select("hub", F.col("hub").alias("set_id")).distinct()).join(kept, "set_id")
+    parts = members.groupBy("hub").agg(F.count("*").alias("n")).where("n > 1").select("hub", F.ceil(F.col("n") / SETS_AT_ONCE).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     return (
         members.join(parts, "hub")
-        .select("set_id", "hub", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-        .select("set_id", F.struct("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("block"))
+        .select("doc_id", "hub", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+        .select("doc_id", F.struct("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("block"))
     )
 
 
@@ -199,12 +210,12 @@ def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str =
     shared_dir(documents.sparkSession)
     docs = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sets = shingle_sets(docs, size).checkpoint()
-    classes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
-    blocks = candidate_blocks(first_shingles(docs, most_frequent(sets), size, percent), percent)
-    placed = blocks.join(classes, "set_id").groupBy(F.col("first").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))
+    classes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
+    firsts = first_shingles(docs, most_frequent(sets), size, percent)
+    placed = candidate_blocks(firsts, classes, percent).groupBy("doc_id").agg(F.collect_set("block").alias("blocks"))
     components = connected_components(block_links(docs, placed, size, percent))
     return (
-        sets.join(classes, "set_id", "left")
+        sets.join(classes.select("set_id", F.col("doc_id").alias("first")), "set_id", "left")
         .withColumn("first", F.when(F.col("n_shingles") > 0, F.col("first")))
         .join(components, F.col("first") == F.col("node"), "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
