@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Words remembered per Python worker, and the longest one that is merged beside others and remembered.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 SHORT_WORD = 48
 TEXTS_AT_ONCE = 256
 
