@@ -6,7 +6,8 @@ random field labels them: each mention has a potential by its shape,
 neighbouring mentions share one, and so do mentions of the same value anywhere
 in the document, so that a number written out fully once is recognised where it
 is written carelessly. Loopy message passing settles the labels; strict forms
-keep theirs. All potentials are log ratios of label counts over the corpus.
+keep theirs, and so do numbers that fail a check. All potentials are learned by
+counting decided mentions over the corpus.
 """
 
 from __future__ import annotations
@@ -79,16 +80,16 @@ def strict_forms(text: str) -> list[Span]:
 class Mention(NamedTuple):
     start: int
     end: int
-    label: int  # an index of LABELS; the last one for undecided mentions
+    label: int | None  # an index of LABELS, or None if undecided
     shape: str
     value: str
 
 
-def mention(text: str, start: int, end: int, label: int) -> Mention:
-    """Shape and value of a mention.
+def mention(text: str, start: int, end: int, label: int | None = None) -> Mention:
+    """Shape and value of a mention. The shape leaves out the plus sign, which phone numbers often lack.
 
-    The shape leaves out the plus sign, which phone numbers often lack. It keeps a
-    wrong check digit, since no other mention can make up for that.
+    A card number with a wrong check digit and an IP address with a part over 255
+    are decided: they are none.
     """
     own = text[start:end]
     if "@" in own:
@@ -96,8 +97,9 @@ def mention(text: str, start: int, end: int, label: int) -> Mention:
         return Mention(start, end, label, "address." if "." in domain.strip(".") else "address", local.lower())
     digits = digits_of(own)
     marks = "".join(c for c in "(.- " if c in own)
-    wrong = "!" if 16 <= len(digits) <= 19 and not passes_luhn(digits) else ""
-    return Mention(start, end, label, f"{min(len(digits), 20)}{marks}{wrong}", digits[-7:])
+    if label is None and (len(digits) >= 16 or _IP.search(own)):
+        label = len(KINDS)
+    return Mention(start, end, label, f"{min(len(digits), 20)}{marks}", digits[-7:])
 
 
 def mentions(text: str, strict: list[Span]) -> list[Mention]:
@@ -113,8 +115,8 @@ def mentions(text: str, strict: list[Span]) -> list[Mention]:
         while i < len(taken) and taken[i].end <= start:
             i += 1
         if free_of(taken[max(0, i - 1) : i + 4], start, end):
-            found.append(mention(text, start, end, len(KINDS)))
-    return sorted(found)
+            found.append(mention(text, start, end))
+    return sorted(found, key=lambda m: m[:2])
 
 
 def links(found: list[Mention]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
@@ -137,10 +139,9 @@ class Potentials(NamedTuple):
 
 
 def pair_potential(counts: np.ndarray) -> np.ndarray:
-    """Log ratio of how often two labels are linked to how often they would be by chance."""
+    """Log of how often two labels are linked, in relation to how often each is linked at all."""
     counts = counts + counts.T + 0.5
-    share = counts / counts.sum()
-    return np.log(share / np.outer(share.sum(1), share.sum(0)))
+    return np.log(counts / np.sqrt(np.outer(counts.sum(1), counts.sum(0))))
 
 
 def learn_potentials(documents: DataFrame, text: str) -> Potentials:
@@ -153,9 +154,10 @@ def learn_potentials(documents: DataFrame, text: str) -> Potentials:
             own = value.as_py() or ""
             found = mentions(own, strict_forms(own))
             near, same = links(found)
-            tally = Counter(f"shape\t{m.shape}\t{m.label}" for m in found)
-            tally.update(f"near\t{found[a].label}\t{found[b].label}" for a, b in near)
-            tally.update(f"same\t{found[a].label}\t{found[b].label}" for a, b in same)
+            tally = Counter(f"shape\t{m.shape}\t{m.label}" for m in found if m.label is not None)
+            for what, pairs in (("near", near), ("same", same)):
+                labels = [(found[a].label, found[b].label) for a, b in pairs]
+                tally.update(f"{what}\t{a}\t{b}" for a, b in labels if a is not None and b is not None)
             out.append([f"{k}\t{n}" for k, n in tally.items()])
         return pa.array(out, pa.list_(pa.string()))
 
@@ -170,7 +172,7 @@ def learn_potentials(documents: DataFrame, text: str) -> Potentials:
     pairs = {"near": np.zeros((len(LABELS),) * 2), "same": np.zeros((len(LABELS),) * 2)}
     for what, a, b, n in rows:
         if what == "shape":
-            shapes.setdefault(a, np.full(len(LABELS), 0.1))[b] += n
+            shapes.setdefault(a, np.array([0.1] * len(KINDS) + [1.0]))[b] += n  # a few examples prove nothing
         else:
             pairs[what][int(a), b] += n
     return Potentials({s: np.log(c / c.sum()) for s, c in shapes.items()}, *map(pair_potential, pairs.values()))
@@ -182,7 +184,7 @@ def label_probabilities(found: list[Mention], potentials: Potentials, rounds: in
     unknown = np.full(k, -np.log(k))
     own = np.array([potentials.shapes.get(m.shape, unknown) for m in found])
     for i, m in enumerate(found):
-        if m.label < len(KINDS):
+        if m.label is not None:
             own[i] = np.where(np.arange(k) == m.label, 0.0, -50.0)
     near, same = links(found)
     edges = np.array(near + same, int).reshape(-1, 2)
@@ -223,12 +225,11 @@ def find_personal_data(potentials: Potentials, least: float = 0.9) -> Callable[[
                 strict.append([s._asdict() for s in known])
                 added.append([])
                 found = mentions(text, known)
-                if len(found) > len(known):
+                if any(m.label is None for m in found):
                     for m, p in zip(found, label_probabilities(found, potentials), strict=True):
                         best = int(p.argmax())
-                        if m.label == best == len(KINDS) or m.label < len(KINDS) or p[best] < least:
-                            continue
-                        added[-1].append({"kind": LABELS[best], "start": m.start, "end": m.end})
+                        if m.label is None and best < len(KINDS) and p[best] >= least:
+                            added[-1].append({"kind": LABELS[best], "start": m.start, "end": m.end})
             yield pa.StructArray.from_arrays([pa.array(strict, span), pa.array(added, span)], names=["strict", "added"])
 
     return run
