@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
@@ -34,12 +33,6 @@ def require_two_classes(df: DataFrame, label: str = "label") -> None:
         raise ValueError(f"training rows must hold both classes of {label}; got {row}")
 
 
-def majority_share(df: DataFrame, label: str = "label") -> float:
-    """Share of the most frequent label value (the accuracy of always guessing it)."""
-    counts = df.groupBy(label).count().agg(F.max("count").alias("m"), F.sum("count").alias("n")).first()
-    return float(counts["m"]) / float(counts["n"]) if counts and counts["n"] else 0.0
-
-
 def coefficient_rows(
     spark: SparkSession, names: Sequence[str], coefficients, intercept: float | None
 ) -> DataFrame:
@@ -48,27 +41,3 @@ def coefficient_rows(
     if intercept is not None:
         rows.append(("intercept", float(intercept)))
     return spark.createDataFrame(rows, "term string, estimate double")
-
-
-# Rows per partition of a cached training set: a few features per row keeps a
-# partition in the tens of megabytes.
-ROWS_PER_PARTITION = 1_000_000
-
-
-def right_sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Merge the partitions of a cached training set down to about ``rows_per_partition`` rows each.
-
-    An optimiser makes one or more passes per iteration, each a job with one
-    task per partition (and an extra aggregation stage when there are many).
-    Small inputs left in many tiny partitions spend their time scheduling; a
-    large input keeps its partitions.  ``coalesce`` merges without a shuffle.
-    """
-    target = max(1, math.ceil(rows / rows_per_partition))
-    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
-
-
-def cached_for_fitting(df: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Persist ``df``, count it, and return (right-sized view, persisted frame to release, rows)."""
-    cached = df.persist()
-    rows = cached.count()
-    return right_sized(cached, rows), cached, rows

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.ml.feature import PCA, PCAModel, StandardScaler, StandardScalerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabulon.models.common import assembler
 from tabulon.sources.tables import CELL_FEATURES, CELL_SCANS, read_table
@@ -127,7 +126,3 @@ SELECT row_no, feature, scaled FROM (
       f"FROM cell_scans c, s" for f in CELL_FEATURES)}
 )
 """
-
-CELL_REDUCE_SCHEMA = T.StructType(
-    [T.StructField("row_no", T.LongType())] + [T.StructField(f"pc{i + 1}", T.DoubleType()) for i in range(COMPONENTS)]
-)

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from tabulon.functions.splits import in_training
 from tabulon.models.clustering import KMeansFit, fit_kmeans
-from tabulon.models.common import assembler, cached_for_fitting, coefficient_rows, require_two_classes
+from tabulon.models.common import assembler, coefficient_rows, require_two_classes
 from tabulon.models.rules import tree_rule_rows
 from tabulon.models.tuning import HoldoutResult, tune_holdout
 from tabulon.operators.evaluation import accuracy_report, confusion_counts, rmse
@@ -212,7 +212,7 @@ def split_contacts(
     marked = contacts.withColumn("_train", in_training(seed, "contact_id", ratio))
     cached = None
     if persist:
-        marked, cached, _ = cached_for_fitting(marked)
+        marked = cached = marked.persist()
     train = marked.where(F.col("_train")).drop("_train")
     test = marked.where(~F.col("_train")).drop("_train")
     return ContactSplit(train, test, cached)
@@ -355,7 +355,7 @@ def contacts_kmeans_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contacts_linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear SVM of the outcome on age and balance: coefficients and intercept."""
-    train, cached, _ = cached_for_fitting(_double_label(valid_contacts(spark, data_dir)))
+    train = cached = _double_label(valid_contacts(spark, data_dir)).persist()
     try:
         require_two_classes(train)
         model = svc_pipeline(PROFILE_FEATURES).fit(train).stages[-1]
@@ -370,7 +370,7 @@ def contacts_svm_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
     Spark's LinearSVC minimises the same objective as a plain full-batch
     subgradient descent, with a quasi-Newton optimiser, on DataFrames.
     """
-    train, cached, _ = cached_for_fitting(_double_label(valid_contacts(spark, data_dir)))
+    train = cached = _double_label(valid_contacts(spark, data_dir)).persist()
     try:
         require_two_classes(train)
         model = svc_pipeline(STUDY_FEATURES, max_iter=100, reg=0.01, intercept=False,

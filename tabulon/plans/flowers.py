@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabulon.models.common import assembler, cached_for_fitting
+from tabulon.models.common import assembler
 from tabulon.session import run_path
 from tabulon.sources.sinks import read_written, write_table
 from tabulon.sources.tables import FLOWERS, read_table
@@ -117,7 +117,7 @@ def fit_species_network(spark: SparkSession, data_dir: str) -> SpeciesNetwork:
     """A 4-5-4-k network on a seeded random 60/40 split; accuracy on the 40%."""
     flowers = complete_flowers(spark, data_dir)
     train, test = flowers.randomSplit([0.6, 0.4], seed=NETWORK_SEED)
-    train, cached, _ = cached_for_fitting(train)
+    train = cached = train.persist()
     try:
         labels = species_indexer(train)
         model = Pipeline(stages=[

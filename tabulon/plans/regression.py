@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.splits import in_training
-from tabulon.models.common import cached_for_fitting, coefficient_rows
+from tabulon.models.common import coefficient_rows
 from tabulon.operators.evaluation import rmse
 from tabulon.session import run_path
-from tabulon.sources.libsvm import feature_vectors, parse_lines
+from tabulon.sources.libsvm import parse_lines, write_examples
 from tabulon.sources.sinks import write_table
 from tabulon.sources.tables import read_table
 
@@ -60,26 +60,18 @@ def libsvm_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 class Examples:
     rows: DataFrame        # line_id, label, features
     num_features: int
-    parsed: DataFrame      # the persisted parsed lines behind ``rows``
 
     def names(self) -> list[str]:
         return [f"x{i + 1}" for i in range(self.num_features)]
 
-    def release(self) -> None:
-        self.parsed.unpersist()
-
 
 def examples_of(spark: SparkSession, data_dir: str, prefix: str) -> Examples:
     """Valid examples of files whose name starts with ``prefix``, as feature vectors.
 
-    The parsed lines are persisted: one pass finds the vector length, and the
-    model fit reads the same parsed rows.  Call :meth:`Examples.release` after use.
+    The examples are written once below the shared checkpoint folder and read from there.
     """
-    ex = parsed_examples(spark, data_dir)[0].where(F.col("file_name").startswith(prefix)).persist()
-    stats = ex.agg(F.count(F.lit(1)).alias("rows"), F.max("size").alias("size")).first()
-    n = int(stats["size"] or 0)
-    rows = ex.select("line_id", "label", feature_vectors(n).alias("features"))
-    return Examples(rows, n, ex)
+    parsed = parsed_examples(spark, data_dir)[0].where(F.col("file_name").startswith(prefix))
+    return Examples(*write_examples(parsed, run_path(spark, "examples")))
 
 
 @dataclass
@@ -97,7 +89,7 @@ def fit_linear(spark: SparkSession, data_dir: str, solver: str = "normal") -> Li
     per iteration and records the objective history.
     """
     ex = examples_of(spark, data_dir, LINEAR_FILES)
-    rows, cached, _ = cached_for_fitting(ex.rows)
+    rows = cached = ex.rows.persist()
     try:
         model = LinearRegression(
             featuresCol="features", labelCol="label", regParam=REG_PARAM, elasticNetParam=ELASTIC_NET,
@@ -105,7 +97,6 @@ def fit_linear(spark: SparkSession, data_dir: str, solver: str = "normal") -> Li
         ).fit(rows)
     finally:
         cached.unpersist()
-        ex.release()
     return LinearFit(ex, model)
 
 
@@ -142,7 +133,7 @@ class GlmFit:
     model: GeneralizedLinearRegressionModel
 
     def release(self) -> None:
-        self.examples.release()
+        self.examples.rows.unpersist()
 
 
 def fit_glm(spark: SparkSession, data_dir: str) -> GlmFit:
@@ -152,13 +143,12 @@ def fit_glm(spark: SparkSession, data_dir: str) -> GlmFit:
     computed lazily, one pass each.  Call :meth:`GlmFit.release` when done.
     """
     ex = examples_of(spark, data_dir, LINEAR_FILES)
-    rows, cached, _ = cached_for_fitting(ex.rows)
+    rows = ex.rows.persist()
     model = GeneralizedLinearRegression(
         featuresCol="features", labelCol="label", family="gaussian", link="identity",
         maxIter=10, regParam=REG_PARAM,
     ).fit(rows)
-    ex.release()
-    return GlmFit(Examples(rows, ex.num_features, cached), model)
+    return GlmFit(Examples(rows, ex.num_features), model)
 
 
 def glm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,18 +207,13 @@ def fit_tree(spark: SparkSession, data_dir: str) -> TreeFit:
     """
     ex = examples_of(spark, data_dir, BINARY_FILES)
     is_train = in_training(TREE_SPLIT_SEED, "line_id", TREE_TRAIN_RATIO)
-    # Growing a tree over hundreds of features is compute-bound per pass, so the
-    # cached examples keep their partitions (no right-sizing as for the linear fits).
     rows = cached = ex.rows.persist()
     train = rows.where(is_train)
-    try:
-        model = Pipeline(stages=[
-            VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=4, handleInvalid="keep"),
-            DecisionTreeRegressor(featuresCol="indexed", labelCol="label", impurity="variance",
-                                  maxDepth=5, maxBins=32, seed=TREE_SPLIT_SEED),
-        ]).fit(train)
-    finally:
-        ex.release()
+    model = Pipeline(stages=[
+        VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=4, handleInvalid="keep"),
+        DecisionTreeRegressor(featuresCol="indexed", labelCol="label", impurity="variance",
+                              maxDepth=5, maxBins=32, seed=TREE_SPLIT_SEED),
+    ]).fit(train)
     scored = model.transform(rows.where(~is_train)).select("line_id", "label", "prediction")
     err = scored.agg(rmse()).first()[0]
     cached.unpersist()

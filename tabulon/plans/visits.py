@@ -21,14 +21,14 @@ from pyspark.sql import types as T
 from tabulon.functions.dates import wall_micros
 from tabulon.functions.splits import in_training
 from tabulon.functions.text import is_palindrome, slice_text, words
-from tabulon.models.common import assembler, cached_for_fitting, positive_probability
+from tabulon.models.common import assembler, positive_probability
 from tabulon.operators.evaluation import accuracy_report, confusion_counts
 from tabulon.operators.profiling import record_pairs, schema_report as schema_rows
 from tabulon.operators.ranking import first_rows
 from tabulon.operators.versions import earliest_by
 from tabulon.session import run_path
 from tabulon.sources.sinks import read_written, write_table
-from tabulon.sources.tables import SITE_VISITS, read_table
+from tabulon.sources.tables import SITE_VISITS, read_table, table_path
 
 VISIT_COLUMNS = SITE_VISITS.fieldNames()
 _PAYLOAD = [c for c in VISIT_COLUMNS if c not in ("visit_id", "logged_at")]
@@ -95,8 +95,8 @@ def visit_record_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_report(spark: SparkSession, data_dir: str, table: str = "site_visits") -> DataFrame:
-    """Columns of a raw table: position, name, SQL type, nullability."""
-    return schema_rows(spark, read_table(spark, data_dir, table))
+    """Columns of a raw table as stored: position, name, SQL type, nullability."""
+    return schema_rows(spark, spark.read.parquet(table_path(data_dir, table)))
 
 
 def topic_palindromes(spark: SparkSession, data_dir: str, min_length: int = 3) -> DataFrame:
@@ -204,7 +204,7 @@ def fit_click_model(spark: SparkSession, data_dir: str) -> ClickModel:
     """
     examples = click_examples(spark, data_dir)
     is_train = in_training(CLICK_SPLIT_SEED, "visit_id", CLICK_TRAIN_RATIO)
-    train, cached, _ = cached_for_fitting(examples.where(is_train))
+    train = cached = examples.where(is_train).persist()
     test = examples.where(~is_train)
     pipeline = Pipeline(stages=[
         assembler(CLICK_FEATURES),

@@ -7,36 +7,22 @@ Malformed lines are kept aside with their file, line number and a reason.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tabulon.operators.joins import join_small_side
+from pyspark.sql import types as T
 
 # A decimal number with optional sign, fraction and exponent.
 NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 # A whole example: a label, then index:value tokens separated by runs of spaces.
-EXAMPLE = rf"^{NUMBER}(?: +\d+:{NUMBER})*$"
+# The tokens are matched possessively, so a line may have any number of them.
+EXAMPLE = rf"^{NUMBER}(?: +\d+:{NUMBER})*+$"
 
 
 def _trimmed(line: Column) -> Column:
     return F.regexp_replace(line, r"^\s+|\s+$", "")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer tasks than the cluster's cores over all of them.
-
-    Parsing is CPU work per line; a small table stored as one file would
-    otherwise be parsed by a single task.  Inputs that already come in at least
-    as many partitions are left alone, so large inputs are never reshuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse ``(line_id, file_name, line_no, line)`` rows into examples and quarantined lines.
 
@@ -49,7 +35,6 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     and values are then pulled out with ``regexp_extract_all``, so the work per
     line is a few regex passes inside generated code.
     """
-    lines = spread_small_input(lines)
     t = _trimmed(F.col("line"))
     staged = lines.select("line_id", "file_name", "line_no", "line", t.alias("_t")).where(
         (F.col("_t") != "") & ~F.col("_t").startswith("#")
@@ -79,8 +64,7 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.array_max("_idx").alias("_last"),
     )
     sizes = valid.groupBy("file_name").agg(F.coalesce(F.max("_last"), F.lit(0)).alias("size"))
-    with_size, _ = join_small_side(valid, sizes, ["file_name"])
-    examples = with_size.select(
+    examples = valid.join(sizes, "file_name").select(
         "line_id", "file_name", "label", F.col("size").cast("int").alias("size"), "indices", "values"
     )
     quarantine = marked.where(F.col("reason").isNotNull()).select(
@@ -89,39 +73,25 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return examples, quarantine
 
 
-def dense_features(num_features: int, indices: str = "indices", values: str = "values") -> Column:
-    """A dense vector of ``num_features`` slots from 0-based indices and values; missing slots are 0."""
-    slots = F.map_from_arrays(F.col(indices), F.col(values))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(num_features - 1)),
-        lambda i: F.coalesce(F.try_element_at(slots, i), F.lit(0.0)),
-    )
-    return array_to_vector(dense)
-
+def write_examples(examples: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write parsed examples below ``path``; return ``line_id, label, features`` and the width.
 
-@F.udf(returnType=VectorUDT())
-def _sparse_vector(size, indices, values):
-    """A sparse vector of ``size`` slots holding ``values`` at ``indices``."""
-    return SparseVector(size, indices, values)
-
-
-# Widest vector built densely inside the JVM; wider ones are built sparse.
-DENSE_MAX_FEATURES = 4096
-
-
-def feature_vectors(
-    num_features: int, indices: str = "indices", values: str = "values", dense_max: int = DENSE_MAX_FEATURES
-) -> Column:
-    """Feature vectors of ``num_features`` slots from 0-based indices and values.
-
-    Up to ``dense_max`` slots the vector is built densely with Spark's own
-    functions.  Wider vectors are built sparse, so a row costs its non-zeros
-    rather than the full width; Spark SQL has no sparse-vector constructor, so
-    that path uses a small per-row helper that only copies the non-zeros.
+    All vectors are sparse and as wide as the widest file needs.  Spark SQL has no
+    function that makes a sparse vector, but a vector column is stored as a struct,
+    so the struct is written and read back as a vector.
     """
-    if num_features <= dense_max:
-        return dense_features(num_features, indices, values)
-    return _sparse_vector(F.lit(num_features), F.col(indices), F.col(values))
+    spark = examples.sparkSession
+    examples.write.parquet(f"{path}/parsed")
+    parsed = spark.read.parquet(f"{path}/parsed")
+    width = parsed.agg(F.max("size")).first()[0] or 0
+    stored = F.struct(
+        F.lit(0).cast("tinyint").alias("type"), F.lit(width).alias("size"), F.col("indices"), F.col("values")
+    )
+    parsed.select("line_id", "label", stored.alias("features")).write.parquet(f"{path}/vectors")
+    schema = T.StructType([
+        T.StructField("line_id", T.LongType()), T.StructField("label", T.DoubleType()), T.StructField("features", VectorUDT()),
+    ])
+    return spark.read.schema(schema).parquet(f"{path}/vectors"), width
 
 
 def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:

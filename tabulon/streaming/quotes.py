@@ -1,4 +1,10 @@
-"""Streaming upsert of price rows: a target table of the latest valid version per ticker and day."""
+"""Streaming upsert of price rows: a target table of the latest valid version per ticker and day.
+
+Every batch adds the versions it brought as a folder of its own, and the target
+and the quarantine are read from all folders. Nothing is changed in place, so a
+stop at any point loses nothing, and a batch that is run again replaces only its
+own folder.
+"""
 
 from __future__ import annotations
 
@@ -9,81 +15,41 @@ from pyspark.sql import types as T
 from tabulon.operators.versions import latest_by
 from tabulon.plans.prices import invalid_reason
 from tabulon.sources.tables import QUOTES
-from tabulon.session import path_exists, shared_dir
+from tabulon.session import path_exists
 from tabulon.streaming.common import run_available
 
 _VERSION = T.StructType(QUOTES.fields + [T.StructField("reason", T.StringType(), True)])
 
 
-def quote_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(QUOTES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, target_dir: str, quarantine_dir: str) -> None:
-    """Merge one micro-batch into the target by (ticker, trade_date).
-
-    The target holds the newest version of every ticker and day together with
-    its validity (``reason`` is null for a valid row); :func:`read_target`
-    returns the valid ones.  The newest version wins whether it is valid or
-    not, so a newer invalid version hides the older valid row.  Because every
-    key always keeps a newest version, a ticker's partition never becomes
-    empty, and rewriting only the tickers present in the batch (dynamic
-    partition overwrite) is exact.  The merged rows are checkpointed first,
-    since the job overwrites partitions it reads.  Invalid versions are also
-    appended to the quarantine once each.  Merging is idempotent, so a batch
-    replayed after a failure changes nothing.
-    """
-    incoming = latest_by(batch, ["ticker", "trade_date"], "loaded_at").withColumn("reason", invalid_reason(batch))
-    incoming = incoming.persist()
-    try:
-        tickers = [r["ticker"] for r in incoming.select("ticker").distinct().collect()]
-        if not tickers:
-            return
-        candidates = incoming
-        if path_exists(spark, target_dir):
-            old = spark.read.schema(_VERSION).parquet(target_dir).where(F.col("ticker").isin(tickers))
-            candidates = candidates.unionByName(old.select(*_VERSION.fieldNames()))
-        merged = latest_by(candidates, ["ticker", "trade_date"], "loaded_at").checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ticker").parquet(target_dir)
-        )
-        fresh_invalid = incoming.where(F.col("reason").isNotNull())
-        if path_exists(spark, quarantine_dir):
-            known = spark.read.schema(_VERSION).parquet(quarantine_dir).where(F.col("ticker").isin(tickers))
-            fresh_invalid = fresh_invalid.join(known.select("ticker", "trade_date", "loaded_at"),
-                                               ["ticker", "trade_date", "loaded_at"], "left_anti")
-        fresh_invalid.select(*_VERSION.fieldNames()).write.mode("append").parquet(quarantine_dir)
-    finally:
-        incoming.unpersist()
+def write_batch(batch: DataFrame, batch_id: int, versions_dir: str) -> None:
+    """Write the distinct versions of one micro-batch, each with the reason why it is invalid, if it is."""
+    versions = batch.withColumn("reason", invalid_reason(batch)).distinct()
+    versions.write.mode("overwrite").parquet(f"{versions_dir}/batch={batch_id}")
 
 
-def upsert_quotes(
-    spark: SparkSession, landing_dir: str, target_dir: str, quarantine_dir: str, checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
-) -> None:
-    """Merge every landed price file into ``target_dir``; invalid versions also go to ``quarantine_dir``.
-
-    Merged rows are checkpointed below ``spark.checkpoint.dir`` (see
-    :func:`tabulon.session.shared_dir`) before their partitions are rewritten.
-    """
-    shared_dir(spark)
-    stream = quote_stream(spark, landing_dir, max_files_per_trigger)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
-        lambda batch, _batch_id: merge_batch(spark, batch, target_dir, quarantine_dir)
+def upsert_quotes(spark: SparkSession, landing_dir: str, versions_dir: str, checkpoint_dir: str) -> None:
+    """Add every price file that has landed since the last call to ``versions_dir``."""
+    writer = (
+        spark.readStream.schema(QUOTES).parquet(landing_dir)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, versions_dir))
     )
     run_available(writer)
 
 
-def read_target(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The latest valid version of every ticker and day."""
-    versions = spark.read.schema(_VERSION).parquet(target_dir)
-    return versions.where(F.col("reason").isNull()).select(*QUOTES.fieldNames())
+def read_versions(spark: SparkSession, versions_dir: str) -> DataFrame:
+    """All versions seen, valid or not; none before the first batch."""
+    if not path_exists(spark, versions_dir):
+        return spark.createDataFrame([], _VERSION)
+    return spark.read.schema(_VERSION).parquet(f"{versions_dir}/batch=*")
+
+
+def read_target(spark: SparkSession, versions_dir: str) -> DataFrame:
+    """The latest version of every ticker and day, if it is valid."""
+    latest = latest_by(read_versions(spark, versions_dir), ["ticker", "trade_date"], "loaded_at")
+    return latest.where(F.col("reason").isNull()).select(*QUOTES.fieldNames())
 
 
-def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    """Every invalid version seen, with the reason."""
-    return spark.read.schema(_VERSION).parquet(quarantine_dir)
+def read_quarantine(spark: SparkSession, versions_dir: str) -> DataFrame:
+    """Every invalid version seen, once, with the reason."""
+    return read_versions(spark, versions_dir).where(F.col("reason").isNotNull()).distinct()

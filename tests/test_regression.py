@@ -1,10 +1,12 @@
 import tempfile
 
 import numpy as np
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tabulon.plans import regression as R
-from tabulon.sources.libsvm import parse_lines, read_libsvm
+from tabulon.sources.libsvm import parse_lines, read_libsvm, write_examples
+from tabulon.sources.tables import LIBSVM_LINES
 from tests.helpers import assert_same_rows, data_dir
 
 
@@ -127,13 +129,10 @@ def test_tree_regression_beats_constant(spark):
     assert fit.test_rmse < labels.std()
 
 
-def test_wide_vectors_are_sparse_and_equal_to_dense(spark):
-    from tabulon.sources.libsvm import feature_vectors
-
-    df = spark.createDataFrame([(1, [0, 5, 9], [1.5, -2.0, 3.0]), (2, [], [])],
-                               "id long, indices array<int>, values array<double>")
-    dense = {r.id: r.v for r in df.select("id", feature_vectors(10, dense_max=100).alias("v")).collect()}
-    sparse = {r.id: r.v for r in df.select("id", feature_vectors(10, dense_max=4).alias("v")).collect()}
-    assert type(sparse[1]).__name__ == "SparseVector" and type(dense[1]).__name__ == "DenseVector"
-    for k in dense:
-        assert list(dense[k].toArray()) == list(sparse[k].toArray())
+def test_long_lines_become_sparse_vectors(spark):
+    long = "1 " + " ".join(f"{i}:{i}.5" for i in range(1, 50_001))
+    df = spark.createDataFrame([(1, "binary_a", 1, long), (2, "binary_a", 2, "0 3:2"), (3, "binary_b", 1, "1")], LIBSVM_LINES)
+    rows, width = write_examples(parse_lines(df)[0], tempfile.mkdtemp(prefix="examples-"))
+    got = {r.line_id: r.features for r in rows.collect()}
+    assert width == 50_000 and {type(v).__name__ for v in got.values()} == {"SparseVector"}
+    assert got[1].numNonzeros() == 50_000 and got[2] == Vectors.sparse(50_000, [2], [2.0]) and got[3].numNonzeros() == 0

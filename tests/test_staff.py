@@ -27,25 +27,25 @@ def test_matches_equivalent_sql(spark, job, sql, scale, request):
 
 
 def _staff(spark):
-    # Four invented staff rows with the missing-value pattern the cleaning jobs are meant for.
+    # Made-up staff: one complete row, and rows with one, two and five gaps.
     rows = [
-        ("emp1", "John", None, "Manager", None, 9000000001),
-        ("emp2", None, None, "Cashier", "Chair", None),
-        ("emp3", None, 345.0, None, "Desk", 9000000003),
-        ("emp4", "Cindy", 456.0, "Buyer", "Lamp", 9000000004),
+        ("emp71", "Oluwaseun", 120.0, "Fitter", "Drill", 5550171),
+        ("emp72", "Marit", 80.5, "Planner", "Ladder", None),
+        ("emp73", None, None, "Driver", "Van", 5550173),
+        ("emp74", None, None, None, None, None),
     ]
     return spark.createDataFrame(rows, S.SALES_REPS)
 
 
 def test_small_cases(spark):
     df = _staff(spark)
-    assert [r.rep_id for r in df.dropna(how="any").collect()] == ["emp4"]
-    assert sorted(r.rep_id for r in df.dropna(thresh=4).collect()) == ["emp1", "emp3", "emp4"]
+    assert [r.rep_id for r in df.dropna(how="any").collect()] == ["emp71"]
+    assert sorted(r.rep_id for r in df.dropna(thresh=4).collect()) == ["emp71", "emp72", "emp73"]
     filled = {r.rep_id: r for r in df.fillna(0).collect()}
-    assert filled["emp1"].sales == 0.0 and filled["emp2"].phone == 0 and filled["emp2"].name is None
+    assert filled["emp73"].sales == 0.0 and filled["emp72"].phone == 0 and filled["emp73"].name is None
     cleaned = S.clean_reps(spark, df)
-    assert cleaned.mean_sales == 400.5
-    assert {r.rep_id: r.sales for r in cleaned.table.collect()}["emp1"] == 400.5
+    assert cleaned.mean_sales == 100.25
+    assert {r.rep_id: r.sales for r in cleaned.table.collect()}["emp74"] == 100.25
 
 
 def test_map_upsert_replaces(spark):

@@ -2,7 +2,7 @@ import datetime as dt
 import tempfile
 
 from tabulon.sources.tables import QUOTES
-from tabulon.streaming.quotes import read_quarantine, read_target, upsert_quotes
+from tabulon.streaming.quotes import read_quarantine, read_target, upsert_quotes, write_batch
 
 
 def _rows(spark, rows):
@@ -16,24 +16,39 @@ def test_upsert_replaces_and_removes_across_restarts(spark):
     # Made-up price rows: a valid first version, then an invalid correction (high below low).
     _rows(spark, [("AAA", day, 10.0, 11.0, 9.0, 10.5, 100, t(1)),
                   ("BBB", day, 5.0, 6.0, 4.0, 5.5, 50, t(1))]).coalesce(1).write.parquet(f"{base}/landing/a")
-    args = (spark, f"{base}/landing/*", f"{base}/target", f"{base}/quarantine", f"{base}/ckpt")
+    args = (spark, f"{base}/landing/*", f"{base}/versions", f"{base}/ckpt")
     upsert_quotes(*args)
-    assert sorted(r.ticker for r in read_target(spark, f"{base}/target").collect()) == ["AAA", "BBB"]
+    assert sorted(r.ticker for r in read_target(spark, f"{base}/versions").collect()) == ["AAA", "BBB"]
 
     _rows(spark, [("AAA", day, 10.0, 8.0, 9.0, 10.5, 100, t(2)),
                   ("AAA", day, 10.0, 8.0, 9.0, 10.5, 100, t(2))]).coalesce(1).write.parquet(f"{base}/landing/b")
     upsert_quotes(*args)
-    target = read_target(spark, f"{base}/target").collect()
+    target = read_target(spark, f"{base}/versions").collect()
     assert [r.ticker for r in target] == ["BBB"]
-    bad = read_quarantine(spark, f"{base}/quarantine").collect()
+    bad = read_quarantine(spark, f"{base}/versions").collect()
     assert [(r.ticker, r.reason) for r in bad] == [("AAA", "high below low")]
 
     # An older version arriving late never replaces the newer one; rerunning changes nothing.
     _rows(spark, [("AAA", day, 10.0, 12.0, 9.0, 11.0, 100, t(0))]).coalesce(1).write.parquet(f"{base}/landing/c")
     upsert_quotes(*args)
     upsert_quotes(*args)
-    assert [r.ticker for r in read_target(spark, f"{base}/target").collect()] == ["BBB"]
-    assert len(read_quarantine(spark, f"{base}/quarantine").collect()) == 1
+    assert [r.ticker for r in read_target(spark, f"{base}/versions").collect()] == ["BBB"]
+    assert len(read_quarantine(spark, f"{base}/versions").collect()) == 1
+
+
+def test_batches_replay_and_split_alike(spark):
+    base = tempfile.mkdtemp(prefix="versions-")
+    day, t = dt.date(2021, 3, 1), lambda h: dt.datetime(2021, 3, 1, h)
+    # Made-up price rows: an invalid version and its correction, and one ticker that stays invalid.
+    rows = [("CCC", day, 7.0, 6.0, 6.5, 6.8, 10, t(1)), ("CCC", day, 7.0, 7.5, 6.5, 6.8, 10, t(2)), ("DDD", day, 3.0, 1.0, 2.0, 2.5, 10, t(1))]
+    write_batch(_rows(spark, rows), 0, f"{base}/one")
+    for i, row in enumerate(rows):
+        write_batch(_rows(spark, rows[:1]), i, f"{base}/many")  # what a stopped run left behind
+        write_batch(_rows(spark, [row]), i, f"{base}/many")
+    for read in (read_target, read_quarantine):
+        one, many = (sorted(map(tuple, read(spark, f"{base}/{name}").collect())) for name in ("one", "many"))
+        assert one == many
+    assert len(read_quarantine(spark, f"{base}/one").collect()) == 2
 
 
 def test_hourly_windows_are_wall_clock_hours_in_any_zone(spark):

@@ -33,9 +33,9 @@ def test_flowers_text_sets_aside_wrong_width(spark):
     folder = tempfile.mkdtemp(prefix="flowers-text-")
     # Made-up flower records: one good, one short, one too long, one with a missing measurement.
     with open(f"{folder}/part.csv", "w") as fh:
-        fh.write("5.1,3.5,1.4,0.2, Amberleaf\n4.9,3.0,1.4,setosa\n6.0,2.2,5.0,1.5,corvine,extra\n5.0,,1.4,0.2,corvine\n")
+        fh.write("8.8,1.1,9.3,4.4, Amberleaf\n8.1,1.7,duskwort\n9.9,1.3,8.2,4.6,corvine,extra\n8.5,,9.1,4.2,corvine\n")
     clean, aside = FL.split_flowers(FL.read_flowers_text(spark, folder))
-    assert [tuple(r) for r in clean.collect()] == [(5.1, 3.5, 1.4, 0.2, "amberleaf")]
+    assert [tuple(r) for r in clean.collect()] == [(8.8, 1.1, 9.3, 4.4, "amberleaf")]
     assert sorted(r.reason for r in aside.collect()) == ["missing measurement", "not five fields", "not five fields"]
 
 

@@ -84,3 +84,8 @@ def test_click_model_matches_exact_fit(spark, sf001):
     exact_acc = (exact(test[V.CLICK_FEATURES].to_numpy(float)) == test.label.to_numpy()).mean()
     assert len(test) == acc["n"]
     assert abs(acc["accuracy"] - exact_acc) < 0.005
+
+
+def test_schema_report_shows_what_is_stored(spark, tmp_path):
+    spark.range(1).selectExpr("id AS age", "'x' AS added").write.parquet(f"{tmp_path}/site_visits.parquet")
+    assert [(r.column_name, r.data_type) for r in V.schema_report(spark, str(tmp_path)).collect()] == [("age", "bigint"), ("added", "string")]
