@@ -71,7 +71,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count, digest of the ids and digest of the decoded text of every document."""
-    coded = table(spark, folder, "documents").select("doc_id", encode_and_decode(sentencepiece_model())("text").alias("coded"))
+    coded = encode_and_decode(table(spark, folder, "documents"), "text", sentencepiece_model(), ["doc_id"])
     return coded.select(
         "doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"),

@@ -14,18 +14,19 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SPACE = "▁"
 #: Words remembered per Python worker, and the longest one that is merged beside others and remembered.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 SHORT_WORD = 48
 TEXTS_AT_ONCE = 256
 
@@ -184,25 +185,26 @@ def encoder_for(model: bytes, begin: bool, end: bool) -> MergeEncoder:
     return MergeEncoder(model, begin, end)
 
 
-def encode_and_decode(model: bytes, begin: bool = True, end: bool = True) -> Callable[[Column], Column]:
-    """A column function from texts to `struct<ids: binary, decoded: string>`.
+def encode_and_decode(rows: DataFrame, text: str, model: bytes, keep: list[str], begin: bool = True, end: bool = True) -> DataFrame:
+    """The columns `keep` and a last column `coded`, a struct of a text's `ids` and the `decoded` text.
 
     `ids` holds little-endian unsigned 32-bit integers, ready to be appended to
-    a token file; `decoded` is the text that the ids stand for. Null and empty
-    texts have only the begin and end ids and decode to an empty text. Equal
-    texts have equal ids, whatever batch they are in.
+    a token file; `decoded` is what the ids stand for. Null and empty texts have
+    only the begin and end ids and decode to an empty text. Equal texts have equal
+    ids, whatever batch they are in. Results leave the worker some texts at a time.
     """
-    kind = pa.struct([("ids", pa.binary()), ("decoded", pa.string())])
+    coded = T.StructType([T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
+    schema = T.StructType([*rows.select(*keep).schema.fields, T.StructField("coded", coded)])
 
-    @F.arrow_udf("struct<ids: binary, decoded: string>")
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(model, begin, end)
-        for texts in batches:
-            ids, decoded = [], []
-            for first in range(0, len(texts), TEXTS_AT_ONCE):
-                some = encoder.encode_batch(texts.slice(first, TEXTS_AT_ONCE).to_pylist())
-                ids += some
-                decoded += map(encoder.decode, some)
-            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], fields=list(kind))
-
-    return run
+        for batch in batches:
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(first, TEXTS_AT_ONCE)
+                ids = encoder.encode_batch(part.column(0).to_pylist())
+                both = [pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.string())]
+                columns = [*part.columns[1:], pa.StructArray.from_arrays(both, names=["ids", "decoded"])]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+            pa.default_memory_pool().release_unused()
+
+    return rows.select(F.col(text).alias("_"), *keep).mapInArrow(run, schema)
