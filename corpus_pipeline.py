@@ -48,10 +48,10 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def add_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids, their number, and whether they decode to the very text."""
-    coded = docs.select(F.struct(*docs.columns).alias("doc"), encode_and_decode(sentencepiece_model())("text").alias("coded"))
+    coded = encode_and_decode(docs, "text", sentencepiece_model(), docs.columns)
     return coded.select(
-        "doc.*", F.col("coded.ids").alias("token_ids"), (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
-        (F.col("coded.decoded") == F.coalesce("doc.text", F.lit(""))).alias("round_trips"),
+        *docs.columns, F.col("coded.ids").alias("token_ids"), (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        (F.col("coded.decoded") == F.coalesce("text", F.lit(""))).alias("round_trips"),
     )
 
 
