@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tabulon.llm.words import chunks, utf8_parts
 
 BUCKETS = 4096
+CHUNK_BYTES = 1 << 18  # each byte takes some 80 bytes while its n-grams are hashed
 UNKNOWN = "und"
 #: Up to so many languages have every possible split as a bit; more have this many random bits.
 EXHAUSTIVE_LANGUAGES = 6
@@ -42,7 +43,7 @@ def ngram_features(texts: pa.Array) -> np.ndarray:
     """Per text, the square roots of the shares of its hashed 1- to 3-byte sequences."""
     data, bounds = utf8_parts(pc.utf8_lower(texts))
     out = np.zeros((len(texts), BUCKETS), np.float32)
-    for first, last in chunks(bounds):
+    for first, last in chunks(bounds, CHUNK_BYTES):
         codes = _LETTERS[data[bounds[first] : bounds[last]]]
         codes = np.concatenate([codes, [32, 32]])
         grams = [codes[:-2], codes[:-2] << 8 | codes[1:-1], codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]]
@@ -131,6 +132,7 @@ def identify(model: LanguageModel, least_lead: float = 0.1) -> Callable[[Column]
     @F.arrow_udf("struct<lang: string, score: double, ambiguous: boolean>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
+            pa.default_memory_pool().release_unused()
             langs, scores, close = [], [], []
             for first in range(0, len(texts), 512):
                 some = texts.slice(first, 512)

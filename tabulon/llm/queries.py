@@ -7,7 +7,6 @@ Each function takes a session and the folder that holds the tables as
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +42,8 @@ def sentencepiece_model() -> bytes:
         return file.read()
 
 
-def secret_scanner() -> Callable[[Column], Column]:
-    return find_secrets(read_vocabulary(tokenizer_file("byte_bpe_50k.tiktoken")))
+def byte_pair_ranks() -> dict[bytes, int]:
+    return read_vocabulary(tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 def is_held_out(folds: int) -> Column:
@@ -91,7 +90,7 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts of known forms, their digest, and all spans."""
-    found = table(spark, folder, "documents").select("doc_id", secret_scanner()("text").alias("spans"))
+    found = table(spark, folder, "documents").select("doc_id", find_secrets(byte_pair_ranks())("text").alias("spans"))
     known = F.filter("spans", lambda s: s["kind"] != "random")
     return found.select(
         "doc_id", *[count_kind(F.col("spans"), k).alias(f"n_{k}") for k in SECRET_KINDS[:3]],

@@ -69,6 +69,16 @@ def read_vocabulary(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines) if token}
 
 
+def encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("scan", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
+def secrets_in(text: str, vocabulary: tiktoken.Encoding, most: float) -> list[Span]:
+    """All secrets of a text, by start, then by kind."""
+    known = known_forms(text)
+    return sorted(known + random_strings(text, vocabulary, most, known), key=lambda s: (s.start, KINDS.index(s.kind)))
+
+
 def find_secrets(ranks: dict[bytes, int], most_chars_per_token: float = 2.0) -> Callable[[Column], Column]:
     """A column function from texts to their secrets, `array<struct<kind, start, end>>`.
 
@@ -80,36 +90,32 @@ def find_secrets(ranks: dict[bytes, int], most_chars_per_token: float = 2.0) ->
 
     @F.arrow_udf(SPAN_TYPE)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = tiktoken.Encoding("scan", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        vocabulary = encoding(ranks)
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         for texts in batches:
-            out = []
-            for text in texts:
-                value = text.as_py() or ""
-                known = known_forms(value)
-                spans = known + random_strings(value, vocabulary, most_chars_per_token, known)
-                out.append([s._asdict() for s in sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))])
-            yield pa.array(out, kind)
+            yield pa.array([[s._asdict() for s in secrets_in(t.as_py() or "", vocabulary, most_chars_per_token)] for t in texts], kind)
 
     return run
 
 
-def redact(text: str, spans: list[dict], mark: str) -> str:
+def redact(text: str, spans: list[Span], mark: str) -> str:
     """The text with each stretch of secrets, overlapping ones together, replaced by `mark`."""
     parts, done = [], 0
     for s in spans:  # by start
-        if s["start"] >= done:
-            parts += [text[done : s["start"]], mark]
-        done = max(done, s["end"])
+        if s.start >= done:
+            parts += [text[done : s.start], mark]
+        done = max(done, s.end)
     return "".join([*parts, text[done:]])
 
 
-def redact_secrets(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The texts with the secrets that find_secrets gave replaced by a mark; null texts stay null."""
+def redact_secrets(ranks: dict[bytes, int], mark: str = "[secret]", most_chars_per_token: float = 2.0) -> Callable[[Column], Column]:
+    """A column function from texts to the same with a mark in place of each secret; null texts stay null."""
 
     @F.arrow_udf("string")
-    def run(texts: pa.Array, found: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), found.to_pylist(), strict=True)
-        return pa.array([t if t is None or not f else redact(t, f, mark) for t, f in pairs], pa.string())
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = encoding(ranks)
+        for texts in batches:
+            values = (t.as_py() for t in texts)
+            yield pa.array([v and redact(v, secrets_in(v, vocabulary, most_chars_per_token), mark) for v in values], pa.string())
 
-    return run(text, spans)
+    return run
