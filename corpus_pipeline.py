@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabulon.llm.decontamination import find_contaminated
 from tabulon.llm.language_id import UNKNOWN, identify, train
 from tabulon.llm.ngram_join import similar_documents
-from tabulon.llm.queries import is_held_out, secret_scanner, sentencepiece_model, table
+from tabulon.llm.queries import byte_pair_ranks, is_held_out, sentencepiece_model, table
 from tabulon.llm.secret_scan import redact_secrets
 from tabulon.llm.sentencepiece_codec import encode_and_decode
 from tabulon.session import run_path
@@ -42,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a mark; all documents stay, and n_chars follows the text."""
-    text = redact_secrets(F.col("text"), secret_scanner()("text"))
+    text = redact_secrets(byte_pair_ranks())("text")
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
