@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -255,6 +255,46 @@ def visits_late(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+SESSION_GAP_SECONDS = 30 * 60
+
+
+def sessions(visits: DataFrame) -> DataFrame:
+    """Each visitor's distinct visits, cut where more than half an hour passes between two of them.
+
+    Visits in the same half hour of the clock always share a session, so they are
+    combined first, in every task; what is put in order per visitor afterwards is
+    48 rows a day at most, however often the visitor comes. Visits without a time
+    make one session without times per visitor.
+    """
+    gap = F.lit(SESSION_GAP_SECONDS * 1_000_000)
+    half_hours = visits.groupBy("visitor_id", F.floor(wall_micros("ts") / gap).alias("half_hour")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"),
+        F.count(F.lit(1)).alias("visits"), F.count_if(F.col("clicked_on_ad") == 1).alias("clicks"),
+    )
+    by_time = Window.partitionBy("visitor_id").orderBy("half_hour")
+    pause = wall_micros("first") - F.lag(wall_micros("last")).over(by_time)
+    begins = F.coalesce(pause > gap, F.lit(True))
+    numbered = half_hours.withColumn("begins", begins).withColumn("session", F.count_if("begins").over(by_time))
+    return (
+        numbered.groupBy("visitor_id", "session")
+        .agg(
+            F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+            F.sum("visits").alias("visits"), F.sum("clicks").alias("clicks"),
+        )
+        .select(
+            "visitor_id", "session_start", "session_end",
+            ((wall_micros("session_end") - wall_micros("session_start")) / F.lit(1_000_000.0)).alias("duration_seconds"),
+            "visits", "clicks",
+        )
+    )
+
+
+def visits_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of each visitor with their duration, visits and clicks."""
+    visits = earliest_by(raw_visits(spark, data_dir), "visit_id", "logged_at", ["ts", "visitor_id", "clicked_on_ad"])
+    return sessions(visits)
+
+
 # Equivalent SQL (DuckDB) for the exact reports above.
 DISTINCT_VISITS_SQL = """
     SELECT * FROM site_visits
@@ -347,3 +387,17 @@ WITH v AS ({DISTINCT_VISITS_SQL})
 SELECT visit_id, visitor_id, ts, logged_at, (epoch_us(logged_at) - epoch_us(ts)) / 1000000.0 AS delay_seconds
 FROM v WHERE epoch_us(logged_at) - epoch_us(ts) > 21600000000
 """
+
+VISITS_SESSIONS_SQL = """
+WITH v AS (
+  SELECT * FROM site_visits
+  QUALIFY row_number() OVER (PARTITION BY visit_id ORDER BY logged_at,
+      ts NULLS FIRST, visitor_id NULLS FIRST, clicked_on_ad NULLS FIRST) = 1),
+b AS (SELECT *, coalesce(ts - lag(ts) OVER w > INTERVAL 30 MINUTE, true) AS begins FROM v
+      WINDOW w AS (PARTITION BY visitor_id ORDER BY ts)),
+s AS (SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY visitor_id ORDER BY ts) AS session FROM b)
+SELECT visitor_id, min(ts) AS session_start, max(ts) AS session_end,
+       (epoch_us(max(ts)) - epoch_us(min(ts))) / 1000000.0 AS duration_seconds,
+       count(*) AS visits, count(*) FILTER (WHERE clicked_on_ad = 1) AS clicks
+FROM s GROUP BY visitor_id, session
+"""

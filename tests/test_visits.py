@@ -1,3 +1,6 @@
+import datetime as dt
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ CASES = [
     (V.click_rule_accuracy, V.CLICK_RULE_ACCURACY_SQL),
     (V.top_visitors, V.TOP_VISITORS_SQL),
     (V.visitor_countries, V.VISITOR_COUNTRIES_SQL),
+    (V.visits_sessions, V.VISITS_SESSIONS_SQL),
 ]
 
 
@@ -89,3 +93,20 @@ def test_click_model_matches_exact_fit(spark, sf001):
 def test_schema_report_shows_what_is_stored(spark, tmp_path):
     spark.range(1).selectExpr("id AS age", "'x' AS added").write.parquet(f"{tmp_path}/site_visits.parquet")
     assert [(r.column_name, r.data_type) for r in V.schema_report(spark, str(tmp_path)).collect()] == [("age", "bigint"), ("added", "string")]
+
+
+def test_sessions_match_a_plain_loop(spark):
+    start = dt.datetime(2025, 3, 1, 23, 0)
+    rng = random.Random(5)
+    rows = [(v, start + dt.timedelta(minutes=m), rng.randint(0, 1)) for v in (1, 2, 3) for m in rng.choices(range(0, 900, 15), k=25)]
+    rows += [(4, start, 0), (4, start + dt.timedelta(minutes=30), 1), (4, start + dt.timedelta(minutes=60, microseconds=1), 1)]
+    want = []
+    for visitor, ts, click in sorted(rows):
+        if not want or want[-1][0] != visitor or ts - want[-1][2] > dt.timedelta(minutes=30):
+            want.append([visitor, ts, ts, 0, 0])
+        want[-1][2:] = [ts, want[-1][3] + 1, want[-1][4] + click]
+    table = spark.createDataFrame(rows, "visitor_id long, ts timestamp_ntz, clicked_on_ad int")
+    got = V.sessions(table).collect()
+    assert sorted([r.visitor_id, r.session_start, r.session_end, r.visits, r.clicks] for r in got) == want
+    assert all(r.duration_seconds == (r.session_end - r.session_start).total_seconds() for r in got)
+    assert V.sessions(table.limit(0)).count() == 0
