@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.llm.words import chunks, utf8_parts
@@ -85,25 +85,24 @@ def fit(languages: list[str], features: np.ndarray, steps: int = 300, penalty: f
 
 
 def train(labelled: DataFrame, text: str, lang: str, key: str, per_language: int = 400) -> LanguageModel:
-    """Learn from a bounded sample: the whole texts of `per_language` rows of each language.
+    """Learn from a bounded sample: the whole texts of about `per_language` rows of each language.
 
-    Rows are chosen by a hash of `key`; those without text or language are left
-    out. Raises ValueError if nothing is left.
+    Rows are chosen by a hash of `key`, or all if a language has no more; those
+    without text or language are left out. Raises ValueError if nothing is left.
     """
-    keys = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.xxhash64(key).alias("order"))
-    ranked = keys.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order")))
-    limits = {r["lang"]: r["last"] for r in ranked.where(F.col("rank") <= per_language).groupBy("lang").agg(F.max("order").alias("last")).collect()}
-    if not limits:
-        raise ValueError("no labelled text to learn languages from")
+    known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     chosen = F.lit(False)
-    for name, last in limits.items():
+    for name, n in known.groupBy(lang).count().collect():
+        last = min((1 << 63) - 1, (per_language << 64) // n - (1 << 63))  # hashes are spread over 64 signed bits
         chosen |= (F.col(lang) == name) & (F.xxhash64(key) <= last)
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
         return pa.array([f.tobytes() for f in ngram_features(texts).astype(np.float16)], pa.binary())
 
-    rows = labelled.where(F.col(text).isNotNull() & chosen).select(F.col(lang).alias("lang"), packed(F.col(text)).alias("features")).collect()
+    rows = known.where(chosen).select(F.col(lang).alias("lang"), packed(F.col(text)).alias("features")).collect()
+    if not rows:
+        raise ValueError("no labelled text to learn languages from")
     return fit([r["lang"] for r in rows], np.stack([np.frombuffer(r["features"], np.float16) for r in rows]).astype(np.float32))
 
 
