@@ -1,6 +1,7 @@
 import math
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,10 +36,12 @@ def test_load_reads_semicolon_text(spark, odd):
     assert_same_rows(out, C.CONTACTS_LOAD_SQL, odd)
 
 
-def test_lucky_sum_small_case(spark):
-    df = spark.createDataFrame([(1, 1, 1), (2, 1, 7), (3, 1, 7)], "contact_id long, client_id long, campaign int")
-    weighted = F.when(F.col("campaign") == 7, 14).otherwise(F.col("campaign"))
-    assert df.groupBy("client_id").agg(F.sum(weighted)).first()[1] == 29
+def test_lucky_sum_small_case(spark, tmp_path):
+    rows = [(1, 1, 1), (2, 1, 7), (3, 1, 7), (3, 1, 7), (4, 2, None), (5, 3, 8)]
+    contacts = spark.createDataFrame(rows, "contact_id long, client_id long, campaign int")
+    contacts.write.parquet(f"{tmp_path}/bank_contacts.parquet")
+    got = {r.client_id: (r.contacts, r.weighted_sum) for r in C.lucky_campaign_sum(spark, str(tmp_path)).collect()}
+    assert got == {1: (3, 29), 2: (1, None), 3: (1, 8)}
 
 
 def test_duration_quantiles_rank_error(spark, sf001):
@@ -88,9 +91,22 @@ def test_linear_svc_quality(spark, sf001):
     assert acc >= majority - 0.01
 
 
-def test_svm_sgd_reports_coefficients(spark, sf001):
+def test_svm_sgd_is_at_least_as_good_as_plain_descent(spark, sf001):
     rows = C.contacts_svm_sgd(spark, sf001).collect()
     assert [r.term for r in rows] == C.STUDY_FEATURES
+    data = C.valid_contacts(spark, sf001).select(*C.STUDY_FEATURES, "label").toPandas().to_numpy(float)
+    x, y = data[:, :-1], 2 * data[:, -1] - 1
+
+    def objective(w):
+        return np.maximum(0, 1 - y * (x @ w)).mean() + 0.005 * w @ w
+
+    w = np.zeros(x.shape[1])
+    tried = [objective(w)]
+    for step in range(1, 101):
+        wrong = y * (x @ w) < 1
+        w = w - (0.01 * w - (y * wrong) @ x / len(y)) / np.sqrt(step)
+        tried.append(objective(w))
+    assert objective(np.array([r.estimate for r in rows])) <= min(tried)
 
 
 def test_logistic_confusion(spark, sf001):

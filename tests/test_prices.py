@@ -28,3 +28,14 @@ CASES = [
 def test_matches_equivalent_sql(spark, job, sql, scale, request):
     folder = request.getfixturevalue("sf001" if scale == "sf0.01" else "odd")
     assert_same_rows(job(spark, folder), sql, folder)
+
+
+def test_quartiles_are_within_their_rank_error(spark, sf001):
+    closes = P.current_quotes(spark, sf001).select("ticker", "close").dropna().toPandas().groupby("ticker")["close"]
+    got = {r.ticker: r for r in P.price_quantiles(spark, sf001).collect()}
+    assert set(got) == set(closes.groups)
+    for ticker, values in closes:
+        for share, value in ((0.25, got[ticker].q25), (0.5, got[ticker].q50), (0.75, got[ticker].q75)):
+            assert (values == value).any()
+            below, upto = (values < value).sum(), (values <= value).sum()
+            assert below - 1 <= share * len(values) + 1e-4 * len(values) and upto + 1 >= share * len(values) - 1e-4 * len(values)

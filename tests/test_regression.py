@@ -116,8 +116,14 @@ def test_glm_matches_closed_form(spark, sf001):
     assert abs(st.dispersion - dev / (n - p)) <= 1e-6 * st.dispersion
     assert abs(st.aic - (n * (np.log(2 * np.pi * dev / n) + 1) + 2 + 2 * p)) < 1e-4
     inf = R.glm_inference(spark, sf001).collect()
-    assert [r.term for r in inf][-1] == "intercept" and len(inf) == p
-    assert len(R.glm_residuals(spark, sf001).collect()) == n
+    assert [r.term for r in inf] == [*ex.names(), "intercept"]
+    inverse = np.linalg.inv(cov + (R.REG_PARAM / y.std()) * np.diag(np.diag(cov)))
+    variances = np.append(np.diag(inverse), 1 + x.mean(0) @ inverse @ x.mean(0)) * dev / (n - p) / n
+    assert np.allclose([r.std_error for r in inf], np.sqrt(variances), rtol=1e-4)
+    assert np.allclose([r.t_value * r.std_error for r in inf], [*beta, b0], atol=1e-4)
+    assert all(0 <= r.p_value <= 1 for r in inf)
+    residuals = [r.residual for r in R.glm_residuals(spark, sf001).collect()]
+    assert np.allclose(np.sort(residuals), np.sort(y - x @ beta - b0), atol=1e-3)
 
 
 def test_tree_regression_beats_constant(spark):
@@ -129,6 +135,15 @@ def test_tree_regression_beats_constant(spark):
     assert fit.test_rmse < labels.std()
 
 
+def test_tree_rmse_report_follows_from_the_predictions(spark, sf001):
+    rows = R.tree_regression(spark, sf001).collect()
+    labels, predicted = np.array([r.label for r in rows]), np.array([r.prediction for r in rows])
+    report = R.tree_regression_rmse(spark, sf001).first()
+    assert report.test_rows == len(rows) > 0
+    assert abs(report.rmse - np.sqrt(np.mean((labels - predicted) ** 2))) < 1e-9
+    assert abs(report.label_stddev - labels.std()) < 1e-9
+
+
 def test_long_lines_become_sparse_vectors(spark):
     long = "1 " + " ".join(f"{i}:{i}.5" for i in range(1, 50_001))
     df = spark.createDataFrame([(1, "binary_a", 1, long), (2, "binary_a", 2, "0 3:2"), (3, "binary_b", 1, "1")], LIBSVM_LINES)
