@@ -29,25 +29,24 @@ def describe_by_group(
 ) -> DataFrame:
     """Count, mean, sample deviation, min and max of each value column, per group.
 
-    The columns are stacked into ``(column_name, value)`` pairs first, so the whole
-    summary is one aggregation with a map-side partial step, and the output is
+    All columns are summed up in one aggregation with a map-side partial step;
+    only its one row per group is turned into a row per column.  The output is
     typed (doubles) rather than the strings of ``DataFrame.describe``.
     A column with no values gives ``n = 0`` and nulls.
     """
-    stacked = df.select(
-        *group_cols,
-        F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
-            for c in value_cols
-        ])),
-    )
-    return stacked.groupBy(*group_cols, "column_name").agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
+    def summary(name: str) -> F.Column:
+        value = F.col(name).cast("double")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(value).alias("n"),
+            F.avg(value).alias("mean"),
+            F.stddev_samp(value).alias("stddev"),
+            F.min(value).alias("min"),
+            F.max(value).alias("max"),
+        )
+
+    summed = df.groupBy(*group_cols).agg(F.array(*map(summary, value_cols)).alias("_summaries"))
+    return summed.select(*group_cols, F.inline("_summaries"))
 
 
 def value_text(field: T.StructField) -> F.Column:
