@@ -84,15 +84,15 @@ def invalid_reason() -> F.Column:
     )
 
 
-def clean_contacts(contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_valid(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct contacts split into (valid rows with ``label``, invalid rows with ``reason``)."""
-    marked = one_per_key(contacts, "contact_id").withColumn("reason", invalid_reason())
+    marked = distinct.withColumn("reason", invalid_reason())
     clean = marked.where(F.col("reason").isNull()).drop("reason").withColumn("label", outcome_label())
     return clean, marked.where(F.col("reason").isNotNull())
 
 
 def valid_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_contacts(raw_contacts(spark, data_dir))[0]
+    return split_valid(distinct_contacts(spark, data_dir))[0]
 
 
 def load_contacts(spark: SparkSession, contacts: DataFrame, out_dir: str) -> DataFrame:
@@ -101,9 +101,13 @@ def load_contacts(spark: SparkSession, contacts: DataFrame, out_dir: str) -> Dat
     ``contacts`` may come from Parquet or from :func:`tabulon.sources.text.read_delimited`
     with any separator.  Output replaces an earlier run.
     """
-    clean, quarantine = clean_contacts(contacts)
-    write_table(clean, f"{out_dir}/clean")
-    write_table(quarantine, f"{out_dir}/quarantine")
+    distinct = one_per_key(contacts, "contact_id").persist()  # both tables come from one deduplication
+    try:
+        clean, quarantine = split_valid(distinct)
+        write_table(clean, f"{out_dir}/clean")
+        write_table(quarantine, f"{out_dir}/quarantine")
+    finally:
+        distinct.unpersist()
     return read_written(spark, f"{out_dir}/clean", CLEAN_CONTACTS)
 
 
@@ -113,7 +117,7 @@ def contacts_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contacts_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct contacts that fail validation, with the reason."""
-    return clean_contacts(raw_contacts(spark, data_dir))[1]
+    return split_valid(distinct_contacts(spark, data_dir))[1]
 
 
 # --- profiles -------------------------------------------------------------------------------

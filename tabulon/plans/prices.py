@@ -79,9 +79,13 @@ def load_quotes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     even when the newer one is invalid.
     """
     out_dir = out_dir or run_path(spark, "quotes_load")
-    clean, quarantine = split_valid(current_quotes(spark, data_dir))
-    write_table(clean, f"{out_dir}/clean", ["ticker"])
-    write_table(quarantine, f"{out_dir}/quarantine")
+    current = current_quotes(spark, data_dir).persist()  # both tables come from one pass over the versions
+    try:
+        clean, quarantine = split_valid(current)
+        write_table(clean, f"{out_dir}/clean", ["ticker"])
+        write_table(quarantine, f"{out_dir}/quarantine")
+    finally:
+        current.unpersist()
     return read_written(spark, f"{out_dir}/clean", QUOTES)
 
 
