@@ -6,7 +6,7 @@ random field labels them: each mention has a potential by its shape,
 neighbouring mentions share one, and so do mentions of the same value anywhere
 in the document, so that a number written out fully once is recognised where it
 is written carelessly. Loopy message passing settles the labels; strict forms
-keep theirs, and so do numbers that fail a check. All potentials are learned by
+keep theirs, and numbers that fail every check are none. All potentials are learned by
 counting decided mentions over the corpus.
 """
 
@@ -34,6 +34,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+")
+_GROUP = re.compile("[0-9]+")
 _ADDRESS = re.compile(r"(?<![^\s@<>\"'(),;])[^\s@<>\"'(),;]+@[^\s@<>\"'(),;]+")
 
 
@@ -57,6 +58,10 @@ def passes_luhn(digits: str) -> bool:
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def is_card(digits: str) -> bool:
+    return 16 <= len(digits) <= 19 and passes_luhn(digits)
+
+
 def digits_of(text: str) -> str:
     return "".join(_DIGIT.findall(text))
 
@@ -70,7 +75,7 @@ def strict_forms(text: str) -> list[Span]:
         if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m[0].split(".")):
             found.append(Span("ip", *m.span()))
     for m in _CARD.finditer(text):
-        if m.end() - m.start() >= 16 and 16 <= len(digits := digits_of(m[0])) <= 19 and passes_luhn(digits):
+        if m.end() - m.start() >= 16 and is_card(digits_of(m[0])):
             found.append(Span("card", *m.span()))
     if "+" in text:
         found += [Span("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= len(digits_of(m[0])) <= 15]
@@ -83,13 +88,15 @@ class Mention(NamedTuple):
     label: int | None  # an index of LABELS, or None if undecided
     shape: str
     value: str
+    barred: tuple[int, ...] = ()  # labels that an undecided mention can't have
 
 
-def mention(text: str, start: int, end: int, label: int | None = None) -> Mention:
+def mention(text: str, start: int, end: int, label: int | None = None, shape: str | None = None) -> Mention:
     """Shape and value of a mention. The shape leaves out the plus sign, which phone numbers often lack.
 
-    A card number with a wrong check digit and an IP address with a part over 255
-    are decided: they are none.
+    A number too long for a phone is none if it is no card either, by length or
+    check digit. Four dotted parts that are no IP address are none unless they have
+    as many digits as a phone number. What else these checks rule out is barred.
     """
     own = text[start:end]
     if "@" in own:
@@ -97,9 +104,59 @@ def mention(text: str, start: int, end: int, label: int | None = None) -> Mentio
         return Mention(start, end, label, "address." if "." in domain.strip(".") else "address", local.lower())
     digits = digits_of(own)
     marks = "".join(c for c in "(.- " if c in own)
-    if label is None and (len(digits) >= 16 or _IP.search(own)):
-        label = len(KINDS)
-    return Mention(start, end, label, f"{min(len(digits), 20)}{marks}", digits[-7:])
+    card, dotted, barred = is_card(digits), _IP.search(own), ()
+    if shape is None:
+        shape = f"{min(len(digits), 20)}{marks}"
+        if card:
+            shape = "card" if _CARD.fullmatch(own) else f"card{marks}"
+        elif dotted:
+            shape = ".".join(str(len(g)) for g in _GROUP.findall(own))
+    if label is None:
+        if card:
+            barred = tuple(i for i, kind in enumerate(KINDS) if kind != "card")
+        elif len(digits) >= 16 or dotted and len(digits) < 8:
+            label = len(KINDS)
+        elif dotted:
+            barred = tuple(i for i, kind in enumerate(KINDS) if kind != "phone")
+    return Mention(start, end, label, shape, digits[-7:], barred)
+
+
+def card_from(text: str, groups: list[tuple[int, int]], first: int) -> int | None:
+    """Index of the digit group that ends the shortest card beginning with group `first`."""
+    for last in range(first, len(groups)):
+        digits = digits_of(text[groups[first][0] : groups[last][1]])
+        if is_card(digits):
+            return last
+        if len(digits) >= 19:
+            break
+    return None
+
+
+def number_parts(text: str, start: int, end: int) -> Iterator[tuple[int, int, str | None]]:
+    """A number cut into the cards in it and what is left around them: start, end and shape, if it is a special one.
+
+    Dates, codes and other numbers often follow a card. A card consists of whole
+    groups of digits. In a row of groups of one length its bounds are a guess, so
+    that it has a shape of its own.
+    """
+    groups = [m.span() for m in _GROUP.finditer(text, start, end)]
+    sizes = [b - a for a, b in groups]
+    if sum(sizes) <= 16:
+        yield start, end, None
+        return
+    i = rest = 0
+    while i < len(groups):
+        last = card_from(text, groups, i)
+        if last is None:
+            i += 1
+            continue
+        if sum(sizes[rest:i]) >= 7:
+            yield groups[rest][0] if rest else start, groups[i - 1][1], None
+        in_row = last > i and (i > rest and sizes[i - 1] == sizes[i] or sizes[last + 1 : last + 2] == [sizes[last]])
+        yield groups[i][0], groups[last][1], "row" if in_row else None
+        i = rest = last + 1
+    if sum(sizes[rest:]) >= 7:
+        yield groups[rest][0] if rest else start, end, None
 
 
 def mentions(text: str, strict: list[Span]) -> list[Mention]:
@@ -107,15 +164,15 @@ def mentions(text: str, strict: list[Span]) -> list[Mention]:
     found = [mention(text, s.start, s.end, LABELS.index(s.kind)) for s in strict]
     undecided = []
     if _DIGIT.search(text):
-        undecided += [m.span() for m in _NUMBER.finditer(text)]
+        undecided += [part for m in _NUMBER.finditer(text) for part in number_parts(text, *m.span())]
     if "@" in text:
-        undecided += [m.span() for m in _ADDRESS.finditer(text)]
+        undecided += [(*m.span(), None) for m in _ADDRESS.finditer(text)]
     taken, i = sorted(strict, key=lambda s: s.start), 0
-    for start, end in sorted(undecided):
+    for start, end, shape in sorted(undecided, key=lambda u: u[:2]):
         while i < len(taken) and taken[i].end <= start:
             i += 1
         if free_of(taken[max(0, i - 1) : i + 4], start, end):
-            found.append(mention(text, start, end))
+            found.append(mention(text, start, end, shape=shape))
     return sorted(found, key=lambda m: m[:2])
 
 
@@ -186,6 +243,7 @@ def label_probabilities(found: list[Mention], potentials: Potentials, rounds: in
     for i, m in enumerate(found):
         if m.label is not None:
             own[i] = np.where(np.arange(k) == m.label, 0.0, -50.0)
+        own[i, list(m.barred)] = -50.0
     near, same = links(found)
     edges = np.array(near + same, int).reshape(-1, 2)
     pair = np.array([potentials.near] * len(near) + [potentials.same] * len(same)).reshape(-1, k, k)
