@@ -31,6 +31,11 @@ DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
 DIGEST = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 IDENTIFIER = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9-]+")
 
+#: What separators leave of a candidate; identifiers with hyphens stay whole.
+PART = re.compile(r"(?<![A-Za-z0-9])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9])|[A-Za-z0-9]+")
+#: Shorter parts are too short to tell words from random characters.
+LEAST_PART = 4
+
 #: Word pieces as byte-level vocabularies are trained on.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -48,18 +53,42 @@ def known_forms(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
+def is_harmless(value: str) -> bool:
+    return bool(IDENTIFIER.fullmatch(value) or len(value) in DIGEST_LENGTHS and DIGEST.fullmatch(value))
+
+
+def is_mixed(value: str) -> bool:
+    """Whether a string has digits and letters."""
+    return bool(re.search("[0-9]", value) and re.search("[A-Za-z]", value))
+
+
 def random_strings(text: str, vocabulary: tiktoken.Encoding, most: float, known: list[Span]) -> list[Span]:
-    """Strings of mixed character classes with at most `most` characters a token."""
+    """Strings of mixed character classes with at most `most` characters a token.
+
+    Cheap words before or behind a key can hide it, so where a candidate as a whole
+    is no secret, its parts are judged too: neighbouring ones that are all costly
+    are one string.
+    """
+
+    def is_costly(value: str) -> bool:
+        return len(value) <= most * len(vocabulary.encode_ordinary(value))
+
     found = []
     for m in CANDIDATE.finditer(text):
-        value = m[0]
-        classes = sum(bool(re.search(c, value)) for c in ("[0-9]", "[a-z]", "[A-Z]"))
-        if classes < 2 or not re.search("[0-9]", value) or not free_of(known, *m.span()):
-            continue
-        if IDENTIFIER.fullmatch(value) or len(value) in DIGEST_LENGTHS and DIGEST.fullmatch(value):
-            continue
-        if len(value) <= most * len(vocabulary.encode_ordinary(value)):
+        near = [s for s in known if s.start < m.end() and m.start() < s.end]
+        if not near and is_mixed(m[0]) and not is_harmless(m[0]) and is_costly(m[0]):
             found.append(Span("random", *m.span()))
+            continue
+        stretches: list[list[int]] = [[]]
+        for part in PART.finditer(text, *m.span()):
+            if len(part[0]) >= LEAST_PART and free_of(near, *part.span()) and not is_harmless(part[0]) and is_costly(part[0]):
+                stretches[-1] += part.span()
+            else:
+                stretches.append([])
+        for ends in filter(None, stretches):
+            value = text[ends[0] : ends[-1]]
+            if CANDIDATE.fullmatch(value) and is_mixed(value) and not is_harmless(value):
+                found.append(Span("random", ends[0], ends[-1]))
     return found
 
 
