@@ -20,8 +20,14 @@ from tabulon.session import run_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language is ambiguous."""
-    told = identify(train(docs.where(~is_held_out(5)), "text", "lang", "doc_id"))("text")
+    """Drop documents without letters and those whose language is ambiguous.
+
+    Where no document has a language to learn from, all with letters stay.
+    """
+    model = train(docs.where(~is_held_out(5)), "text", "lang", "doc_id")
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    told = identify(model)("text")
     return docs.where((told["lang"] != UNKNOWN) & ~told["ambiguous"])
 
 

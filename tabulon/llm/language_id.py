@@ -88,7 +88,7 @@ def train(labelled: DataFrame, text: str, lang: str, key: str, per_language: int
     """Learn from a bounded sample: the whole texts of about `per_language` rows of each language.
 
     Rows are chosen by a hash of `key`, or all if a language has no more; those
-    without text or language are left out. Raises ValueError if nothing is left.
+    without text or language are left out. If nothing is left, the model has no languages.
     """
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     chosen = F.lit(False)
@@ -102,7 +102,7 @@ def train(labelled: DataFrame, text: str, lang: str, key: str, per_language: int
 
     rows = known.where(chosen).select(F.col(lang).alias("lang"), packed(F.col(text)).alias("features")).collect()
     if not rows:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((BUCKETS + 1, 0), np.float32))
     return fit([r["lang"] for r in rows], np.stack([np.frombuffer(r["features"], np.float16) for r in rows]).astype(np.float32))
 
 
@@ -124,8 +124,10 @@ def identify(model: LanguageModel, least_lead: float = 0.1) -> Callable[[Column]
 
     Null, empty and letterless texts are `und` with score 0. A text is ambiguous
     if the chosen language leads the next by less than `least_lead`. Equal texts
-    have equal results.
+    have equal results. A model without languages finds every text `und` with score 0.
     """
+    if not model.languages:
+        return lambda text: F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(False).alias("ambiguous"))
     kind = [pa.field("lang", pa.string()), pa.field("score", pa.float64()), pa.field("ambiguous", pa.bool_())]
 
     @F.arrow_udf("struct<lang: string, score: double, ambiguous: boolean>")
