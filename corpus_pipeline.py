@@ -31,19 +31,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.where((told["lang"] != UNKNOWN) & ~told["ambiguous"])
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Documents with row_key, a hash of their place in the Parquet files they are read from.
+
+    It tells rows apart whose doc_id is missing or repeated, and stays the same when they are read again.
+    """
+    return docs.withColumn("row_key", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least doc_id of each group of near copies.
 
-    Rows without doc_id stay; rows that repeat a doc_id are one document.
+    Each row is a document of its own; those without doc_id come last.
     """
-    copies = similar_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs)
+    groups = similar_documents(keyed, "row_key").select(F.col("doc_id").alias("row_key"), "component_id").checkpoint()
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(rank)["row_key"].alias("row_key"))
+    copies = groups.select("row_key").join(first, "row_key", "left_anti")
+    return keyed.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    leaks = find_contaminated(docs, table(spark, sf_dir, "benchmark")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs)
+    leaks = find_contaminated(keyed, table(spark, sf_dir, "benchmark"), "row_key").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(leaks, "row_key", "left_anti").select(*docs.columns)
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_benchmark_leaks, drop_near_copies
 from tabulon.llm.chat_perspectives import CLOSE, rotate_perspectives
 from tabulon.llm.components import connected_components
 from tabulon.llm.decontamination import find_contaminated
@@ -129,3 +130,16 @@ def test_fingerprints_and_followers(spark):
     assert {r.doc_id: r.next for r in near.where("NOT guest").collect()} == dict(zip(ids, [*ids[1:], ids[0]], strict=True))
     alike = spark.createDataFrame([(["a", "", "b"], ["a", "", "c"]), ([""], [""])], "x array<string>, y array<string>")
     assert [r[0] for r in alike.select(likeness("x", "y")).collect()] == [0.5, 1.0]
+
+
+def test_stages_judge_each_row(spark, tmp_path):
+    # Made-up texts: repeated rows, copies and leaks without doc_id, and different texts that share a doc_id.
+    a, b, c, leak = (" ".join(f"{w}{i}" for i in range(30)) for w in ("ant", "bee", "cow", "elk"))
+    rows = [(1, a), (1, a), (None, a), (2, b), (3, b), (3, c), (None, leak), (5, leak), (5, "dog"), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    unique = Counter(map(tuple, drop_near_copies(spark, docs, str(tmp_path)).collect()))
+    assert unique == Counter([(1, a), (2, b), (3, c), (5, leak), (5, "dog"), (None, None)])
+    clean = Counter(map(tuple, drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()))
+    assert clean == Counter(r for r in rows if r[1] != leak)
