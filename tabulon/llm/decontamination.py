@@ -95,7 +95,7 @@ def find_contaminated(
     """One row for each document and test item that it contains: doc_id, item_id, shared, item_shingles.
 
     Null and wordless texts contain nothing and are contained in nothing; an item
-    shorter than a shingle counts as a whole. Repeated documents and items each
+    shorter than a shingle is found wherever its words follow one another. Repeated documents and items each
     have their own rows. Items are taken in blocks of bounded size, so any number
     of them fits in a task.
     """
@@ -112,15 +112,21 @@ def find_contaminated(
 def search(documents: DataFrame, items: pa.Table, doc_id: str, text: str, size: int, containment: float) -> DataFrame:
     """Pairs of all documents with one block of items."""
     ids = items["item_id"].to_pylist()
-    index = build_index(np.arange(len(ids)), items["text"], size, containment)
+    data, bounds = utf8_parts(pc.utf8_lower(items["text"]))
+    words = np.minimum(np.diff(split_words(mark_words(data), bounds).offsets), size)
+    indexes = {}  # by shingle size: items with fewer words than a shingle are looked up as runs of their own length
+    for n in np.unique(words[words > 0]).tolist():
+        own = np.flatnonzero(words == n)
+        indexes[n] = build_index(own, items["text"].take(pa.array(own)), n, containment)
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("shared", pa.int64()), ("item_shingles", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs = batch.column(0).to_pylist()
             rows = [
-                (docs[i], ids[item], shared, wanted)
-                for i, own in text_shingles(batch.column(1), size)
+                (docs[i], ids[index.ids[item]], shared, wanted)
+                for n, index in indexes.items()
+                for i, own in text_shingles(batch.column(1), n)
                 if len(own)
                 for item, shared, wanted in contained_items(index, own, containment)
             ]

@@ -76,6 +76,12 @@ def test_contaminated_documents(spark):
     assert {(r.doc_id, r.item_id, r.shared, r.item_shingles) for r in found} == {(1, 1, 6, 6), (4, 2, 1, 1), (None, 2, 1, 1)}
 
 
+def test_short_items_within_longer_documents(spark):
+    docs = spark.createDataFrame([(1, "We say: the red fox ran over a hill."), (2, "red fox"), (3, "the fox, red and old, ran away")], SCHEMA)
+    items = spark.createDataFrame([(7, "Red fox"), (8, "hill"), (9, "the red fox ran over a hill"), (10, "")], "item_id long, text string")
+    assert sorted(map(tuple, find_contaminated(docs, items).collect())) == [(1, 7, 1, 1), (1, 8, 1, 1), (1, 9, 3, 3), (2, 7, 1, 1)]
+
+
 def test_shards_are_exact_and_uniform(spark):
     rows = spark.range(0, 1003, 1, 7).select(F.when(F.col("id") > 5, F.col("id")).alias("key"), F.lit("old").alias("shard"))
     got = shuffle_into_shards(rows, 8).collect()
