@@ -28,8 +28,8 @@ from tabulon.llm.term_fingerprints import fingerprints, follower, in_ranges, lex
 SHARDS = 8
 
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
 def tokenizer_file(name: str) -> str:
@@ -51,9 +51,9 @@ def is_held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))
 
 
-def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data of every document: counts of strict forms, their digest, and all spans."""
-    docs = table(spark, folder, "documents")
+    docs = table(spark, sf_dir, "documents")
     found = docs.select("doc_id", find_personal_data(learn_potentials(docs, "text"))("text").alias("found"))
     strict = F.col("found.strict")
 
@@ -68,29 +68,29 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+def sentencepiece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count, digest of the ids and digest of the decoded text of every document."""
-    coded = encode_and_decode(table(spark, folder, "documents"), "text", sentencepiece_model(), ["doc_id"])
+    coded = encode_and_decode(table(spark, sf_dir, "documents"), "text", sentencepiece_model(), ["doc_id"])
     return coded.select(
         "doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
-def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+def similar_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shingle count and group of near copies of every document."""
-    return similar_documents(table(spark, folder, "documents"))
+    return similar_documents(table(spark, sf_dir, "documents"))
 
 
-def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it contains."""
-    pairs = find_contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    pairs = find_contaminated(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
     return pairs.withColumn("containment", F.col("shared") / F.col("item_shingles"))
 
 
-def secrets(spark: SparkSession, folder: str) -> DataFrame:
+def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets of every document: counts of known forms, their digest, and all spans."""
-    found = table(spark, folder, "documents").select("doc_id", find_secrets(byte_pair_ranks())("text").alias("spans"))
+    found = table(spark, sf_dir, "documents").select("doc_id", find_secrets(byte_pair_ranks())("text").alias("spans"))
     known = F.filter("spans", lambda s: s["kind"] != "random")
     return found.select(
         "doc_id", *[count_kind(F.col("spans"), k).alias(f"n_{k}") for k in SECRET_KINDS[:3]],
@@ -99,28 +99,28 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shard and slot of every document in a uniform shuffle into shards of equal row counts."""
     text = F.coalesce("text", F.lit(""))
-    rows = table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    rows = table(spark, sf_dir, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     dealt = shuffle_into_shards(rows, SHARDS)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
 
 
-def chat_examples(spark: SparkSession, folder: str) -> DataFrame:
+def chat_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Training examples of every conversation from each participant's point of view."""
-    return rotate_perspectives(table(spark, folder, "conversations"))
+    return rotate_perspectives(table(spark, sf_dir, "conversations"))
 
 
-def languages(spark: SparkSession, folder: str) -> DataFrame:
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predicted language of every document, learned from four of five folds."""
-    docs = table(spark, folder, "documents")
+    docs = table(spark, sf_dir, "documents")
     model = train(docs.where(~is_held_out(5)), "text", "lang", "doc_id")
     told = docs.select("doc_id", is_held_out(5).alias("held_out"), identify(model)("text").alias("told"))
     return told.select("doc_id", "held_out", F.col("told.lang").alias("lang_pred"), "told.score", "told.ambiguous")
 
 
-def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log probability of every document under word shares and under the interpolated bigram model.
 
     Of ten folds, one is held out, one learns the mixture weights, and the rest
@@ -128,17 +128,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     remainder = F.crc32(F.col("doc_id").cast("string")) % 10
     fold = F.when(remainder == 1, WEIGHTS).when(remainder > 1, ESTIMATES).otherwise(HELD_OUT)
-    scores = score_texts(table(spark, folder, "documents"), fold)
+    scores = score_texts(table(spark, sf_dir, "documents"), fold)
     return scores.select("doc_id", (F.col("fold") == HELD_OUT).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited form of it, and how alike they are.
 
     In the edited form, the latter half of the text gives way to as much of the
     start of the next document, in descending order of doc_id.
     """
-    docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     near = in_ranges(docs, "doc_id").select("range", "place", "guest", "row.doc_id", "row.text").withColumn("next", follower("text"))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next", F.lit(1), half))
