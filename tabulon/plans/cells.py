@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.models.common import assembler
+from tabulon.models.kept import kept
 from tabulon.sources.tables import CELL_FEATURES, CELL_SCANS, read_table
 from tabulon.sources.text import check_header_width, read_delimited
 
@@ -91,6 +92,12 @@ def reduce_scans(df: DataFrame, k: int = COMPONENTS) -> Reduction:
     vectors = assembler(CELL_FEATURES, "raw").transform(df.select(*CELL_FEATURES))
     scaler = StandardScaler(inputCol="raw", outputCol="scaled", withMean=False, withStd=True).fit(vectors)
     pca = PCA(k=k, inputCol="scaled", outputCol="pcs").fit(scaler.transform(vectors))
+    return project_scans(df, scaler, pca)
+
+
+def project_scans(df: DataFrame, scaler: StandardScalerModel, pca: PCAModel) -> Reduction:
+    """The components of a fitted reduction, and any scans projected on them."""
+    k = pca.pc.numCols
     matrix = pca.pc.toArray()  # features x k
     loadings = [normalise_sign([float(x) for x in matrix[:, j]]) for j in range(k)]
     devs = [float(s) for s in scaler.std]
@@ -103,14 +110,27 @@ def reduce_scans(df: DataFrame, k: int = COMPONENTS) -> Reduction:
     return Reduction(scaler, pca, loadings, [float(v) for v in pca.explainedVariance], projected)
 
 
+def kept_reduction(spark: SparkSession, data_dir: str) -> Reduction:
+    """The reduction of all scans, fitted once for an input."""
+    df = scans(spark, data_dir)
+
+    def fit(path: str) -> None:
+        fitted = reduce_scans(df)
+        fitted.scaler.write().save(f"{path}/scaler")
+        fitted.pca.write().save(f"{path}/components")
+
+    path = kept("scan-components", df, COMPONENTS, fit)
+    return project_scans(df, StandardScalerModel.load(f"{path}/scaler"), PCAModel.load(f"{path}/components"))
+
+
 def cell_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scan projected on the top four principal components of its scaled measurements."""
-    return reduce_scans(scans(spark, data_dir)).projected
+    return kept_reduction(spark, data_dir).projected
 
 
 def cell_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the scaled measurements' variance explained by each of the top four components."""
-    return reduce_scans(scans(spark, data_dir)).explained_rows(spark)
+    return kept_reduction(spark, data_dir).explained_rows(spark)
 
 
 def _stddev_list() -> str:

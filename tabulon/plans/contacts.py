@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulon.functions.splits import in_training
-from tabulon.models.clustering import KMeansFit, fit_kmeans
+from tabulon.models.clustering import KMeansFit, fit_kmeans, load_kmeans
 from tabulon.models.common import assembler, coefficient_rows, require_two_classes
+from tabulon.models.kept import kept
 from tabulon.models.rules import tree_rule_rows
 from tabulon.models.tuning import HoldoutResult, tune_holdout
 from tabulon.operators.evaluation import accuracy_report, confusion_counts, rmse
@@ -303,27 +304,33 @@ def tune_linear(spark: SparkSession, split: ContactSplit, features: list[str]) -
     return TunedLinear(result, float(test_rmse) if test_rmse is not None else float("nan"), scores)
 
 
+def kept_tuned_linear(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the tuned linear model (``model``), every candidate's score and the best one's test error."""
+
+    def fit(path: str) -> None:
+        split = split_contacts(valid_contacts(spark, data_dir))
+        try:
+            tuned = tune_linear(spark, split, TUNING_FEATURES)
+        finally:
+            split.release()
+        best = tuned.result.scores[tuned.result.best_index][0]
+        row = (float(best["regParam"]), bool(best["fitIntercept"]), float(best["elasticNetParam"]), tuned.test_rmse)
+        test = spark.createDataFrame([row], "reg_param double, fit_intercept boolean, elastic_net_param double, test_rmse double")
+        tuned.result.best_model.write().save(f"{path}/model")
+        tuned.scores.coalesce(1).write.parquet(f"{path}/scores")
+        test.coalesce(1).write.parquet(f"{path}/test")
+
+    return kept("contacts-linear", raw_contacts(spark, data_dir), (TUNING_FEATURES, SPLIT_SEED, TRAIN_RATIO), fit)
+
+
 def contacts_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE of each of twelve least-squares settings, the lowest marked best."""
-    split = split_contacts(valid_contacts(spark, data_dir))
-    try:
-        return tune_linear(spark, split, TUNING_FEATURES).scores
-    finally:
-        split.release()
+    return spark.read.parquet(f"{kept_tuned_linear(spark, data_dir)}/scores")
 
 
 def contacts_tuning_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best tuning candidate refitted on all training contacts, scored on the test contacts."""
-    split = split_contacts(valid_contacts(spark, data_dir))
-    try:
-        tuned = tune_linear(spark, split, TUNING_FEATURES)
-    finally:
-        split.release()
-    best = tuned.result.scores[tuned.result.best_index][0]
-    row = (float(best["regParam"]), bool(best["fitIntercept"]), float(best["elasticNetParam"]), tuned.test_rmse)
-    return spark.createDataFrame(
-        [row], "reg_param double, fit_intercept boolean, elastic_net_param double, test_rmse double"
-    )
+    return spark.read.parquet(f"{kept_tuned_linear(spark, data_dir)}/test")
 
 
 @dataclass
@@ -335,7 +342,8 @@ class KMeansProfile:
 def kmeans_profile(spark: SparkSession, data_dir: str, k: int = 7) -> KMeansProfile:
     """Cluster contacts by age and balance; count contacts per (age, balance, cluster)."""
     d = distinct_contacts(spark, data_dir, PROFILE_FEATURES).where(F.col("balance").isNotNull())
-    fit = fit_kmeans(d, PROFILE_FEATURES, k=k, seed=1)
+    path = kept("contacts-clusters", raw_contacts(spark, data_dir), k, lambda path: fit_kmeans(d, PROFILE_FEATURES, k=k, seed=1).save(path))
+    fit = load_kmeans(spark, path)
     profile = d.groupBy("age", "balance", fit.cluster().alias("cluster")).agg(
         F.count(F.lit(1)).alias("rows")
     )
@@ -403,105 +411,119 @@ def fit_contact_tree(spark: SparkSession, split: ContactSplit, features: list[st
     return TreeResult(model, scored, float(err) if err is not None else float("nan"), rules)
 
 
+def kept_contact_tree(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the fitted tree stages (``model``), their held-out predictions and the tree's rules."""
+
+    def fit(path: str) -> None:
+        split = split_contacts(valid_contacts(spark, data_dir))
+        try:
+            result = fit_contact_tree(spark, split, PROFILE_FEATURES)
+            result.predictions.write.parquet(f"{path}/predictions")
+        finally:
+            split.release()
+        result.model.write().save(f"{path}/model")
+        result.rules.coalesce(1).write.parquet(f"{path}/rules")
+
+    return kept("contacts-tree", raw_contacts(spark, data_dir), (PROFILE_FEATURES, SPLIT_SEED, TRAIN_RATIO), fit)
+
+
 def contacts_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out tree predictions of the outcome from age and balance, decoded to yes/no."""
-    split = split_contacts(valid_contacts(spark, data_dir))
-    try:
-        result = fit_contact_tree(spark, split, PROFILE_FEATURES)
-    finally:
-        split.release()
-    return result.predictions
+    return spark.read.parquet(f"{kept_contact_tree(spark, data_dir)}/predictions")
 
 
 def contacts_tree_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test error rate of the contact tree, with the number of test contacts."""
-    split = split_contacts(valid_contacts(spark, data_dir))
-    try:
-        result = fit_contact_tree(spark, split, PROFILE_FEATURES)
-        n = split.test.count()
-    finally:
-        split.release()
-    return spark.createDataFrame([(n, result.error_rate)], "test_rows bigint, error_rate double")
+    wrong = F.avg((F.col("y") != F.col("predicted_y")).cast("double"))
+    return contacts_tree(spark, data_dir).agg(
+        F.count(F.lit(1)).alias("test_rows"), F.coalesce(wrong, F.lit(float("nan"))).alias("error_rate")
+    )
 
 
 def contacts_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split rules of the contact tree, one line per node."""
-    split = split_contacts(valid_contacts(spark, data_dir))
-    try:
-        return fit_contact_tree(spark, split, PROFILE_FEATURES).rules
-    finally:
-        split.release()
+    return spark.read.parquet(f"{kept_contact_tree(spark, data_dir)}/rules")
 
 
 def contacts_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of a 6-5-4-2 network of the outcome."""
-    split = split_contacts(_double_label(valid_contacts(spark, data_dir)), NETWORK_SEED, NETWORK_TRAIN_RATIO)
-    try:
-        require_two_classes(split.train)
-        model = network_pipeline(STUDY_FEATURES).fit(split.train)
-    finally:
-        split.release()
-    return model.transform(split.test).select(
-        "contact_id", F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction")
-    )
 
+    def fit(path: str) -> None:
+        split = split_contacts(_double_label(valid_contacts(spark, data_dir)), NETWORK_SEED, NETWORK_TRAIN_RATIO)
+        try:
+            require_two_classes(split.train)
+            model = network_pipeline(STUDY_FEATURES).fit(split.train)
+            model.transform(split.test).select(
+                "contact_id", F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction")
+            ).write.parquet(f"{path}/predictions")
+        finally:
+            split.release()
+        model.write().save(f"{path}/model")
 
-@dataclass
-class LogisticResult:
-    model: PipelineModel
-    predictions: DataFrame
-    confusion: DataFrame
-    accuracy: DataFrame
+    path = kept("contacts-network", raw_contacts(spark, data_dir), (STUDY_FEATURES, NETWORK_SEED, NETWORK_TRAIN_RATIO), fit)
+    return spark.read.parquet(f"{path}/predictions")
 
 
-def fit_contact_logistic(spark: SparkSession, split: ContactSplit) -> LogisticResult:
+def fit_contact_logistic(split: ContactSplit) -> tuple[PipelineModel, DataFrame]:
+    """The logistic outcome model of the training side, and its predictions on the test side."""
     train = _double_label(split.train)
     require_two_classes(train)
     model = logistic_pipeline(STUDY_FEATURES).fit(train)
     scored = model.transform(_double_label(split.test)).select(
         "contact_id", F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction")
     )
-    return LogisticResult(model, scored, confusion_counts(spark, scored, [0, 1]), accuracy_report(scored))
+    return model, scored
+
+
+def kept_contact_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of the logistic outcome model, which is kept next to them."""
+
+    def fit(path: str) -> None:
+        split = split_contacts(valid_contacts(spark, data_dir))
+        try:
+            model, predictions = fit_contact_logistic(split)
+            predictions.write.parquet(f"{path}/predictions")
+        finally:
+            split.release()
+        model.write().save(f"{path}/model")
+
+    path = kept("contacts-logistic", raw_contacts(spark, data_dir), (STUDY_FEATURES, SPLIT_SEED, TRAIN_RATIO), fit)
+    return spark.read.parquet(f"{path}/predictions")
 
 
 def contacts_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts of the logistic outcome model on held-out contacts."""
-    split = split_contacts(valid_contacts(spark, data_dir))
-    try:
-        result = fit_contact_logistic(spark, split)
-    finally:
-        split.release()
-    return result.confusion
+    return confusion_counts(spark, kept_contact_logistic(spark, data_dir), [0, 1])
 
 
 def contacts_logistic_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy and error rate of the logistic outcome model."""
-    split = split_contacts(valid_contacts(spark, data_dir))
-    try:
-        result = fit_contact_logistic(spark, split)
-        report = result.accuracy.collect()
-    finally:
-        split.release()
-    return spark.createDataFrame(report, "n bigint, accuracy double, error_rate double")
+    return accuracy_report(kept_contact_logistic(spark, data_dir))
 
 
 def contacts_multiclass_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial logistic model of the number of campaign calls; held-out predictions."""
     d = distinct_contacts(spark, data_dir, ["campaign"] + STUDY_FEATURES).where(F.col("balance").isNotNull())
-    split = split_contacts(d)
-    try:
-        classes = StringIndexer(inputCol="campaign", outputCol="label").fit(split.train)
-        model = Pipeline(stages=[
-            classes,
-            assembler(STUDY_FEATURES),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, family="multinomial"),
-            IndexToString(inputCol="prediction", outputCol="predicted_text", labels=classes.labels),
-        ]).fit(split.train)
-    finally:
-        split.release()
-    return model.transform(split.test).select(
-        "contact_id", "campaign", F.col("predicted_text").cast("int").alias("predicted_campaign")
-    )
+
+    def fit(path: str) -> None:
+        split = split_contacts(d)
+        try:
+            classes = StringIndexer(inputCol="campaign", outputCol="label").fit(split.train)
+            model = Pipeline(stages=[
+                classes,
+                assembler(STUDY_FEATURES),
+                LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, family="multinomial"),
+                IndexToString(inputCol="prediction", outputCol="predicted_text", labels=classes.labels),
+            ]).fit(split.train)
+            model.transform(split.test).select(
+                "contact_id", "campaign", F.col("predicted_text").cast("int").alias("predicted_campaign")
+            ).write.parquet(f"{path}/predictions")
+        finally:
+            split.release()
+        model.write().save(f"{path}/model")
+
+    path = kept("contacts-calls", raw_contacts(spark, data_dir), (STUDY_FEATURES, SPLIT_SEED, TRAIN_RATIO), fit)
+    return spark.read.parquet(f"{path}/predictions")
 
 
 def campaign_study(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:

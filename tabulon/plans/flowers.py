@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulon.models.common import assembler
+from tabulon.models.kept import kept
 from tabulon.session import run_path
 from tabulon.sources.sinks import read_written, write_table
 from tabulon.sources.tables import FLOWERS, read_table
@@ -138,9 +139,21 @@ def fit_species_network(spark: SparkSession, data_dir: str) -> SpeciesNetwork:
     return SpeciesNetwork(model, n, (hits / n) if n else float("nan"))
 
 
+def kept_species_network(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the fitted stages (``model``), which score new flowers, and their accuracy."""
+
+    def fit(path: str) -> None:
+        fitted = fit_species_network(spark, data_dir)
+        fitted.model.write().save(f"{path}/model")
+        report = spark.createDataFrame([(fitted.test_rows, float(fitted.accuracy))], "test_rows bigint, accuracy double")
+        report.coalesce(1).write.parquet(f"{path}/accuracy")
+
+    return kept("species", raw_flowers(spark, data_dir), NETWORK_SEED, fit)
+
+
 def species_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    fit = fit_species_network(spark, data_dir)
-    return spark.createDataFrame([(fit.test_rows, float(fit.accuracy))], "test_rows bigint, accuracy double")
+    """Held-out rows and accuracy of the species network."""
+    return spark.read.parquet(f"{kept_species_network(spark, data_dir)}/accuracy")
 
 
 # Equivalent SQL (DuckDB).

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.splits import in_training
 from tabulon.models.common import coefficient_rows
+from tabulon.models.kept import kept
 from tabulon.operators.evaluation import rmse
 from tabulon.session import run_path
-from tabulon.sources.libsvm import parse_lines, write_examples
+from tabulon.sources.libsvm import parse_lines, read_examples, write_examples
 from tabulon.sources.sinks import write_table
 from tabulon.sources.tables import read_table
 
@@ -68,10 +69,14 @@ class Examples:
 def examples_of(spark: SparkSession, data_dir: str, prefix: str) -> Examples:
     """Valid examples of files whose name starts with ``prefix``, as feature vectors.
 
-    The examples are written once below the shared checkpoint folder and read from there.
+    They are parsed and written once for an input; all models read them from there.
     """
-    parsed = parsed_examples(spark, data_dir)[0].where(F.col("file_name").startswith(prefix))
-    return Examples(*write_examples(parsed, run_path(spark, "examples")))
+    lines = read_table(spark, data_dir, "libsvm_lines")
+    parsed = parse_lines(lines)[0].where(F.col("file_name").startswith(prefix))
+    path = kept("examples", lines, prefix, lambda path: write_examples(parsed, path))
+    rows = read_examples(spark, path)
+    first = rows.first()
+    return Examples(rows, first["features"].size if first else 0)
 
 
 @dataclass
@@ -100,23 +105,33 @@ def fit_linear(spark: SparkSession, data_dir: str, solver: str = "normal") -> Li
     return LinearFit(ex, model)
 
 
+def kept_linear(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the elastic-net model (``model``), its coefficients and its metrics."""
+
+    def fit(path: str) -> None:
+        fitted = fit_linear(spark, data_dir)
+        s = fitted.model.summary
+        metrics = [(int(s.numInstances), float(s.rootMeanSquaredError), float(s.r2))]
+        fitted.model.write().save(f"{path}/model")
+        coefficient_rows(spark, fitted.examples.names(), fitted.model.coefficients, fitted.model.intercept).coalesce(1).write.parquet(f"{path}/coefficients")
+        spark.createDataFrame(metrics, "n bigint, rmse double, r2 double").coalesce(1).write.parquet(f"{path}/metrics")
+
+    return kept("linear", read_table(spark, data_dir, "libsvm_lines"), (LINEAR_FILES, REG_PARAM, ELASTIC_NET), fit)
+
+
 def linreg_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    fit = fit_linear(spark, data_dir)
-    return coefficient_rows(spark, fit.examples.names(), fit.model.coefficients, fit.model.intercept)
+    return spark.read.parquet(f"{kept_linear(spark, data_dir)}/coefficients")
 
 
 def linreg_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows, RMSE and R-squared of the elastic-net fit."""
-    s = fit_linear(spark, data_dir).model.summary
-    return spark.createDataFrame(
-        [(int(s.numInstances), float(s.rootMeanSquaredError), float(s.r2))], "n bigint, rmse double, r2 double"
-    )
+    return spark.read.parquet(f"{kept_linear(spark, data_dir)}/metrics")
 
 
 def linreg_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per training line: label, prediction and residual of the elastic-net fit."""
-    fit = fit_linear(spark, data_dir)
-    scored = fit.model.transform(fit.examples.rows)
+    model = LinearRegressionModel.load(f"{kept_linear(spark, data_dir)}/model")
+    scored = model.transform(examples_of(spark, data_dir, LINEAR_FILES).rows)
     return scored.select("line_id", "label", "prediction", (F.col("label") - F.col("prediction")).alias("residual"))
 
 
@@ -151,44 +166,54 @@ def fit_glm(spark: SparkSession, data_dir: str) -> GlmFit:
     return GlmFit(Examples(rows, ex.num_features), model)
 
 
+def kept_glm(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the Gaussian model (``model``), its coefficients, fit statistics and inference per term."""
+
+    def fit(path: str) -> None:
+        fitted = fit_glm(spark, data_dir)
+        s = fitted.model.summary
+        names = fitted.examples.names()
+        stats = (
+            float(s.dispersion), float(s.nullDeviance), int(s.residualDegreeOfFreedomNull),
+            float(s.deviance), int(s.residualDegreeOfFreedom), float(s.aic),
+        )
+        terms = [
+            (n, float(se), float(t), float(p))
+            for n, se, t, p in zip([*names, "intercept"], s.coefficientStandardErrors, s.tValues, s.pValues)
+        ]
+        fitted.release()
+        tables = {
+            "coefficients": coefficient_rows(spark, names, fitted.model.coefficients, fitted.model.intercept),
+            "stats": spark.createDataFrame(
+                [stats], "dispersion double, null_deviance double, dof_null bigint, deviance double, dof bigint, aic double"
+            ),
+            "inference": spark.createDataFrame(terms, "term string, std_error double, t_value double, p_value double"),
+        }
+        fitted.model.write().save(f"{path}/model")
+        for name, table in tables.items():
+            table.coalesce(1).write.parquet(f"{path}/{name}")
+
+    return kept("gaussian", read_table(spark, data_dir, "libsvm_lines"), (LINEAR_FILES, REG_PARAM), fit)
+
+
 def glm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    fit = fit_glm(spark, data_dir)
-    fit.release()
-    return coefficient_rows(spark, fit.examples.names(), fit.model.coefficients, fit.model.intercept)
+    return spark.read.parquet(f"{kept_glm(spark, data_dir)}/coefficients")
 
 
 def glm_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dispersion, deviances, residual degrees of freedom and AIC of the Gaussian model."""
-    fit = fit_glm(spark, data_dir)
-    s = fit.model.summary
-    row = (
-        float(s.dispersion), float(s.nullDeviance), int(s.residualDegreeOfFreedomNull),
-        float(s.deviance), int(s.residualDegreeOfFreedom), float(s.aic),
-    )
-    fit.release()
-    return spark.createDataFrame(
-        [row], "dispersion double, null_deviance double, dof_null bigint, deviance double, dof bigint, aic double"
-    )
+    return spark.read.parquet(f"{kept_glm(spark, data_dir)}/stats")
 
 
 def glm_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard error, t value and p value per term, intercept last."""
-    fit = fit_glm(spark, data_dir)
-    s = fit.model.summary
-    names = fit.examples.names() + ["intercept"]
-    rows = [
-        (n, float(se), float(t), float(p))
-        for n, se, t, p in zip(names, s.coefficientStandardErrors, s.tValues, s.pValues)
-    ]
-    fit.release()
-    return spark.createDataFrame(rows, "term string, std_error double, t_value double, p_value double")
+    return spark.read.parquet(f"{kept_glm(spark, data_dir)}/inference")
 
 
 def glm_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per training line, the deviance residual (label minus prediction for this family and link)."""
-    fit = fit_glm(spark, data_dir)
-    fit.release()
-    scored = fit.model.transform(fit.examples.rows)
+    model = GeneralizedLinearRegressionModel.load(f"{kept_glm(spark, data_dir)}/model")
+    scored = model.transform(examples_of(spark, data_dir, LINEAR_FILES).rows)
     return scored.select("line_id", (F.col("label") - F.col("prediction")).alias("residual"))
 
 
@@ -220,19 +245,28 @@ def fit_tree(spark: SparkSession, data_dir: str) -> TreeFit:
     return TreeFit(model, scored, float(err) if err is not None else float("nan"))
 
 
+def kept_tree(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the regression tree (``model``) and its held-out predictions."""
+
+    def fit(path: str) -> None:
+        fitted = fit_tree(spark, data_dir)
+        fitted.model.write().save(f"{path}/model")
+        fitted.predictions.write.parquet(f"{path}/predictions")
+
+    return kept("regression-tree", read_table(spark, data_dir, "libsvm_lines"), (BINARY_FILES, TREE_SPLIT_SEED, TREE_TRAIN_RATIO), fit)
+
+
 def tree_regression_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out RMSE of the regression tree next to the deviation of the test labels."""
-    fit = fit_tree(spark, data_dir)
-    stats = fit.predictions.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("label").alias("label_stddev")).first()
-    return spark.createDataFrame(
-        [(int(stats["n"]), fit.test_rmse, float(stats["label_stddev"] or 0.0))],
-        "test_rows bigint, rmse double, label_stddev double",
+    return tree_regression(spark, data_dir).agg(
+        F.count(F.lit(1)).alias("test_rows"), F.coalesce(rmse(), F.lit(float("nan"))).alias("rmse"),
+        F.coalesce(F.stddev_pop("label"), F.lit(0.0)).alias("label_stddev"),
     )
 
 
 def tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of the regression tree."""
-    return fit_tree(spark, data_dir).predictions
+    return spark.read.parquet(f"{kept_tree(spark, data_dir)}/predictions")
 
 
 # Equivalent SQL (DuckDB): the parsed examples.

@@ -22,6 +22,7 @@ from tabulon.functions.dates import wall_micros
 from tabulon.functions.splits import in_training
 from tabulon.functions.text import is_palindrome, slice_text, words
 from tabulon.models.common import assembler, positive_probability
+from tabulon.models.kept import kept
 from tabulon.operators.evaluation import accuracy_report, confusion_counts
 from tabulon.operators.profiling import record_pairs, schema_report as schema_rows
 from tabulon.operators.ranking import first_rows
@@ -192,8 +193,13 @@ def click_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 class ClickModel:
     model: PipelineModel
     predictions: DataFrame
-    confusion: DataFrame
-    accuracy: DataFrame
+
+
+def click_pipeline() -> Pipeline:
+    return Pipeline(stages=[
+        assembler(CLICK_FEATURES),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, threshold=0.5),
+    ])
 
 
 def fit_click_model(spark: SparkSession, data_dir: str) -> ClickModel:
@@ -206,12 +212,8 @@ def fit_click_model(spark: SparkSession, data_dir: str) -> ClickModel:
     is_train = in_training(CLICK_SPLIT_SEED, "visit_id", CLICK_TRAIN_RATIO)
     train = cached = examples.where(is_train).persist()
     test = examples.where(~is_train)
-    pipeline = Pipeline(stages=[
-        assembler(CLICK_FEATURES),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0, threshold=0.5),
-    ])
     try:
-        model = pipeline.fit(train)
+        model = click_pipeline().fit(train)
     finally:
         cached.unpersist()
     scored = model.transform(test).select(
@@ -220,27 +222,33 @@ def fit_click_model(spark: SparkSession, data_dir: str) -> ClickModel:
         F.col("prediction").cast("int").alias("prediction"),
         positive_probability().alias("probability"),
     )
-    return ClickModel(
-        model=model,
-        predictions=scored,
-        confusion=confusion_counts(spark, scored, [0, 1]),
-        accuracy=accuracy_report(scored),
-    )
+    return ClickModel(model, scored)
+
+
+def kept_click_model(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the fitted click model (``model``), which scores other visits, and its held-out predictions."""
+
+    def fit(path: str) -> None:
+        fitted = fit_click_model(spark, data_dir)
+        fitted.model.write().save(f"{path}/model")
+        fitted.predictions.write.parquet(f"{path}/predictions")
+
+    return kept("clicks", raw_visits(spark, data_dir), (CLICK_FEATURES, CLICK_SPLIT_SEED, CLICK_TRAIN_RATIO), fit)
 
 
 def click_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out click predictions of the logistic click model."""
-    return fit_click_model(spark, data_dir).predictions
+    return spark.read.parquet(f"{kept_click_model(spark, data_dir)}/predictions")
 
 
 def click_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts of the logistic click model on the held-out visits."""
-    return fit_click_model(spark, data_dir).confusion
+    return confusion_counts(spark, click_model(spark, data_dir), [0, 1])
 
 
 def click_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy and error rate of the logistic click model."""
-    return fit_click_model(spark, data_dir).accuracy
+    return accuracy_report(click_model(spark, data_dir))
 
 
 LATE_AFTER_SECONDS = 6 * 3600

@@ -80,18 +80,20 @@ def write_examples(examples: DataFrame, path: str) -> tuple[DataFrame, int]:
     function that makes a sparse vector, but a vector column is stored as a struct,
     so the struct is written and read back as a vector.
     """
-    spark = examples.sparkSession
-    examples.write.parquet(f"{path}/parsed")
-    parsed = spark.read.parquet(f"{path}/parsed")
-    width = parsed.agg(F.max("size")).first()[0] or 0
+    width = examples.agg(F.max("size")).first()[0] or 0
     stored = F.struct(
         F.lit(0).cast("tinyint").alias("type"), F.lit(width).alias("size"), F.col("indices"), F.col("values")
     )
-    parsed.select("line_id", "label", stored.alias("features")).write.parquet(f"{path}/vectors")
+    examples.select("line_id", "label", stored.alias("features")).write.parquet(f"{path}/vectors")
+    return read_examples(examples.sparkSession, path), width
+
+
+def read_examples(spark: SparkSession, path: str) -> DataFrame:
+    """Examples written by :func:`write_examples`."""
     schema = T.StructType([
         T.StructField("line_id", T.LongType()), T.StructField("label", T.DoubleType()), T.StructField("features", VectorUDT()),
     ])
-    return spark.read.schema(schema).parquet(f"{path}/vectors"), width
+    return spark.read.schema(schema).parquet(f"{path}/vectors")
 
 
 def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:

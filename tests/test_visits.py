@@ -70,12 +70,11 @@ def _newton_logistic(x, y, iters=50):
 
 
 def test_click_model_matches_exact_fit(spark, sf001):
-    result = V.fit_click_model(spark, sf001)
-    acc = result.accuracy.first()
-    pred = result.predictions
+    acc = V.click_model_accuracy(spark, sf001).first()
+    pred = V.click_model(spark, sf001)
     majority = pred.groupBy("label").count().agg(F.max("count")).first()[0] / pred.count()
     assert acc["accuracy"] > majority
-    conf = result.confusion.collect()
+    conf = V.click_model_confusion(spark, sf001).collect()
     assert len(conf) == 4 and sum(r.rows for r in conf) == acc["n"]
 
     rows = V.click_examples(spark, sf001).select(
