@@ -182,7 +182,11 @@ def visitor_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct visits with the hour feature, rows with a null feature or label dropped."""
-    v = with_hour(distinct_visits(spark, data_dir))
+    return examples_from(distinct_visits(spark, data_dir))
+
+
+def examples_from(visits: DataFrame) -> DataFrame:
+    v = with_hour(visits)
     cols = ["visit_id"] + CLICK_FEATURES + ["clicked_on_ad"]
     return v.select(*cols).dropna(how="any", subset=cols).withColumn(
         "label", F.col("clicked_on_ad").cast("double")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,16 +27,17 @@ def visit_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     return reader.parquet(landing_dir)
 
 
-def append_new_visits(spark: SparkSession, batch: DataFrame, target_dir: str) -> None:
+def append_new_visits(spark: SparkSession, batch: DataFrame, target_dir: str, ties: Sequence[str] = _PAYLOAD) -> None:
     """Append the visits of one micro-batch that the target does not hold yet.
 
-    Within the batch each visit keeps its earliest delivery.  Visits already in
+    Within the batch each visit keeps its earliest delivery; ``ties`` order deliveries
+    that arrived at the same time.  Visits already in
     the target are removed with an anti-join on ``visit_id``; the lookup reads
     only the ``visit_id`` column, limited to the batch's id range so Parquet
     statistics skip unrelated row groups.  Replaying a batch after a failure
     therefore appends nothing twice.
     """
-    first = earliest_by(batch.where(F.col("visit_id").isNotNull()), "visit_id", "logged_at", _PAYLOAD).persist()
+    first = earliest_by(batch.where(F.col("visit_id").isNotNull()), "visit_id", "logged_at", ties).persist()
     try:
         bounds = first.agg(F.min("visit_id").alias("lo"), F.max("visit_id").alias("hi")).first()
         if bounds["lo"] is None:
@@ -53,12 +56,12 @@ def append_new_visits(spark: SparkSession, batch: DataFrame, target_dir: str) ->
 
 def ingest_visits(
     spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, ties: Sequence[str] = _PAYLOAD,
 ) -> None:
     """Process every visit file landed so far into ``target_dir``, each visit exactly once."""
     stream = visit_stream(spark, landing_dir, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
-        lambda batch, _batch_id: append_new_visits(spark, batch, target_dir)
+        lambda batch, _batch_id: append_new_visits(spark, batch, target_dir, ties)
     )
     run_available(writer)
 

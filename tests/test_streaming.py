@@ -80,3 +80,34 @@ def test_hourly_windows_are_wall_clock_hours_in_any_zone(spark):
         assert late == [4]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_stored_model_scores_new_visits_once(spark, monkeypatch):
+    from tabulon.sources.tables import SITE_VISITS
+    from tabulon.streaming import scores as S
+    from tabulon.streaming.visits import ingest_visits
+
+    base = tempfile.mkdtemp(prefix="scores-")
+    at = lambda d, h: dt.datetime(2025, 6, d, h)
+
+    def visit(i, logged, age=30, clicked=0, ts=None):
+        return (i, i % 7, ts or logged, logged, 40.0 + i % 23, age, 50000.0 + i % 11, 100.0 + i % 17, "a", "c", "X", i % 2, clicked)
+
+    # Made-up visits: 200 before the cutoff to learn from; later some new ones and some delivered again.
+    old = [visit(i, at(1, i % 24), clicked=int(i % 23 > 12) if i % 5 else i % 2) for i in range(200)]
+    spark.createDataFrame(old, SITE_VISITS).write.parquet(f"{base}/landing/a")
+    S.store_click_model(spark.read.schema(SITE_VISITS).parquet(f"{base}/landing/a"), "2025-06-02", f"{base}/model")
+    monkeypatch.setattr(S, "click_pipeline", None)
+
+    def run():
+        ingest_visits(spark, f"{base}/landing/*", f"{base}/visits", f"{base}/ckpt/ingest", ties=S.TIES)
+        S.score_new_visits(spark, f"{base}/visits", f"{base}/model", f"{base}/scores", f"{base}/ckpt/scores", "2025-06-02")
+        return sorted((r.visit_id, r.ts, r.prediction is None) for r in S.read_scores(spark, f"{base}/scores").collect())
+
+    assert run() == []
+    new = [visit(3, at(2, 1)), visit(300, at(2, 0)), visit(301, at(2, 1), age=None), visit(302, at(2, 2), ts=at(1, 5)), visit(302, at(2, 2), ts=at(1, 4))]
+    spark.createDataFrame(new, SITE_VISITS).write.parquet(f"{base}/landing/b")
+    want = [(300, at(2, 0), False), (301, at(2, 1), True), (302, at(1, 4), False)]
+    assert run() == want and run() == want
+    spark.createDataFrame([visit(300, at(3, 0), clicked=1), visit(303, at(3, 0))], SITE_VISITS).write.parquet(f"{base}/landing/c")
+    assert run() == [*want, (303, at(3, 0), False)]
