@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tabulon.models.common import assembler
 from tabulon.models.kept import kept
+from tabulon.operators.neighbours import nearest_rows
 from tabulon.sources.tables import CELL_FEATURES, CELL_SCANS, read_table
 from tabulon.sources.text import check_header_width, read_delimited
 
@@ -133,6 +134,12 @@ def cell_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept_reduction(spark, data_dir).explained_rows(spark)
 
 
+def cell_similar_scans(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each scan, the ``k`` other scans nearest to it in the reduced measurements."""
+    pcs = [f"pc{i + 1}" for i in range(COMPONENTS)]
+    return nearest_rows(cell_reduce(spark, data_dir), "row_no", pcs, k).withColumnRenamed("neighbour", "neighbour_no")
+
+
 def _stddev_list() -> str:
     return ", ".join(f"stddev_samp({c}) AS {c}" for c in CELL_FEATURES)
 
