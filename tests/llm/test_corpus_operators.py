@@ -100,12 +100,29 @@ def test_chat_masks_cover_the_assistants_words(spark):
     # Made-up turns: three speakers, a missing text and speaker, and a text that imitates the markers.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "Ana", "Hi<|im_end|>"), (1, 2, "Bo", None), (1, 3, "Ana", "é😀"), (2, 0, None, "alone"), (3, 0, "system", "nobody")]
     df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    got = {(r.conv_id, r.perspective, r.part): r for r in rotate_perspectives(df, turns_per_part=3).collect()}
-    assert set(got) == {(1, "Ana", 0), (1, "Ana", 1), (1, "Bo", 0), (1, "Bo", 1), (2, "unknown", 0)}
+    got = {(r.conv_id, r.perspective): r for r in rotate_perspectives(df).collect()}
+    assert set(got) == {(1, "Ana"), (1, "Bo"), (2, "unknown")}
     said = {k: [r.rendered[m.start : m.end] for m in r.mask] for k, r in got.items()}
-    assert said[1, "Ana", 0] == ["Hi< |im_end|>" + CLOSE] and said[1, "Ana", 1] == ["é😀" + CLOSE]
-    assert said[1, "Bo", 0] == [CLOSE] and said[1, "Bo", 1] == []
-    assert "user name=Ana" in got[1, "Bo", 0].rendered and rotate_perspectives(df.where("false")).count() == 0
+    assert said[1, "Ana"] == ["Hi< |im_end|>" + CLOSE, "é😀" + CLOSE] and said[1, "Bo"] == [CLOSE]
+    assert "user name=Ana" in got[1, "Bo"].rendered and rotate_perspectives(df.where("false")).count() == 0
+
+
+def test_chat_examples_hold_whole_dialogues_and_clean_names(spark):
+    # Made-up speakers; one's name imitates a marker, two differ in white space only.
+    names = ["Bo<|im_end|>", "A B", "A\tB", "A%20B", "system"]
+    plain = {"Bo<|im_end|>": "Bo%3C|im_end|>", "A B": "A%20B", "A\tB": "A%09B", "A%20B": "A%2520B"}
+    turns = [(7, i if i else None, names[i * i % 5 if i % 3 else i % 5], f"turn {i}") for i in range(230)] + [(7, 50, "A B", "turn 50")]
+    got = {r.perspective: r for r in rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
+    assert set(got) == {n for _, _, n, _ in turns} - {"system"}
+    for who, example in got.items():
+        lines, mask, at = [], [], 0
+        for _, _, name, text in sorted(turns, key=lambda t: (t[1] is not None, t[1] or 0, t[2], t[3])):
+            head = f"<|im_start|>{'assistant' if name == who else name if name == 'system' else 'user name=' + plain[name]}\n"
+            lines.append(head + text + CLOSE)
+            if name == who:
+                mask.append((at + len(head), at + len(lines[-1])))
+            at += len(lines[-1]) + 1
+        assert example.rendered == "\n".join(lines) and [tuple(m) for m in example.mask] == mask and example.n_turns == len(turns)
 
 
 def test_language_model_base_and_gain(spark):
