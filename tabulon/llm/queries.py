@@ -23,7 +23,6 @@ from tabulon.llm.secret_scan import find_secrets, read_vocabulary
 from tabulon.llm.sentencepiece_codec import encode_and_decode
 from tabulon.llm.sharding import shuffle_into_shards
 from tabulon.llm.spans import count_kind, spans_text
-from tabulon.llm.term_fingerprints import fingerprints, follower, in_ranges, lexicon, likeness
 
 SHARDS = 8
 
@@ -130,22 +129,3 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     fold = F.when(remainder == 1, WEIGHTS).when(remainder > 1, ESTIMATES).otherwise(HELD_OUT)
     scores = score_texts(table(spark, sf_dir, "documents"), fold)
     return scores.select("doc_id", (F.col("fold") == HELD_OUT).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
-
-
-def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited form of it, and how alike they are.
-
-    In the edited form, the latter half of the text gives way to as much of the
-    start of the next document, in descending order of doc_id.
-    """
-    docs = table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    near = in_ranges(docs, "doc_id").select("range", "place", "guest", "row.doc_id", "row.text").withColumn("next", follower("text"))
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next", F.lit(1), half))
-    near = near.withColumn("edited", edited).withColumns({"n_chars": F.length("text").cast("long"), "edited_sha256": F.sha2("edited", 256)})
-    keys = ["range", "place", "guest", "doc_id", "n_chars", "edited_sha256"]
-    found = fingerprints(near, keys, ["text", "edited"], lexicon(docs, "text")).withColumn("following", follower("text"))
-    return found.where(~F.col("guest")).select(
-        "doc_id", "n_chars", "edited_sha256", F.array_join("text", ":").alias("fingerprint"), F.array_join("edited", ":").alias("edited_fingerprint"),
-        likeness("text", "edited").alias("near_edited"), likeness("text", "following").alias("near_next"),
-    )

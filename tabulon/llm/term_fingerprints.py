@@ -2,11 +2,14 @@
 
 Terms that most documents have say nothing about a text, and those that hardly
 any other has are often errors. The lexicon keeps the terms between, by inverse
-document frequency. A text's distinct lexicon terms are hashed together into its
-fingerprint; the same is done for random subsets of the lexicon, some large and
-some small, so that a changed text keeps some of its hashes. Where a list of
-terms would be sorted to make its hash independent of their order, their hashes
-are combined by exclusive or, which is, and which Spark can sum up as it goes.
+document frequency. A text's distinct lexicon terms are sorted and hashed as a
+list, which tells texts with the very same terms.
+
+So that a changed text keeps some of its hashes, the same is done in random parts
+of the lexicon. Each of `FAMILIES` families holds ever smaller parts, each with half
+the terms of the one before. A text is hashed in the smallest part of each family
+that still has terms of it. These are few terms, whatever the length of the text,
+so an edit of any size leaves them alone in a fair share of the families.
 """
 
 from __future__ import annotations
@@ -14,82 +17,79 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Shares of documents that lexicon terms occur in. The lower bound also bounds the
-#: lexicon: it can't have more than 1 / LEAST_SHARE terms for each term of a mean document.
+#: Shares of documents that lexicon terms occur in.
 LEAST_SHARE, MOST_SHARE = 0.0005, 0.05
-#: Each random lexicon keeps one term in two to the power of its number; the first keeps all.
-LEXICONS = (0, 1, 2, 3, 4, 5, 6, 1, 2, 3, 4, 5, 6, 3, 4, 5)
+#: Terms in the lexicon at most, which every task gets; with more, the rarest are left out.
+LEXICON_TERMS = 1_000_000
+#: The part that a term is still in takes four bits for each family.
+FAMILIES, PARTS = 16, 16
 
 
 def distinct_terms(text: Column) -> Column:
-    """Hashes of a text's distinct lower-case words."""
+    """Sorted hashes of a text's distinct lower-case words."""
     words = F.filter(F.split(F.lower(text), r"[\s\p{Punct}]+"), lambda w: w != "")
-    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
+    return F.array_sort(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))))
+
+
+def smallest_parts(term: Column) -> Column:
+    """For each family, the smallest part that a term is in, packed into one number."""
+    packed = F.lit(0).cast("long")
+    for family in range(FAMILIES):
+        bits = F.xxhash64(term, F.lit(family))
+        halvings = F.least(F.bit_count(bits.bitwiseAND(-bits) - 1), F.lit(PARTS - 1)).cast("long")
+        packed = packed.bitwiseOR(F.shiftleft(halvings, 4 * family))
+    return packed
 
 
 def lexicon(documents: DataFrame, text: str) -> DataFrame:
-    """The terms (column `known`) within the band; at least two documents have each."""
+    """The terms (column `known`) within the band, and the parts they are in; at least two documents have each."""
     rows = documents.count()
-    terms = documents.select(F.explode(distinct_terms(F.col(text))).alias("known")).groupBy("known").count()
-    return terms.where(F.col("count").between(max(2, LEAST_SHARE * rows), max(2, MOST_SHARE * rows))).select("known")
+    counts = documents.select(F.explode(distinct_terms(F.col(text))).alias("known")).groupBy("known").count()
+    band = counts.where(F.col("count").between(max(2, LEAST_SHARE * rows), max(2, MOST_SHARE * rows))).checkpoint()
+    so_far = F.sum("terms").over(Window.orderBy(F.desc("count")))
+    sizes = band.groupBy("count").agg(F.count("*").alias("terms")).withColumn("so_far", so_far)  # a row for each count that occurs
+    least = sizes.where(F.col("so_far") <= LEXICON_TERMS).agg(F.min("count")).first()[0] or 0
+    return band.where(F.col("count") >= least).select("known", smallest_parts(F.col("known")).alias("parts"))
 
 
-def fingerprints(rows: DataFrame, keys: list[str], texts: list[str], known: DataFrame) -> DataFrame:
-    """`keys`, which tell rows apart, and for each text column an array of hashes in its place.
+def fingerprints(rows: DataFrame, key: str, texts: list[str], known: DataFrame) -> DataFrame:
+    """`key`, which tells rows apart, and for each text column an array of hashes in its place.
 
-    There is a hash for each random lexicon, empty where that has none of the
-    text's terms. A text without lexicon terms is hashed by all its terms, and one
-    without terms has only empty hashes. If the rows are already dealt by one of
-    the keys, they are not moved again.
+    The first hash is that of all lexicon terms, the others are those of the
+    families. A text without lexicon terms is hashed by all its terms in each place,
+    and one without terms has only empty hashes. If the rows are already dealt by the
+    key, they are not moved again.
     """
+    own = rows.select(key, *[distinct_terms(F.coalesce(t, F.lit(""))).alias(f"_{i}") for i, t in enumerate(texts)])
 
-    def tagged(i: int, text: str) -> Column:
-        return F.transform(distinct_terms(F.col(text)), lambda h: F.struct(F.lit(i).alias("text"), h.alias("term")))
-
-    terms = rows.select(*keys, F.explode_outer(F.concat(*map(tagged, range(len(texts)), texts))).alias("t")).select(*keys, "t.text", "t.term", F.xxhash64("t.term", F.lit(1)).alias("bits"))
-    found = terms.join(F.broadcast(known), F.col("term") == F.col("known"), "left")  # bounded by LEAST_SHARE
-    sums = []
-    for i, name in enumerate(texts):
-        own = F.col("text") == i
-        sums.append(F.bit_xor(F.when(own, F.col("term"))).alias(f"{name} all"))
-        for k, power in enumerate(LEXICONS):
-            kept = F.shiftright("bits", 3 * k).bitwiseAND(F.lit((1 << power) - 1)) == 0
-            sums.append(F.bit_xor(F.when(own & kept, F.col("known"))).alias(f"{name} {k}"))
-    summed = found.groupBy(*keys).agg(*sums)
+    def tagged(i: int) -> Column:
+        return F.transform(f"_{i}", lambda h: F.struct(F.lit(i).alias("text"), h.alias("term")))
 
-    def hashes(name: str) -> Column:
-        each = [F.coalesce(f"{name} {k}", F.when(F.col(f"{name} 0").isNull(), F.col(f"{name} all"))) for k in range(len(LEXICONS))]
-        return F.array(*[F.coalesce(F.hex(h), F.lit("")) for h in each]).alias(name)
+    plain = [F.when(F.size(f"_{i}") > 0, F.xxhash64(f"_{i}")).alias(f"all_{i}") for i in range(len(texts))]
+    terms = own.select(key, *plain, F.explode_outer(F.concat(*map(tagged, range(len(texts))))).alias("t")).select(key, *[f"all_{i}" for i in range(len(texts))], "t.*")
+    found = terms.join(F.broadcast(known), F.col("term") == F.col("known"), "left")  # LEXICON_TERMS at most
+    telling = F.struct("known", "parts")
+    gathered = found.groupBy(key).agg(
+        *[F.max(f"all_{i}").alias(f"all_{i}") for i in range(len(texts))],
+        *[F.array_sort(F.collect_list(F.when((F.col("text") == i) & F.col("known").isNotNull(), telling))).alias(f"own_{i}") for i in range(len(texts))],
+    )
 
-    return summed.select(*keys, *map(hashes, texts))
+    def in_smallest_part(terms: Column, family: int) -> Column:
+        def part(t: Column) -> Column:
+            return F.shiftrightunsigned(t["parts"], 4 * family).bitwiseAND(F.lit(PARTS - 1))
 
+        smallest = F.array(F.array_max(F.transform(terms, part)))  # as an array's element it is found once for all terms
+        return F.transform(smallest, lambda s: F.filter(terms, lambda t: part(t) == s))[0]
 
-def likeness(a: str, b: str) -> Column:
-    """Share of equal hashes among the lexicons that either text has terms of; 1 for two texts without terms."""
-    pairs = F.filter(F.zip_with(a, b, lambda x, y: F.when((x != "") | (y != ""), x == y)), lambda same: same.isNotNull())
-    return F.coalesce(F.try_divide(F.size(F.filter(pairs, lambda same: same)), F.size(pairs)), F.lit(1.0))
+    def hashes(i: int) -> Column:
+        terms = F.col(f"own_{i}")
+        lists = [terms, *[in_smallest_part(terms, family) for family in range(FAMILIES)]]
+        each = [F.when(F.size(terms) > 0, F.xxhash64(F.lit(n), held["known"])).otherwise(F.col(f"all_{i}")) for n, held in enumerate(lists)]
+        return F.array(*[F.coalesce(F.hex(h), F.lit("")) for h in each])
 
+    return gathered.select(key, *[hashes(i).alias(name) for i, name in enumerate(texts)])
 
-def in_ranges(rows: DataFrame, key: str) -> DataFrame:
-    """The rows as struct `row`, dealt into ranges of `key` with a `place` each, such that in a range
-    each row is followed by the next one in descending order of `key`, and the last of all by the first.
 
-    The first row of each range is also given to the range before it, marked as
-    `guest`. Rows without `key` are in the last range; equal keys are ordered by
-    the whole row, which must be of types that can be ordered.
-    """
-    ranges = min(1000, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    cuts = rows.agg(F.percentile_approx(key, [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0] or []
-    place = F.size(F.filter(F.lit(sorted(set(cuts))).cast("array<bigint>"), lambda c: c < F.coalesce(F.col(key), F.lit(-(1 << 63)))))
-    placed = rows.select(F.struct("*").alias("row"), place.alias("range"), F.lit(False).alias("guest"))
-    heads = placed.groupBy("range").agg(F.max(f"row.{key}").alias("head")).where("head IS NOT NULL").orderBy("range").collect()  # a row for each range
-    follows = [r["range"] for r in heads[1:] + heads[:1]]
-    at = F.array_position(F.lit([r["head"] for r in heads]).cast("array<bigint>"), F.col(f"row.{key}"))
-    guests = placed.where(at > 0).select("row", F.get(F.lit(follows).cast("array<int>"), (at - 1).cast("int")).alias("range"), F.lit(True).alias("guest"))
-    order = Window.partitionBy("range").orderBy("guest", F.desc(f"row.{key}"), "row")
-    return placed.unionAll(guests).withColumn("place", F.row_number().over(order))
-
-
-def follower(column: str) -> Column:
-    """A column's value in the row that follows one of in_ranges(); its own where none does."""
-    return F.coalesce(F.lead(column).over(Window.partitionBy("range").orderBy("place")), F.col(column))
+def likeness(a: str, b: str) -> Column:
+    """Share of equal hashes in two fingerprints."""
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / F.size(a)

@@ -15,7 +15,7 @@ from tabulon.llm.decontamination import find_contaminated
 from tabulon.llm.interpolated_lm import ESTIMATES, HELD_OUT, WEIGHTS, score_texts
 from tabulon.llm.ngram_join import links_within, similar_documents
 from tabulon.llm.sharding import communication_matrix, shuffle_into_shards
-from tabulon.llm.term_fingerprints import fingerprints, follower, in_ranges, lexicon, likeness
+from tabulon.llm.term_fingerprints import FAMILIES, distinct_terms, fingerprints, lexicon, likeness
 
 SCHEMA = "doc_id long, text string"
 
@@ -141,18 +141,34 @@ def test_language_model_base_and_gain(spark):
     assert score_texts(df.where("false"), fold).count() == 0
 
 
-def test_fingerprints_and_followers(spark):
-    texts = made_up_texts(60, seed=3)
-    rows = [*enumerate(texts), (100, texts[0]), (101, ""), (None, "stray words")]
-    df = spark.createDataFrame(rows, SCHEMA)
-    found = fingerprints(df, ["doc_id"], ["text"], lexicon(df, "text")).collect()
-    prints = {r.doc_id: r.text for r in found}
-    assert len(found) == len(rows) and prints[0] == prints[100] and set(prints[101]) == {""} and any(prints[None])
-    near = in_ranges(df.where("doc_id IS NOT NULL"), "doc_id").select("guest", "range", "place", "row.doc_id").withColumn("next", follower("doc_id"))
-    ids = sorted((i for i, _ in rows if i is not None), reverse=True)
-    assert {r.doc_id: r.next for r in near.where("NOT guest").collect()} == dict(zip(ids, [*ids[1:], ids[0]], strict=True))
-    alike = spark.createDataFrame([(["a", "", "b"], ["a", "", "c"]), ([""], [""])], "x array<string>, y array<string>")
-    assert [r[0] for r in alike.select(likeness("x", "y")).collect()] == [0.5, 1.0]
+def test_fingerprints_survive_edits(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(rng.randrange(20, 200))) for _ in range(300)]
+    halves = [" ".join(t.split()[: len(t.split()) // 2] + texts[i - 1].split()[: len(t.split()) // 2]) for i, t in enumerate(texts)]
+    rows = [*enumerate(zip(texts, halves, strict=True)), (900, (texts[0], None)), (901, ("", "  ")), (902, (None, "Stray words")), (903, ("stray words", "words, stray"))]
+    df = spark.createDataFrame([(i, a, b) for i, (a, b) in rows], "id long, a string, b string")
+    found = fingerprints(df, "id", ["a", "b"], lexicon(df, "a")).withColumn("near", likeness("a", "b"))
+    got = {r.id: r for r in found.collect()}
+    assert len(got) == len(rows) and got[0].a == got[900].a and set(got[901].a) == {""} and got[901].near == 1
+    assert got[902].b == got[903].a == got[903].b and got[900].near == 0
+    assert sum(got[i].near > 0 for i in range(300)) >= 270
+    assert fingerprints(df.where("false"), "id", ["a"], lexicon(df, "a")).count() == 0
+
+
+def test_hashed_lists_match_plain_ones(spark):
+    df = spark.createDataFrame([(i, f"common a{i % 40} b{i % 31} c{i % 25} x{i}") for i in range(400)], "id long, text string")
+    known = lexicon(df, "text")
+    parts = {r.known: r.parts for r in known.collect()}
+    terms = {r.id: r.terms for r in df.select("id", distinct_terms(F.col("text")).alias("terms")).collect()}
+    lists = []
+    for i, own in terms.items():
+        own = [t for t in own if t in parts]
+        smallest = [max((parts[t] >> 4 * f) & 15 for t in own) for f in range(FAMILIES)]
+        lists += [(i, n, held) for n, held in enumerate([own, *[[t for t in own if (parts[t] >> 4 * f) & 15 == s] for f, s in enumerate(smallest)]])]
+    hashed = spark.createDataFrame(lists, "id long, n int, held array<long>").select("id", "n", F.hex(F.xxhash64("n", "held")).alias("hash"))
+    want = {(r.id, r.n): r.hash for r in hashed.collect()}
+    got = {(r.id, n): h for r in fingerprints(df, "id", ["text"], known).collect() for n, h in enumerate(r.text)}
+    assert got == want and len(parts) == 96
 
 
 def test_stages_judge_each_row(spark, tmp_path):
