@@ -13,16 +13,19 @@ never what is found.
 from __future__ import annotations
 
 import hashlib
+import heapq
+import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.llm.components import connected_components
 from tabulon.llm.words import chunks, pack, shingle_hashes, split_words, unpack, utf8_parts
+from tabulon.operators.skew import join_group_values
 from tabulon.session import shared_dir
 
 #: Shingles put last, at most: 8 MB that every task gets.
@@ -102,8 +105,8 @@ def first_shingles(documents: DataFrame, frequent: np.ndarray, size: int, percen
     return documents.select("text").mapInArrow(run, "shingle long, set_id long, n_shingles int")
 
 
-def candidate_blocks(firsts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """doc_id with the blocks (hub, i, j) that it is compared in; a block holds two parts of a hub's sets.
+def candidates(firsts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The sets to compare around each hub: hub, set_id, doc_id, sets (around the hub), parts and own (part).
 
     The sets of a shingle are ordered by size, around the smallest as their hub.
     Where one is too large to be like the one before it, no pair reaches across, so
@@ -121,14 +124,44 @@ def candidate_blocks(firsts: DataFrame, classes: DataFrame, percent: int) -> Dat
     partner = F.ceil(F.col("n_shingles") * percent / 100)  # the least size of a set that is like this one
     wanted = F.greatest(F.lit(1), F.floor(partner * ADDED_PERCENT / 100))
     kept = shared.groupBy("set_id").agg(F.sum("shared").alias("shared")).join(classes, "set_id").where(F.col("shared") >= wanted).select("set_id", "doc_id")
-    members = pairs.select("hub", "set_id").unionAll(pairs.select("hub", F.col("hub").alias("set_id")).distinct()).join(kept, "set_id")
-    parts = members.groupBy("hub").agg(F.count("*").alias("n")).where("n > 1").select("hub", F.ceil(F.col("n") / SETS_AT_ONCE).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    return (
-        members.join(parts, "hub")
-        .select("doc_id", "hub", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-        .select("doc_id", F.struct("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("block"))
+    members = pairs.select("hub", "set_id").unionAll(pairs.select("hub", F.col("hub").alias("set_id")).distinct()).join(kept, "set_id").checkpoint()
+    sizes = members.groupBy("hub").agg(F.count("*").alias("sets")).where("sets > 1").checkpoint()
+    sized = join_group_values(members, sizes, "hub", "sets", members.count()).where("sets > 1")
+    parts = F.ceil(F.col("sets") / SETS_AT_ONCE).cast("int")
+    return sized.withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")).checkpoint()
+
+
+def block(i: Column, j: Column) -> Column:
+    return F.struct("hub", i.alias("i"), j.alias("j")).alias("block")
+
+
+def home_blocks(around: DataFrame) -> DataFrame:
+    """doc_id and block: each set is compared with those in its part, and with the hub, which is in every part."""
+    hubs = around.where((F.col("hub") == F.col("set_id")) & (F.col("parts") > 1)).withColumn("own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return around.select("doc_id", block(F.col("own"), F.col("own"))).unionAll(hubs.select("doc_id", block(F.col("own"), F.col("own"))))
+
+
+def other_blocks(around: DataFrame, components: DataFrame) -> DataFrame:
+    """doc_id and block for sets that aren't linked to their hub so far, each with all parts but its own.
+
+    Sets linked to the hub needn't be compared with each other, so copies of a text
+    cost work in proportion to their number.
+    """
+    large = around.where("parts > 1")
+    named = large.join(components, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id")).checkpoint()
+    rows = named.count()
+    hubs = named.where("hub = set_id").select("hub", F.col("component").alias("home"), F.col("sets").alias("around"))
+    apart = join_group_values(named.drop("parts", "sets"), hubs, "hub", "around", rows).where("home IS NULL OR component <> home").select("hub", "doc_id", "set_id")
+    apart = apart.checkpoint()
+    groups = apart.groupBy("hub").agg(F.ceil(F.count("*") / SETS_AT_ONCE).cast("int").alias("groups"))
+    groups = groups.join(large.select("hub", F.col("sets").alias("around"), F.col("parts").alias("all_parts")).distinct(), "hub").checkpoint()
+    seeking = join_group_values(apart, groups, "hub", "around", rows).select(
+        "doc_id", "hub", F.pmod(F.xxhash64("set_id"), F.col("groups")).cast("int").alias("group"), F.explode(F.sequence(F.lit(0), F.col("all_parts") - 1)).alias("part")
+    )
+    sought = join_group_values(large.select("hub", "doc_id", "own"), groups, "hub", "around", rows).where("groups IS NOT NULL").select(
+        "doc_id", "hub", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"), F.col("own").alias("part")
     )
+    return seeking.unionAll(sought).select("doc_id", block(-1 - F.col("group"), F.col("part")))
 
 
 def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -136,12 +169,21 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
+def often_met(lists: list[list[int]], least: int) -> list[tuple[int, int]]:
+    """Records that occur in at least `least` of the sorted lists, and in how many; the lists are merged with a heap."""
+    runs = ((record, sum(1 for _ in run)) for record, run in itertools.groupby(heapq.merge(*lists)))
+    return [(record, times) for record, times in runs if times >= least]
+
+
 def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs of sets alike enough, by index; as many as connect each group of them.
 
-    Sets are taken by size, each as a query against those before it. A partner
-    shares at least `percent` of the query's shingles, so it occurs in that many
-    of its inverted lists, and in all but L of them if the L longest are left out.
+    Sets are taken by size, each as a query against those before it. It is first
+    compared with the latest set of the largest group so far; if they are linked, the
+    group's other sets are left out of the search, so that many copies of a text cost
+    little. A partner shares at least `percent` of the query's shingles, so it occurs
+    in that many of its inverted lists, and in all but L of them if the L longest are
+    left out. The short lists are merged, the long ones are only probed.
     """
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     sizes = np.array([len(sets[i]) for i in order])
@@ -153,6 +195,11 @@ def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     ends = np.cumsum(sizes)
     group = np.arange(len(order))
     links = []
+
+    def link(p: int, q: int) -> None:
+        links.append((order[p], order[q]))
+        group[group == group[p]] = group[q]
+
     for q in range(1, len(order)):
         own = elements[ends[q] - sizes[q] : ends[q]]
         lengths = bounds[own + 1] - bounds[own]
@@ -160,20 +207,23 @@ def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         longest = int(lengths.max())
         if longest == 1:
             continue
+        p = int(np.flatnonzero(group[:q] == np.bincount(group[:q]).argmax())[-1])
+        shared = len(np.intersect1d(own, elements[ends[p] - sizes[p] : ends[p]], assume_unique=True))
+        if 100 * shared >= percent * (len(own) + sizes[p] - shared):
+            link(p, q)
         skipped = min(needed - 1, int(needed / (0.05 * math.log2(longest) + 1)))
         by_length = np.argsort(lengths, kind="stable")
         short, long = own[by_length[: len(own) - skipped]], own[by_length[len(own) - skipped :]]
-        times = np.bincount(posted[gather(bounds[short], bounds[short + 1] - bounds[short])], minlength=len(order))[:q]
-        found = np.flatnonzero((times >= needed - skipped) & (100 * sizes[:q] >= percent * len(own)) & (group[:q] != group[q]))
-        if len(found) and skipped:
-            probes = (long[:, None] * len(order) + found[None]).ravel()
-            hit = keys[np.minimum(np.searchsorted(keys, probes), len(keys) - 1)] == probes
-            times[found] += hit.reshape(len(long), -1).sum(0)
-        shared = times[found]
-        for p in found[100 * shared >= percent * (len(own) + sizes[found] - shared)].tolist():
-            if group[p] != group[q]:
-                links.append((order[p], order[q]))
-                group[group == group[p]] = group[q]
+        met = posted[gather(bounds[short], bounds[short + 1] - bounds[short])]
+        sought = (met < q) & (group[met] != group[q]) & (100 * sizes[met] >= percent * len(own))
+        cuts = np.cumsum(np.bincount(np.repeat(np.arange(len(short)), bounds[short + 1] - bounds[short])[sought], minlength=len(short)))
+        met = met[sought].tolist()
+        found = often_met([met[a:b] for a, b in itertools.pairwise([0, *cuts.tolist()]) if a < b], needed - skipped)
+        for p, shared in found:
+            probes = long * len(order) + p
+            shared += int((keys[np.minimum(np.searchsorted(keys, probes), len(keys) - 1)] == probes).sum())
+            if group[p] != group[q] and 100 * shared >= percent * (len(own) + sizes[p] - shared):
+                link(p, q)
     return links
 
 
@@ -210,13 +260,19 @@ def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str =
     shared_dir(documents.sparkSession)
     docs = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sets = shingle_sets(docs, size).checkpoint()
-    classes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
+    known = sets.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
+    classes = known.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.count("*").alias("copies"))
     firsts = first_shingles(docs, most_frequent(sets), size, percent)
-    placed = candidate_blocks(firsts, classes, percent).groupBy("doc_id").agg(F.collect_set("block").alias("blocks"))
-    components = connected_components(block_links(docs, placed, size, percent))
-    return (
-        sets.join(classes.select("set_id", F.col("doc_id").alias("first")), "set_id", "left")
-        .withColumn("first", F.when(F.col("n_shingles") > 0, F.col("first")))
-        .join(components, F.col("first") == F.col("node"), "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
+    around = candidates(firsts, classes, percent)
+
+    def links(blocks: DataFrame) -> DataFrame:
+        return block_links(docs, blocks.groupBy("doc_id").agg(F.collect_set("block").alias("blocks")), size, percent)
+
+    near = links(home_blocks(around)).checkpoint()
+    components = connected_components(near)
+    if not around.where("parts > 1").isEmpty():
+        components = connected_components(near.unionAll(links(other_blocks(around, components))))
+    named = classes.join(components, F.col("doc_id") == F.col("node"), "left").select("set_id", F.coalesce("component", "doc_id").alias("component"), "copies").checkpoint()
+    return join_group_values(known, named, "set_id", "copies", known.count()).select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_benchmark_leaks, drop_near_copies
+from tabulon.llm import ngram_join
 from tabulon.llm.chat_perspectives import CLOSE, rotate_perspectives
 from tabulon.llm.components import connected_components
 from tabulon.llm.decontamination import find_contaminated
@@ -61,6 +62,24 @@ def test_similar_documents_match_brute_force(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_large_groups_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "SETS_AT_ONCE", 15)
+    rng = random.Random(8)
+    texts = []
+    for start in made_up_texts(3, seed=9):
+        words = (start.split() * 40)[:120]
+        for _ in range(70):  # a chain of small changes, so that its ends are unlike each other
+            words = [*words]
+            words[rng.randrange(len(words))] = f"n{rng.randrange(10**6)}"
+            texts.append(" ".join(words))
+    texts += [texts[5]] * 40
+    sets = [shingles(t) for t in texts]
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    root = least_reachable(range(len(sets)), links)
+    got = {r.doc_id: r.component_id for r in similar_documents(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()}
+    assert got == {i: root[i] for i in range(len(texts))}
+
+
 def test_t_occurrence_search_connects_the_same_groups():
     rng = np.random.default_rng(4)
     base = [rng.integers(0, 300, 60) for _ in range(5)]
