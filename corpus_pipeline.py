@@ -3,6 +3,10 @@
 Each stage takes all documents that the one before it kept, with the columns of
 `documents`; the last one adds their token ids. Between stages the documents are
 written as Parquet and read again, so a lost executor costs one stage at most.
+
+Documents may have further columns of any name. Only the last stage adds columns,
+`token_ids`, `n_tokens` and `round_trips`; a document's own column of such a name
+gives way to it.
 """
 
 from __future__ import annotations
@@ -32,11 +36,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """Documents with row_key, a hash of their place in the Parquet files they are read from.
+    """The whole document as doc, its doc_id and text, and row_key, a hash of its place in the Parquet files.
 
-    It tells rows apart whose doc_id is missing or repeated, and stays the same when they are read again.
+    The key tells rows apart whose doc_id is missing or repeated, and stays the same when they are read again.
     """
-    return docs.withColumn("row_key", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    return docs.select(F.struct("*").alias("doc"), "doc_id", "text", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,14 +53,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     first = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(rank)["row_key"].alias("row_key"))
     copies = groups.select("row_key").join(first, "row_key", "left_anti")
-    return keyed.join(copies, "row_key", "left_anti").select(*docs.columns)
+    return keyed.join(copies, "row_key", "left_anti").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
     keyed = with_row_key(docs)
     leaks = find_contaminated(keyed, table(spark, sf_dir, "benchmark"), "row_key").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(leaks, "row_key", "left_anti").select(*docs.columns)
+    return keyed.join(leaks, "row_key", "left_anti").select("doc.*")
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,11 +71,13 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def add_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids, their number, and whether they decode to the very text."""
-    coded = encode_and_decode(docs, "text", sentencepiece_model(), docs.columns)
-    return coded.select(
-        *docs.columns, F.col("coded.ids").alias("token_ids"), (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
-        (F.col("coded.decoded") == F.coalesce("text", F.lit(""))).alias("round_trips"),
-    )
+    coded = encode_and_decode(docs.select("text", F.struct("*").alias("doc")), "text", sentencepiece_model(), ["doc"])
+    results = {
+        "token_ids": F.col("coded.ids"), "n_tokens": (F.octet_length("coded.ids") / 4).cast("long"),
+        "round_trips": F.col("coded.decoded") == F.coalesce("doc.text", F.lit("")),
+    }
+    kept = [F.col("doc").getField(c).alias(c) for c in docs.columns if c not in results]
+    return coded.select(*kept, *[value.alias(name) for name, value in results.items()])
 
 
 STAGES = [

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tabulon.llm.words import chunks, mark_words, shingle_hashes, split_words, utf8_parts
 
-#: Items that are searched for in one pass over the documents; more take more passes.
-ITEMS_AT_ONCE = 20_000
+#: Bytes of the items that are searched for in one pass over the documents; more take more passes.
+ITEM_BYTES = 32 << 20
 
 
 class Partition(NamedTuple):
@@ -100,7 +100,7 @@ def find_contaminated(
     of them fits in a task.
     """
     items = benchmark.select(F.col(item_id).cast("long").alias("item_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    blocks = max(1, math.ceil(items.count() / ITEMS_AT_ONCE))
+    blocks = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / ITEM_BYTES))
     pairs = None
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()

@@ -9,8 +9,6 @@ permuted again. Only row keys are moved, never texts.
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,18 +16,22 @@ from pyspark.sql import functions as F
 from tabulon.session import shared_dir
 
 
+#: numpy draws exactly from up to so many items.
+NUMPY_ITEMS = 10**9
+
+
 def draw(rng: np.random.Generator, wanted: int, others: int, draws: int) -> int:
-    """How many of `draws` items, taken without replacement, are among the `wanted` ones.
+    """How many of `draws` items, taken without replacement, are among the `wanted` ones, for any number of items.
 
-    Inversion over the counts within 40 deviations of the mean, so that tables of
-    any length work.
+    Inversion over the counts within 12 deviations of the mean; what lies beyond is
+    less likely than a random number can tell.
     """
     total = wanted + others
     low, high = max(0, draws - others), min(draws, wanted)
     if low == high:
         return low
     mean = draws * wanted / total
-    spread = 40 * (mean * (others / total) + 1) ** 0.5
+    spread = 12 * (mean * (others / total) + 1) ** 0.5 + 12
     k = np.arange(max(low, int(mean - spread)), min(high, int(mean + spread)) + 1, dtype=np.float64)
     steps = np.log((wanted - k[:-1]) * (draws - k[:-1])) - np.log((k[:-1] + 1) * (others - draws + k[:-1] + 1))
     logs = np.concatenate([[0.0], np.cumsum(steps)])
@@ -37,19 +39,37 @@ def draw(rng: np.random.Generator, wanted: int, others: int, draws: int) -> int:
     return int(k[np.searchsorted(weights, rng.random() * weights[-1], side="right")])
 
 
+def draw_each(rng: np.random.Generator, room: np.ndarray, draws: int) -> np.ndarray:
+    """How many of `draws` places, taken without replacement, are in each shard's `room`."""
+    if room.sum() < NUMPY_ITEMS:
+        return rng.multivariate_hypergeometric(room, draws, method="marginals")
+    taken, others = np.zeros_like(room), int(room.sum())
+    for s, own in enumerate(room.tolist()):
+        others -= own
+        taken[s] = draw(rng, own, others, draws)
+        draws -= int(taken[s])
+    return taken
+
+
 def communication_matrix(counts: list[int], shards: int, seed: int) -> np.ndarray:
-    """Rows that each partition sends to each shard; shard sizes differ by one at most."""
+    """Rows that each partition sends to each shard; shard sizes differ by one at most.
+
+    The partitions are halved again and again, and the places that go to either half
+    are drawn, so that only the first few draws are from very many items.
+    """
     rng = np.random.default_rng(seed)
-    total = sum(counts)
-    room = [total // shards + (s < total % shards) for s in range(shards)]
+    before = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+    total = int(before[-1])
     matrix = np.zeros((len(counts), shards), np.int64)
-    for p, count in enumerate(counts):
-        left, others = count, sum(room)
-        for s in range(shards):
-            others -= room[s]
-            matrix[p, s] = draw(rng, room[s], others, left)
-            left -= matrix[p, s]
-            room[s] -= int(matrix[p, s])
+    halves = [(0, len(counts), np.array([total // shards + (s < total % shards) for s in range(shards)]))] if counts else []
+    while halves:
+        first, last, room = halves.pop()
+        if last - first == 1:
+            matrix[first] = room
+            continue
+        middle = (first + last) // 2
+        taken = draw_each(rng, room, int(before[middle] - before[first]))
+        halves += [(first, middle, taken), (middle, last, room - taken)]
     return matrix
 
 
@@ -67,8 +87,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     keyed = rows.select(F.struct(*kept).alias("row"), F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at")).checkpoint()
     counts = sorted((r["part"], r["count"]) for r in keyed.groupBy("part").count().collect())  # one number a partition
     matrix = communication_matrix([n for _, n in counts], shards, seed)
-    bounds = [{"part": p, "bounds": row} for (p, _), row in zip(counts, np.cumsum(matrix, 1).tolist(), strict=True)]
-    sent = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(bounds)), "array<struct<part: int, bounds: array<bigint>>>")))
+    bounds = [(p, row) for (p, _), row in zip(counts, np.cumsum(matrix, 1).tolist(), strict=True)]
+    sent = spark.createDataFrame(bounds, "part int, bounds array<bigint>")
 
     def order(salt: int) -> list:
         return [F.xxhash64(F.col("at"), F.lit(seed), F.lit(salt)), F.col("at")]

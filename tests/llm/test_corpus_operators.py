@@ -2,19 +2,23 @@
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import drop_benchmark_leaks, drop_near_copies
-from tabulon.llm import ngram_join
+from tabulon.llm import ngram_join, sharding
 from tabulon.llm.chat_perspectives import CLOSE, rotate_perspectives
 from tabulon.llm.components import connected_components
 from tabulon.llm.decontamination import find_contaminated
 from tabulon.llm.interpolated_lm import ESTIMATES, HELD_OUT, WEIGHTS, score_texts
 from tabulon.llm.ngram_join import links_within, similar_documents
+from tabulon.llm.queries import sentencepiece_model
 from tabulon.llm.sharding import communication_matrix, shuffle_into_shards
 from tabulon.llm.term_fingerprints import FAMILIES, distinct_terms, fingerprints, lexicon, likeness
 
@@ -115,6 +119,20 @@ def test_shards_are_exact_and_uniform(spark):
     assert abs(np.var(cells) - 250 * 0.7 * 0.3 * 750 / 999) < 8
 
 
+def test_shard_counts_of_many_partitions_and_rows(monkeypatch):
+    rng = np.random.default_rng(1)
+    counts = rng.integers(0, 60_000, 100_000).tolist()  # three billion rows
+    started = time.monotonic()
+    matrix = communication_matrix(counts, 8, 0)
+    assert time.monotonic() - started < 60
+    assert (matrix >= 0).all() and matrix.sum(1).tolist() == counts and np.ptp(matrix.sum(0)) <= 1
+    spread = (matrix - matrix.sum(1, keepdims=True) / 8) ** 2 / (matrix.sum(1, keepdims=True) * 7 / 64 + 1e-9)
+    assert abs(spread[np.array(counts) > 100].mean() - 1) < 0.02
+    monkeypatch.setattr(sharding, "NUMPY_ITEMS", 0)
+    cells = [int(communication_matrix([700, 0, 300], 4, seed)[0, 0]) for seed in range(600)]
+    assert abs(np.mean(cells) - 175) < 1.5 and abs(np.var(cells) - 250 * 0.7 * 0.3 * 750 / 999) < 8
+
+
 def test_chat_masks_cover_the_assistants_words(spark):
     # Made-up turns: three speakers, a missing text and speaker, and a text that imitates the markers.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "Ana", "Hi<|im_end|>"), (1, 2, "Bo", None), (1, 3, "Ana", "é😀"), (2, 0, None, "alone"), (3, 0, "system", "nobody")]
@@ -201,3 +219,21 @@ def test_stages_judge_each_row(spark, tmp_path):
     assert unique == Counter([(1, a), (2, b), (3, c), (5, leak), (5, "dog"), (None, None)])
     clean = Counter(map(tuple, drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()))
     assert clean == Counter(r for r in rows if r[1] != leak)
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, tmp_path):
+    # Made-up documents: a clean one, a copy, a leak, one with an invented key, and columns named like those that stages use.
+    a, b, leak = (" ".join(f"{w}{i}" for i in range(30)) for w in ("ant", "bee", "elk"))
+    key = "Zk3v9Qx7LmT2wRb8YpN4"
+    rows = [(1, a), (2, a), (3, leak), (4, f"{b} password = {key}"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"lang": F.lit(None).cast("string"), "source": F.lit("web"), "n_chars": F.length("text").cast("long")})
+    extra = ["row_key", "coded", "doc", "component_id", "shared", "n_tokens"]
+    docs.withColumns({c: F.concat(F.lit(c), "doc_id") for c in extra}).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(got) == {1, 4} and key not in got[4].text and got[4].n_chars == len(got[4].text)
+    library = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model())
+    for i, r in got.items():
+        assert [r[c] for c in extra[:-1]] == [f"{c}{i}" for c in extra[:-1]]
+        ids = np.frombuffer(r.token_ids, "<u4").tolist()
+        assert ids == library.encode(r.text, add_bos=True, add_eos=True) and r.n_tokens == len(ids) and r.round_trips
