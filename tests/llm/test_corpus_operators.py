@@ -195,17 +195,17 @@ def test_fingerprints_survive_edits(spark):
 def test_hashed_lists_match_plain_ones(spark):
     df = spark.createDataFrame([(i, f"common a{i % 40} b{i % 31} c{i % 25} x{i}") for i in range(400)], "id long, text string")
     known = lexicon(df, "text")
-    parts = {r.known: r.parts for r in known.collect()}
+    codes = {r.known: r.code for r in known.collect()}
     terms = {r.id: r.terms for r in df.select("id", distinct_terms(F.col("text")).alias("terms")).collect()}
     lists = []
     for i, own in terms.items():
-        own = [t for t in own if t in parts]
-        smallest = [max((parts[t] >> 4 * f) & 15 for t in own) for f in range(FAMILIES)]
-        lists += [(i, n, held) for n, held in enumerate([own, *[[t for t in own if (parts[t] >> 4 * f) & 15 == s] for f, s in enumerate(smallest)]])]
-    hashed = spark.createDataFrame(lists, "id long, n int, held array<long>").select("id", "n", F.hex(F.xxhash64("n", "held")).alias("hash"))
+        own = sorted(codes[t] for t in own if t in codes)
+        least = {f: min(c >> 55 for c in own if c >> 59 == f) for f in {c >> 59 for c in own}}
+        lists += [(i, 0, own), *[(i, 1 + f, [c for c in own if c >> 55 == place]) for f, place in least.items()]]
+    hashed = spark.createDataFrame(lists, "id long, n int, held array<long>").select("id", "n", F.hex(F.xxhash64("held")).alias("hash"))
     want = {(r.id, r.n): r.hash for r in hashed.collect()}
-    got = {(r.id, n): h for r in fingerprints(df, "id", ["text"], known).collect() for n, h in enumerate(r.text)}
-    assert got == want and len(parts) == 96
+    got = {(r.id, n): h for r in fingerprints(df, "id", ["text"], known).collect() for n, h in enumerate(r.text) if h}
+    assert got == want and len(codes) == 96 and {c >> 59 for c in codes.values()} == set(range(FAMILIES))
 
 
 def test_stages_judge_each_row(spark, tmp_path):
