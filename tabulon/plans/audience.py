@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.text import words
+from tabulon.operators.skew import written
 from tabulon.operators.versions import earliest_by
 from tabulon.plans.visits import raw_visits
 
@@ -50,7 +51,54 @@ def topic_word_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("word", "visits", "clicks", rate.alias("click_rate"), F.try_divide(rate, F.lit(usual)).alias("lift"))
 
 
+#: Deviations below the expected clicks from which a visitor is taken for a crawler.
+CRAWLER_SCORE = -5
+
+
+def visitor_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per visitor its distinct visits and clicks, with the clicks expected at everyone's rate and the deviation from them."""
+    visits = earliest_by(raw_visits(spark, data_dir), "visit_id", "logged_at", ["ts", "visitor_id", "clicked_on_ad"])
+    counts = visits.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("visits"), F.count_if(F.col("clicked_on_ad") == 1).alias("clicks"))
+    counts = written(counts, "visitors")
+    rate = counts.agg(F.try_divide(F.sum("clicks"), F.sum("visits"))).first()[0]
+    expected = F.col("visits") * F.lit(rate)
+    deviation = F.try_divide(F.col("clicks") - expected, F.sqrt(expected * (1 - F.lit(rate))))
+    return counts.withColumns({"expected_clicks": expected, "score": F.round(deviation, 6)})
+
+
+def visits_crawlers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors that click far too rarely for their number of visits to be people."""
+    return visitor_clicks(spark, data_dir).where(F.col("score") < CRAWLER_SCORE)
+
+
+def click_rate_without_crawlers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, clicks and click rate of all visitors and of those that aren't taken for crawlers."""
+    visitors = visitor_clicks(spark, data_dir).withColumn("listed", F.coalesce(F.col("score") < CRAWLER_SCORE, F.lit(False)))
+    whose = F.when(F.col("listed"), F.array(F.lit("all"))).otherwise(F.array(F.lit("all"), F.lit("people")))
+    rates = visitors.select("visits", "clicks", F.explode(whose).alias("visitors")).groupBy("visitors").agg(F.sum("visits").alias("visits"), F.sum("clicks").alias("clicks"))
+    return rates.withColumn("click_rate", F.col("clicks") / F.col("visits"))
+
+
 # Equivalent SQL (DuckDB).
+VISITOR_CLICKS_SQL = """
+WITH v AS (SELECT * FROM site_visits
+           QUALIFY row_number() OVER (PARTITION BY visit_id ORDER BY logged_at, ts, visitor_id, clicked_on_ad) = 1),
+p AS (SELECT avg(CASE WHEN clicked_on_ad = 1 THEN 1.0 ELSE 0.0 END) AS p FROM v),
+c AS (SELECT visitor_id, count(*) AS visits, count(*) FILTER (WHERE clicked_on_ad = 1) AS clicks FROM v GROUP BY 1)
+SELECT visitor_id, visits, clicks, visits * p AS expected_clicks,
+  CASE WHEN p > 0 AND p < 1 THEN round((clicks - visits * p) / sqrt(visits * p * (1 - p)), 6) END AS score
+FROM c, p
+"""
+
+VISITS_CRAWLERS_SQL = f"SELECT * FROM ({VISITOR_CLICKS_SQL}) WHERE score < {CRAWLER_SCORE}"
+
+CLICK_RATE_WITHOUT_CRAWLERS_SQL = f"""
+WITH s AS ({VISITOR_CLICKS_SQL})
+SELECT 'all' AS visitors, sum(visits)::BIGINT AS visits, sum(clicks)::BIGINT AS clicks, sum(clicks) / sum(visits) AS click_rate FROM s
+UNION ALL
+SELECT 'people', sum(visits)::BIGINT, sum(clicks)::BIGINT, sum(clicks) / sum(visits) FROM s WHERE NOT coalesce(score < {CRAWLER_SCORE}, false)
+"""
+
 VISITOR_RETENTION_SQL = """
 WITH v AS (SELECT * FROM site_visits
            QUALIFY row_number() OVER (PARTITION BY visit_id ORDER BY logged_at, ts, visitor_id) = 1),

@@ -7,13 +7,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.models.common import assembler, positive_probability, require_two_classes
 from tabulon.models.kept import kept
 from tabulon.operators.skew import number_rows
-from tabulon.plans.contacts import SPLIT_SEED, TRAIN_RATIO, raw_contacts, split_contacts, valid_contacts
+from tabulon.plans.contacts import CONTACTS_LOAD_SQL, SPLIT_SEED, TRAIN_RATIO, raw_contacts, split_contacts, valid_contacts
 
 CATEGORIES = ["job", "marital", "education", "credit_default", "housing", "loan", "contact", "month", "poutcome"]
 NUMBERS = ["age", "balance", "day", "campaign", "pdays", "previous"]
@@ -77,3 +77,34 @@ def call_list_tenths(spark: SparkSession, data_dir: str) -> DataFrame:
     tenths = contacts_call_list(spark, data_dir).groupBy("tenth").agg(F.count(F.lit(1)).alias("contacts"), F.sum("label").alias("yes"))
     every = tenths.agg(F.sum("yes")).first()[0]
     return tenths.withColumn("share_of_yes", F.try_divide("yes", F.lit(every)))
+
+
+def contacts_call_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per call number: contacts called that often, yes outcomes of that very call, and what stopping there would cost and keep.
+
+    Contacts are counted by their number of calls first; what is summed up in order
+    afterwards is one row for each number that occurs.
+    """
+    counts = valid_contacts(spark, data_dir).groupBy(F.col("campaign").alias("call_no")).agg(F.count(F.lit(1)).alias("contacts"), F.sum("label").alias("yes"))
+    upto = Window.orderBy("call_no").rowsBetween(Window.unboundedPreceding, 0)
+    beyond = Window.orderBy("call_no").rowsBetween(1, Window.unboundedFollowing)
+    later = F.coalesce(F.sum("contacts").over(beyond), F.lit(0))
+    calls = F.col("contacts") + later
+    every = F.sum("yes").over(Window.partitionBy())
+    return counts.select(
+        "call_no", calls.alias("calls"), "yes", (F.col("yes") / calls).alias("yes_rate"),
+        (F.sum(F.col("call_no") * F.col("contacts")).over(upto) + F.col("call_no") * later).alias("total_calls"),
+        F.try_divide(F.sum("yes").over(upto), every).alias("yes_share"),
+    )
+
+
+# Equivalent SQL (DuckDB).
+CONTACTS_CALL_PAYOFF_SQL = f"""
+WITH c AS ({CONTACTS_LOAD_SQL}), n AS (SELECT DISTINCT campaign AS call_no FROM c)
+SELECT call_no, count(*) FILTER (WHERE campaign >= call_no) AS calls,
+  count(*) FILTER (WHERE campaign = call_no AND y = 'yes') AS yes,
+  count(*) FILTER (WHERE campaign = call_no AND y = 'yes') / count(*) FILTER (WHERE campaign >= call_no) AS yes_rate,
+  sum(least(campaign, call_no))::BIGINT AS total_calls,
+  count(*) FILTER (WHERE campaign <= call_no AND y = 'yes') / nullif(count(*) FILTER (WHERE y = 'yes'), 0) AS yes_share
+FROM n, c GROUP BY call_no
+"""

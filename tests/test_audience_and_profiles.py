@@ -11,7 +11,13 @@ from tabulon.plans import table_profiles as P
 from tabulon.sources.tables import SCHEMAS
 from tests.helpers import assert_same_rows, data_dir
 
-CASES = [(A.visitor_retention, A.VISITOR_RETENTION_SQL), (A.topic_word_clicks, A.TOPIC_WORD_CLICKS_SQL)]
+CASES = [
+    (A.visitor_retention, A.VISITOR_RETENTION_SQL),
+    (A.topic_word_clicks, A.TOPIC_WORD_CLICKS_SQL),
+    (A.visits_crawlers, A.VISITS_CRAWLERS_SQL),
+    (A.click_rate_without_crawlers, A.CLICK_RATE_WITHOUT_CRAWLERS_SQL),
+    (C.contacts_call_payoff, C.CONTACTS_CALL_PAYOFF_SQL),
+]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
