@@ -49,7 +49,12 @@ def reps_fill_string(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reps_fill_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each named column filled with its own value, cast to the column's type."""
-    return raw_reps(spark, data_dir).fillna(SUBSET_FILLS)
+    return fill_nulls(raw_reps(spark, data_dir), SUBSET_FILLS)
+
+
+def fill_nulls(df: DataFrame, values: dict[str, object]) -> DataFrame:
+    """Nulls of each named column replaced by its value; other values stay, NaN included."""
+    return df.withColumns({c: F.coalesce(c, F.lit(v).cast(df.schema[c].dataType)) for c, v in values.items()})
 
 
 @dataclass
@@ -136,7 +141,7 @@ FROM sales_reps
 
 REPS_FILL_SUBSETS_SQL = """
 SELECT rep_id, coalesce(name, 'Empty') AS name,
-       CASE WHEN sales IS NULL OR isnan(sales) THEN 100.0 ELSE sales END AS sales,
+       coalesce(sales, 100.0) AS sales,
        coalesce(post, 'Caja') AS post, coalesce(item, 'Nada') AS item, coalesce(phone, 0) AS phone
 FROM sales_reps
 """

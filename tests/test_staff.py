@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,3 +79,9 @@ def test_inferred_csv_round_trip(spark, sf001):
     want = sorted(reps.collect(), key=key)
     got = sorted(back.collect(), key=key)
     assert [(r.rep_id, r.sales, r.phone) for r in got] == [(r.rep_id, r.sales, r.phone) for r in want]
+
+
+def test_subset_fill_keeps_nan(spark):
+    rows = spark.createDataFrame([(float("nan"), None), (None, "x")], "sales double, item string")
+    got = S.fill_nulls(rows, {"sales": 0, "item": "none"}).collect()
+    assert math.isnan(got[0].sales) and got[0].item == "none" and tuple(got[1]) == (0.0, "x")
