@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tabulon.models.common import assembler, positive_probability, require_two_classes
 from tabulon.models.kept import kept
 from tabulon.operators.skew import number_rows
-from tabulon.plans.contacts import CONTACTS_LOAD_SQL, SPLIT_SEED, TRAIN_RATIO, raw_contacts, split_contacts, valid_contacts
+from tabulon.plans.contacts import CONTACTS_LOAD_SQL, SPLIT_SEED, TRAIN_RATIO, contacts_to_fit, raw_contacts, split_contacts, valid_contacts
 
 CATEGORIES = ["job", "marital", "education", "credit_default", "housing", "loan", "contact", "month", "poutcome"]
 NUMBERS = ["age", "balance", "day", "campaign", "pdays", "previous"]
@@ -38,7 +38,7 @@ def kept_call_model(spark: SparkSession, data_dir: str) -> str:
     """Folder of the fitted stages (``model``), every penalty's cross-validated score, and the scored test contacts."""
 
     def fit(path: str) -> None:
-        split = split_contacts(valid_contacts(spark, data_dir))
+        split = split_contacts(contacts_to_fit(spark, data_dir))
         try:
             require_two_classes(split.train)
             pipeline, logistic = call_pipeline()

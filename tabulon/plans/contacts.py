@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from tabulon.functions.splits import in_training
 from tabulon.models.clustering import KMeansFit, fit_kmeans, load_kmeans
-from tabulon.models.common import assembler, coefficient_rows, require_two_classes
+from tabulon.models.common import assembler, coefficient_rows, fit_partitions, require_two_classes
 from tabulon.models.kept import kept
 from tabulon.models.rules import tree_rule_rows
 from tabulon.models.tuning import HoldoutResult, tune_holdout
@@ -96,6 +96,21 @@ def valid_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_valid(distinct_contacts(spark, data_dir))[0]
 
 
+def gathered(spark: SparkSession, data_dir: str, contacts: DataFrame) -> DataFrame:
+    """``contacts`` in as few partitions as suit a fit, which reads them again and again.
+
+    The shuffle that drops copies leaves many small ones. The table's rows, which
+    its files state, are as many as there can be contacts.
+    """
+    most = raw_contacts(spark, data_dir).count()
+    return contacts.coalesce(fit_partitions(spark, most, len(contacts.columns)))
+
+
+def contacts_to_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid contacts, gathered for fitting models on them."""
+    return gathered(spark, data_dir, valid_contacts(spark, data_dir))
+
+
 def load_contacts(spark: SparkSession, contacts: DataFrame, out_dir: str) -> DataFrame:
     """Write the clean contacts table and its quarantine below ``out_dir``; return the clean table.
 
@@ -308,7 +323,7 @@ def kept_tuned_linear(spark: SparkSession, data_dir: str) -> str:
     """Folder of the tuned linear model (``model``), every candidate's score and the best one's test error."""
 
     def fit(path: str) -> None:
-        split = split_contacts(valid_contacts(spark, data_dir))
+        split = split_contacts(contacts_to_fit(spark, data_dir))
         try:
             tuned = tune_linear(spark, split, TUNING_FEATURES)
         finally:
@@ -367,7 +382,7 @@ def contacts_kmeans_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contacts_linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear SVM of the outcome on age and balance: coefficients and intercept."""
-    train = cached = _double_label(valid_contacts(spark, data_dir)).persist()
+    train = cached = _double_label(contacts_to_fit(spark, data_dir)).persist()
     try:
         require_two_classes(train)
         model = svc_pipeline(PROFILE_FEATURES).fit(train).stages[-1]
@@ -382,7 +397,7 @@ def contacts_svm_sgd(spark: SparkSession, data_dir: str) -> DataFrame:
     Spark's LinearSVC minimises the same objective as a plain full-batch
     subgradient descent, with a quasi-Newton optimiser, on DataFrames.
     """
-    train = cached = _double_label(valid_contacts(spark, data_dir)).persist()
+    train = cached = _double_label(contacts_to_fit(spark, data_dir)).persist()
     try:
         require_two_classes(train)
         model = svc_pipeline(STUDY_FEATURES, max_iter=100, reg=0.01, intercept=False,
@@ -415,7 +430,7 @@ def kept_contact_tree(spark: SparkSession, data_dir: str) -> str:
     """Folder of the fitted tree stages (``model``), their held-out predictions and the tree's rules."""
 
     def fit(path: str) -> None:
-        split = split_contacts(valid_contacts(spark, data_dir))
+        split = split_contacts(contacts_to_fit(spark, data_dir))
         try:
             result = fit_contact_tree(spark, split, PROFILE_FEATURES)
             result.predictions.write.parquet(f"{path}/predictions")
@@ -449,7 +464,7 @@ def contacts_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of a 6-5-4-2 network of the outcome."""
 
     def fit(path: str) -> None:
-        split = split_contacts(_double_label(valid_contacts(spark, data_dir)), NETWORK_SEED, NETWORK_TRAIN_RATIO)
+        split = split_contacts(_double_label(contacts_to_fit(spark, data_dir)), NETWORK_SEED, NETWORK_TRAIN_RATIO)
         try:
             require_two_classes(split.train)
             model = network_pipeline(STUDY_FEATURES).fit(split.train)
@@ -479,7 +494,7 @@ def kept_contact_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of the logistic outcome model, which is kept next to them."""
 
     def fit(path: str) -> None:
-        split = split_contacts(valid_contacts(spark, data_dir))
+        split = split_contacts(contacts_to_fit(spark, data_dir))
         try:
             model, predictions = fit_contact_logistic(split)
             predictions.write.parquet(f"{path}/predictions")
@@ -506,7 +521,7 @@ def contacts_multiclass_logistic(spark: SparkSession, data_dir: str) -> DataFram
     d = distinct_contacts(spark, data_dir, ["campaign"] + STUDY_FEATURES).where(F.col("balance").isNotNull())
 
     def fit(path: str) -> None:
-        split = split_contacts(d)
+        split = split_contacts(gathered(spark, data_dir, d))
         try:
             classes = StringIndexer(inputCol="campaign", outputCol="label").fit(split.train)
             model = Pipeline(stages=[
@@ -534,7 +549,7 @@ def campaign_study(spark: SparkSession, data_dir: str, parallelism: int = 4) ->
     once from separate threads, sharing the cached split (Spark runs their jobs
     concurrently, as hold-out tuning does for its candidates).
     """
-    split = split_contacts(_double_label(valid_contacts(spark, data_dir)))
+    split = split_contacts(_double_label(contacts_to_fit(spark, data_dir)))
 
     def test_accuracy(model: PipelineModel) -> float:
         scored = model.transform(split.test)

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabulon.plans import call_list as L
 from tabulon.plans import contacts as C
 from tabulon.sources.tables import BANK_CONTACTS
 from tabulon.sources.text import read_delimited
@@ -190,3 +191,28 @@ def test_tree_rule_depths(spark):
     rows = tree_rule_rows(spark, text).collect()
     assert [(r.line_no, r.depth) for r in rows] == [(1, 0), (2, 1), (3, 0), (4, 1)]
     assert rows[0].rule == "If (feature 0 <= 30.5)"
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Shuffles make 64 partitions for a core, as they do on large tables."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(64 * spark.sparkContext.defaultParallelism))
+    yield 2 * spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_models_read_contacts_from_few_partitions(spark, sf001, many_partitions, monkeypatch):
+    seen = []
+
+    def split(contacts, *args):
+        seen.append(contacts.persist().rdd.getNumPartitions())
+        contacts.unpersist()
+        raise InterruptedError
+
+    monkeypatch.setattr(L, "split_contacts", split)
+    monkeypatch.setattr(L, "kept", lambda name, source, settings, fit: fit(""))
+    with pytest.raises(InterruptedError):
+        L.kept_call_model(spark, sf001)
+    assert seen and max(seen) <= many_partitions
+    assert C.contacts_to_fit(spark, sf001).count() == C.valid_contacts(spark, sf001).count()
