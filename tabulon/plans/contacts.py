@@ -357,7 +357,11 @@ class KMeansProfile:
 def kmeans_profile(spark: SparkSession, data_dir: str, k: int = 7) -> KMeansProfile:
     """Cluster contacts by age and balance; count contacts per (age, balance, cluster)."""
     d = distinct_contacts(spark, data_dir, PROFILE_FEATURES).where(F.col("balance").isNotNull())
-    path = kept("contacts-clusters", raw_contacts(spark, data_dir), k, lambda path: fit_kmeans(d, PROFILE_FEATURES, k=k, seed=1).save(path))
+
+    def fit_clusters(path: str) -> None:
+        fit_kmeans(gathered(spark, data_dir, d), PROFILE_FEATURES, k=k, seed=1).save(path)
+
+    path = kept("contacts-clusters", raw_contacts(spark, data_dir), k, fit_clusters)
     fit = load_kmeans(spark, path)
     profile = d.groupBy("age", "balance", fit.cluster().alias("cluster")).agg(
         F.count(F.lit(1)).alias("rows")

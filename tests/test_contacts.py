@@ -216,3 +216,18 @@ def test_models_read_contacts_from_few_partitions(spark, sf001, many_partitions,
         L.kept_call_model(spark, sf001)
     assert seen and max(seen) <= many_partitions
     assert C.contacts_to_fit(spark, sf001).count() == C.valid_contacts(spark, sf001).count()
+
+
+def test_clusters_read_contacts_from_few_partitions(spark, sf001, many_partitions, monkeypatch):
+    seen = []
+
+    def fit(contacts, *args, **settings):
+        seen.append(contacts.persist().rdd.getNumPartitions())
+        contacts.unpersist()
+        raise InterruptedError
+
+    monkeypatch.setattr(C, "fit_kmeans", fit)
+    monkeypatch.setattr(C, "kept", lambda name, source, settings, fit: fit(""))
+    with pytest.raises(InterruptedError):
+        C.kmeans_profile(spark, sf001)
+    assert seen and max(seen) <= many_partitions
