@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.splits import in_training
-from tabulon.models.common import coefficient_rows
+from tabulon.models.common import coefficient_rows, fit_partitions
 from tabulon.models.kept import kept
 from tabulon.operators.evaluation import rmse
 from tabulon.session import run_path
@@ -228,11 +228,13 @@ def fit_tree(spark: SparkSession, data_dir: str) -> TreeFit:
     """Regression tree on indexed features of the binary files, on a seeded hash split of the lines.
 
     Slots with at most 4 distinct training values are treated as categorical;
-    variance impurity, depth 5, 32 bins.
+    variance impurity, depth 5, 32 bins. The tree keeps a number for every slot of
+    a line, so the lines of a small file can be large then: they are spread first.
     """
     ex = examples_of(spark, data_dir, BINARY_FILES)
+    spread = ex.rows.repartition(fit_partitions(spark, ex.rows.count(), ex.num_features))
     is_train = in_training(TREE_SPLIT_SEED, "line_id", TREE_TRAIN_RATIO)
-    rows = cached = ex.rows.persist()
+    rows = cached = spread.persist()
     train = rows.where(is_train)
     model = Pipeline(stages=[
         VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=4, handleInvalid="keep"),

@@ -151,3 +151,16 @@ def test_long_lines_become_sparse_vectors(spark):
     got = {r.line_id: r.features for r in rows.collect()}
     assert width == 50_000 and {type(v).__name__ for v in got.values()} == {"SparseVector"}
     assert got[1].numNonzeros() == 50_000 and got[2] == Vectors.sparse(50_000, [2], [2.0]) and got[3].numNonzeros() == 0
+
+
+def test_tree_reads_lines_from_many_partitions(spark, sf001, monkeypatch):
+    seen = []
+
+    class Tree(R.DecisionTreeRegressor):
+        def _fit(self, rows):
+            seen.extend(n for n in rows.rdd.glom().map(len).collect())
+            return super()._fit(rows)
+
+    monkeypatch.setattr(R, "DecisionTreeRegressor", Tree)
+    R.fit_tree(spark, sf001)
+    assert sum(seen) > 50 and max(seen) < sum(seen) / 4
