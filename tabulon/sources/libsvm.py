@@ -64,7 +64,8 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.array_max("_idx").alias("_last"),
     )
     sizes = valid.groupBy("file_name").agg(F.coalesce(F.max("_last"), F.lit(0)).alias("size"))
-    examples = valid.join(sizes, "file_name").select(
+    # One row a file is sent to the lines: gathered by file, all lines of a large one would meet in one task.
+    examples = valid.join(F.broadcast(sizes), "file_name").select(
         "line_id", "file_name", "label", F.col("size").cast("int").alias("size"), "indices", "values"
     )
     quarantine = marked.where(F.col("reason").isNotNull()).select(

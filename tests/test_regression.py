@@ -164,3 +164,16 @@ def test_tree_reads_lines_from_many_partitions(spark, sf001, monkeypatch):
     monkeypatch.setattr(R, "DecisionTreeRegressor", Tree)
     R.fit_tree(spark, sf001)
     assert sum(seen) > 50 and max(seen) < sum(seen) / 4
+
+
+def test_lines_of_one_file_stay_in_many_partitions(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = spark.range(400, numPartitions=8).selectExpr("id line_id", "'binary_a' file_name", "id line_no", "concat('1 ', id + 1, ':2') line")
+        examples = parse_lines(lines)[0]
+        sizes = examples.rdd.glom().map(len).collect()
+        assert sum(sizes) == 400 and max(sizes) <= 100
+        assert {r["size"] for r in examples.select("size").distinct().collect()} == {400}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
