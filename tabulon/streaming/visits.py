@@ -155,7 +155,8 @@ def close_open_windows(spark: SparkSession, visits_dir: str, target_dir: str) ->
     A streaming window closes only when later events move the watermark past
     it, so the last windows of a finished input stay open.  This appends every
     on-time window that starts after the last emitted one, computed in batch
-    from the ingested visits; running it again appends nothing.
+    from the ingested visits of that day and later ones; running it again
+    appends nothing.
     """
     last = read_hourly(spark, target_dir).agg(F.max("window_start")).first()[0] if path_exists(
         spark, target_dir
@@ -163,7 +164,10 @@ def close_open_windows(spark: SparkSession, visits_dir: str, target_dir: str) ->
     visits = spark.read.schema(INGESTED_SCHEMA).parquet(visits_dir).where(~is_late())
     pending = visits.withColumn("window_start", hour_start("ts"))
     if last is not None:
-        pending = pending.where(F.col("window_start") > F.lit(last.isoformat(sep=" ")).cast("timestamp_ntz"))
+        pending = pending.where(
+            (F.col("visit_date") >= F.lit(last.date()))
+            & (F.col("window_start") > F.lit(last.isoformat(sep=" ")).cast("timestamp_ntz"))
+        )
     counts = _window_counts(pending.groupBy("window_start"))
     append_new_windows(
         spark,

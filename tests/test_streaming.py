@@ -82,6 +82,34 @@ def test_hourly_windows_are_wall_clock_hours_in_any_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
+def test_open_windows_close_without_reading_earlier_days(spark):
+    from tabulon.sources.tables import SITE_VISITS
+    from tabulon.streaming.visits import close_open_windows, ingest_visits, read_hourly, stream_hourly_clicks
+
+    base = tempfile.mkdtemp(prefix="closing-")
+    ts = lambda d, h, m=0: dt.datetime(2025, 3, d, h, m)
+    visit = lambda i, at, logged, clicked: (i, 10, at, logged, 1.0, 30, 1.0, 1.0, "a", "c", "X", 0, clicked)
+    # Made-up visits: in two closed hours, in three still open ones, one without a time and one arriving late.
+    rows = [
+        visit(1, ts(9, 2), ts(9, 2), 1), visit(2, ts(10, 1), ts(10, 2), 0), visit(3, ts(10, 1, 30), ts(10, 2), 1),
+        visit(4, ts(10, 22), ts(10, 22), 1), visit(5, ts(11, 0), ts(11, 0), 0), visit(6, ts(11, 1), ts(11, 1), 1),
+        visit(7, None, ts(11, 1), 1), visit(8, ts(10, 23), ts(11, 9), 1),
+    ]
+    spark.createDataFrame(rows, SITE_VISITS).coalesce(1).write.parquet(f"{base}/landing")
+    ingest_visits(spark, f"{base}/landing", f"{base}/visits", f"{base}/ckpt/ingest")
+    stream_hourly_clicks(spark, f"{base}/visits", f"{base}/hourly", f"{base}/late", f"{base}/ckpt/hourly")
+    closed = [(ts(9, 2), 1, 1, 1.0), (ts(10, 1), 2, 1, 0.5)]
+    assert sorted(map(tuple, read_hourly(spark, f"{base}/hourly").collect())) == closed
+    # A broken file, made up for this test, fails every read of the first day.
+    with open(f"{base}/visits/visit_date=2025-03-09/part-broken.parquet", "w") as f:
+        f.write("not a table")
+    for _ in range(2):
+        close_open_windows(spark, f"{base}/visits", f"{base}/hourly")
+        assert sorted(map(tuple, read_hourly(spark, f"{base}/hourly").collect())) == [
+            *closed, (ts(10, 22), 1, 1, 1.0), (ts(11, 0), 1, 0, 0.0), (ts(11, 1), 1, 1, 1.0)
+        ]
+
+
 def test_stored_model_scores_new_visits_once(spark, monkeypatch):
     from tabulon.sources.tables import SITE_VISITS
     from tabulon.streaming import scores as S
