topic_palindromes: find the words before visits are sorted, so that whole lines don't spill

Symptom: with little memory the query spilled to disk while choosing each visit's earliest delivery.
Evidence: both sorts and the shuffle held the whole ad topic line, 934 characters on average, of which only a few words are used; the split into words also ran up to three times a row.
Fix: distinct_visits takes columns to work out of each delivery first; the query passes the line's palindromes instead of the line.
Effect: at 1 GB of input CPU 964 -> 495 s, shuffle 0.58 -> 0.16 GB, spill 1.11 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 69 -> 38 s, peak JVM execution memory of a task 906 -> 101 MB; at 6 GB of input CPU 4826 -> 2817 s, shuffle 3.47 -> 0.94 GB, spill 6.98 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 81 -> 84 s, peak JVM execution memory of a task 1510 -> 336 MB; with hot keys, at 1 GB of input CPU 715 -> 463 s, shuffle 0.53 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 50 -> 34 s, peak JVM execution memory of a task 872 -> 101 MB.

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,8 +54,15 @@ def first_deliveries(visits: DataFrame) -> DataFrame:
     return earliest_by(visits, "visit_id", "logged_at")
 
 
-def distinct_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_deliveries(raw_visits(spark, data_dir))
+def distinct_visits(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
+    """One row per visit: its earliest delivery, with all columns or only ``columns``.
+
+    ``columns`` must include ``visit_id`` and ``logged_at``.  They are worked out of
+    every delivery before the earliest is chosen, so a long text of which a report
+    needs little is neither sorted nor shuffled.
+    """
+    visits = raw_visits(spark, data_dir)
+    return first_deliveries(visits.select(*columns) if columns else visits)
 
 
 def with_hour(df: DataFrame) -> DataFrame:
@@ -102,13 +109,9 @@ def schema_report(spark: SparkSession, data_dir: str, table: str = "site_visits"
 
 def topic_palindromes(spark: SparkSession, data_dir: str, min_length: int = 3) -> DataFrame:
     """Words of ad topic lines that read the same backwards, with how many visits carry them."""
-    v = distinct_visits(spark, data_dir).select(
-        "visit_id", F.array_distinct(words("ad_topic_line")).alias("_words")
-    )
-    w = v.select("visit_id", F.explode("_words").alias("word"))
-    return w.where(is_palindrome(F.col("word"), min_length)).groupBy("word").agg(
-        F.count(F.lit(1)).alias("visits")
-    )
+    found = F.filter(F.array_distinct(words("ad_topic_line")), lambda word: is_palindrome(word, min_length))
+    v = distinct_visits(spark, data_dir, "visit_id", "logged_at", found.alias("_words"))
+    return v.select(F.explode("_words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("visits"))
 
 
 def topic_slice(spark: SparkSession, data_dir: str, start: int = 2, end: int = 6) -> DataFrame:

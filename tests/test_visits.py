@@ -31,6 +31,22 @@ def test_matches_equivalent_sql(spark, job, sql, scale, request):
     assert_same_rows(job(spark, folder), sql, folder)
 
 
+def test_topic_lines_are_dropped_before_visits_are_sorted(spark, tmp_path):
+    at = lambda h: dt.datetime(2025, 3, 1, h)
+    # Made-up deliveries: visits 1 and 2 come twice with other lines, and only the earlier one counts.
+    rows = [
+        (1, at(1), "level  kayak\tlevel Level"), (1, at(2), "rotor"), (2, at(3), "noon"), (2, at(2), "nothing here"),
+        (3, at(1), " kayak aa "), (4, at(1), None), (5, at(1), ""), (None, at(2), "rotor"), (None, at(1), "noon"),
+        (6, None, "rotor"), (6, at(5), "noon"),
+    ]
+    table = spark.createDataFrame(rows, "visit_id long, logged_at timestamp_ntz, ad_topic_line string")
+    table.write.parquet(f"{tmp_path}/site_visits.parquet")
+    found = V.topic_palindromes(spark, str(tmp_path))
+    assert {r.word: r.visits for r in found.collect()} == {"level": 1, "kayak": 2, "noon": 2}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("ad_topic_line") > plan.rindex("Window")
+
+
 def test_approx_daily_visitors_error(spark, sf001):
     got = {(r.country, r.visit_date): r.visitors for r in V.approx_daily_visitors(spark, sf001).collect()}
     exact = {
