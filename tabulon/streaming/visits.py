@@ -125,16 +125,18 @@ def stream_hourly_clicks(
 ) -> None:
     """Process newly ingested visits: closed hourly windows to ``target_dir``, late visits to ``late_dir``.
 
-    Two queries share the source; each has its own checkpoint below
-    ``checkpoint_dir`` and an exactly-once file sink.
+    Two queries share the source, so that its date folders are listed once to
+    define it; each has its own checkpoint below ``checkpoint_dir`` and an
+    exactly-once file sink.
     """
-    windows = hourly_click_windows(ingested_stream(spark, visits_dir, max_files_per_trigger))
+    visits = ingested_stream(spark, visits_dir, max_files_per_trigger)
+    windows = hourly_click_windows(visits)
     run_available(
         windows.writeStream.outputMode("append")
         .option("checkpointLocation", f"{checkpoint_dir}/windows")
         .foreachBatch(lambda batch, _batch_id: append_new_windows(spark, batch, target_dir))
     )
-    late = ingested_stream(spark, visits_dir, max_files_per_trigger).where(is_late()).drop("visit_date")
+    late = visits.where(is_late()).drop("visit_date")
     run_available(
         late.writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", f"{checkpoint_dir}/late").option("path", late_dir)

@@ -110,6 +110,16 @@ def test_open_windows_close_without_reading_earlier_days(spark):
         ]
 
 
+def test_windows_and_late_visits_define_their_source_once(spark, monkeypatch, tmp_path):
+    from tabulon.streaming import visits as S
+
+    defined, read, started = [], S.ingested_stream, []
+    monkeypatch.setattr(S, "ingested_stream", lambda *args: defined.append(args) or read(*args))
+    monkeypatch.setattr(S, "run_available", started.append)
+    S.stream_hourly_clicks(spark, str(tmp_path), "/hourly", "/late", "/ckpt")
+    assert (len(defined), len(started)) == (1, 2)
+
+
 def test_stored_model_scores_new_visits_once(spark, monkeypatch):
     from tabulon.sources.tables import SITE_VISITS
     from tabulon.streaming import scores as S
